@@ -88,9 +88,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
@@ -105,7 +105,22 @@ def _norm(v):
 
 
 def _sort_key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    return tuple(
+        (x is None, str(type(x)), float(f"{x:.8g}") if isinstance(x, float) else (x if x is not None else 0))
+        for x in r
+    )
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, int):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def rows_of(rows) -> list[tuple]:
@@ -118,4 +133,4 @@ def assert_same_rows(spark_df, expected: DuckResult, check_columns: bool = True)
     g, e = rows_of(spark_df.collect()), rows_of(expected.rows)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for a, b in zip(g, e):
-        assert a == b, f"first differing row:\n{a}\n{b}"
+        assert _close(a, b), f"first differing row:\n{a}\n{b}"
