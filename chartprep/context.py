@@ -38,6 +38,14 @@ def new_run_path(spark: SparkSession, job: str) -> str:
     return state_path(spark, "runs", job, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the input folder, stored as `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
