@@ -8,6 +8,7 @@ whole-stage code generation. Only the deduplicating steps shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,8 +141,10 @@ def drop_platform_columns(df: DataFrame) -> DataFrame:
 
 
 def drop_null_in(df: DataFrame, columns: Sequence[str] = ("key",)) -> DataFrame:
-    """Drop rows with NULL in any of the columns; empty or invalid values stay."""
-    return df.dropna(subset=list(columns))
+    """Drop rows with NULL in any of the columns; empty or invalid values stay. Written
+    as IS NOT NULL tests so the scan can skip the rows."""
+    keep = [q(c).isNotNull() for c in columns]
+    return df.where(reduce(lambda a, b: a & b, keep)) if keep else df
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

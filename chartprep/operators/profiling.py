@@ -110,11 +110,12 @@ def _finish(base: DataFrame, moments_df: DataFrame, cols: Sequence[str]) -> Data
     )
 
 
-def summary(df: DataFrame, exclude: Sequence[str] = (), accuracy: int = 100_000) -> DataFrame:
+def summary(df: DataFrame, exclude: Sequence[str] = (), accuracy: int = 20_000) -> DataFrame:
     """Per column: count, mean, sample stddev, min, approximate quartiles, max.
 
     Strings: min and max by code-point order; the other statistics over values that
-    read as numbers. Quartile ranks are off by at most n / accuracy. Counts, extremes
+    read as numbers. Spark's sketch bounds the rank error by about n / accuracy; the
+    default leaves a factor of two below 0.0001 n. Counts, extremes
     and sketches come from one pass; mean and deviation from the distinct values and
     their multiplicities, summed around the mean.
     """

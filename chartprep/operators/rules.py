@@ -37,17 +37,25 @@ class Rule:
     def _value(self) -> Column:
         return F.col(f"`{self.column}`")
 
-    def passes(self, col: Column | None = None) -> Column:
-        """True when the value satisfies the rule; never NULL."""
+    def holds(self, col: Column | None = None) -> Column:
+        """The rule as a plain SQL predicate: NULL for a NULL value (except `not_null`).
+
+        Filters use this form: a WHERE drops NULL just as it drops false, and the
+        predicate stays simple enough for Spark to push into the Parquet scan.
+        """
         c = self._value() if col is None else col
         if self.kind == "not_null":
             return c.isNotNull()
         if self.kind == "allowed":
-            return F.coalesce(c.cast("string").isin(list(self.values)), F.lit(False))
+            return c.cast("string").isin(list(self.values))
         if self.kind == "range":
-            return c.isNotNull() & F.coalesce(self._within(c), F.lit(False))
+            return self._within(c)
         raise ValueError(f"unknown rule kind {self.kind!r}")
 
+    def passes(self, col: Column | None = None) -> Column:
+        """True when the value satisfies the rule; never NULL."""
+        return F.coalesce(self.holds(col), F.lit(False))
+
     def breaks(self, col: Column | None = None) -> Column:
         """True when a value is present and invalid (or absent, for `not_null`); never NULL."""
         c = self._value() if col is None else col
@@ -98,7 +106,7 @@ def any_break(rules: Sequence[Rule]) -> Column:
 
 def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep rows that pass every rule, as one filter Catalyst can push down."""
-    return df.where(all_pass(rules))
+    return df.where(reduce(lambda a, b: a & b, [r.holds() for r in rules], F.lit(True)))
 
 
 def audit_rows(
@@ -136,21 +144,6 @@ def audit_rows(
     )
 
 
-def breach_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per rule, the number of rows breaking it: one global aggregate over one scan."""
-    aggs = [F.count_if(r.breaks()).alias(f"b{i}") for i, r in enumerate(rules)]
-    counted = df.agg(*aggs) if aggs else df.sparkSession.range(1).select()
-    stack = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(i).alias("idx"), F.col(f"b{i}").alias("violations"))
-                for i in range(len(rules))
-            ]
-        )
-    )
-    return counted.select(stack.alias("s")).select("s.idx", "s.violations")
-
-
 def rules_from_table(rules_df: DataFrame) -> list[Rule]:
     """Read a rules table (rule_id, column_name, rule_kind, allowed_values, lower_bound,
     upper_bound) into rules.
