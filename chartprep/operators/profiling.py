@@ -8,6 +8,7 @@ structs and exploded, so a wide table never needs a job per column.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -185,27 +186,53 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def staged_null_counts(
     rows: DataFrame,
     stages: Sequence[tuple[str, Column, Column, Mapping[str, Column]]],
 ) -> DataFrame:
-    """NULL counts of several stages of one table in a single aggregate.
+    """NULL counts of several stages of one table from one pass over it.
 
     Each stage is (name, weight, keep, columns): a row counts `weight` times when
     `keep` holds, and `columns` maps the stage's column names to expressions over
-    `rows`. Output: stage, column_name, nulls, rows, in the given order.
+    `rows`. Output: stage, column_name, nulls, rows.
+
+    Every distinct column expression gets one bit of a NULL pattern. Rows are summed
+    per (pattern, stage membership) with a partial aggregate, which leaves at most
+    patterns x memberships rows however large the input; the per-stage, per-column
+    counts are then read off that small table with one generator.
     """
-    aggs, out = [], []
-    for si, (name, weight, keep, cols) in enumerate(stages):
-        aggs.append(F.sum(F.when(keep, weight).otherwise(0)).alias(f"r{si}"))
-        for ci, (cname, expr) in enumerate(cols.items()):
-            aggs.append(F.sum(F.when(keep & expr.isNull(), weight).otherwise(0)).alias(f"n{si}_{ci}"))
-            out.append(
-                F.struct(
-                    F.lit(name).alias("stage"),
-                    F.lit(cname).alias("column_name"),
-                    F.coalesce(F.col(f"n{si}_{ci}"), F.lit(0)).cast("long").alias("nulls"),
-                    F.coalesce(F.col(f"r{si}"), F.lit(0)).cast("long").alias("rows"),
-                )
-            )
-    return rows.agg(*aggs).select(F.inline(F.array(*out)))
+    exprs: list[Column] = []
+    position: dict[str, int] = {}
+    for _, _, _, cols in stages:
+        for expr in cols.values():
+            position.setdefault(str(expr), len(exprs))
+            if len(exprs) < len(position):
+                exprs.append(expr)
+    words = []
+    for w in range(0, len(exprs), 62):
+        bits = [F.when(e.isNull(), F.lit(1 << j)).otherwise(F.lit(0)) for j, e in enumerate(exprs[w:w + 62])]
+        words.append(reduce(lambda a, b: a + b, bits).cast("long").alias(f"_m{w // 62}"))
+    keeps = [keep.alias(f"_k{si}") for si, (_, _, keep, _) in enumerate(stages)]
+    weights = [F.when(keep, weight).otherwise(0).cast("long").alias(f"_w{si}")
+               for si, (_, weight, keep, _) in enumerate(stages)]
+    patterns = (
+        rows.select(*words, *keeps, *weights)
+        .groupBy(*[f"_m{i}" for i in range(len(words))], *[f"_k{si}" for si in range(len(stages))])
+        .agg(*[F.sum(f"_w{si}").alias(f"_w{si}") for si in range(len(stages))])
+    )
+    entries = []
+    for si, (name, _, _, cols) in enumerate(stages):
+        for cname, expr in cols.items():
+            i = position[str(expr)]
+            null_weight = f"CASE WHEN (_m{i // 62} & {1 << (i % 62)}) != 0 THEN _w{si} ELSE 0 END"
+            entries.append(f"{_sql_text(name)}, {_sql_text(cname)}, {null_weight}, _w{si}")
+    stacked = patterns.selectExpr(
+        f"stack({len(entries)}, {', '.join(entries)}) AS (stage, column_name, nulls, rows)"
+    )
+    return stacked.groupBy("stage", "column_name").agg(
+        F.sum("nulls").cast("long").alias("nulls"), F.sum("rows").cast("long").alias("rows")
+    )
