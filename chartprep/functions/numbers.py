@@ -16,6 +16,18 @@ def counter_in_units(col: Column, divisor: int = 1_000_000, places: int = 2) ->
     return F.round(col.try_cast("float") / F.lit(divisor), places)
 
 
+def text_to_double(col: Column) -> Column:
+    """The text read as a double by Spark's cast, surrounding spaces allowed; NULL when
+    it is not a number.
+
+    Text without a digit cannot be a number unless it spells infinity or NaN, so the
+    cast is skipped for it: a failed parse costs a thrown exception per value, which
+    dominates a profile of name columns.
+    """
+    maybe = col.rlike("[0-9]") | col.rlike("(?i)^\\s*[+-]?(inf|nan)")
+    return F.when(maybe, F.trim(col).try_cast("double"))
+
+
 def is_number_text(col: Column) -> Column:
     """True when the text reads as a number, surrounding white space allowed."""
-    return F.trim(col).try_cast("double").isNotNull()
+    return text_to_double(col).isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartprep.functions import text_to_double
 from chartprep.operators.quantiles import RankIndex, moments, to_long, value_counts
 
 
@@ -46,7 +47,7 @@ def _numeric_value(df: DataFrame, name: str) -> Column:
     """The value as a double: numbers as they are, text that reads as a number."""
     dt = df.schema[name].dataType
     if isinstance(dt, T.StringType):
-        return F.trim(_c(name)).try_cast("double")
+        return text_to_double(_c(name))
     return _c(name).cast("double")
 
 
