@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from chartprep import schema as S
 from chartprep.context import read_table
-from chartprep.functions import is_dirty_counter_strict
 from chartprep.jobs.sql_fragments import (
     DIRTY,
     FEATURING,
@@ -48,9 +47,13 @@ EXCEPT_DIRTY_STREAMS_SQL = f"SELECT DISTINCT {RAW_COLS} FROM raw_tracks WHERE NO
 
 
 def count_dirty_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many distinct chart lines carry a dirty streams counter."""
-    distinct = C.dedup_rows(raw_tracks(spark, tables_dir))
-    return distinct.agg(F.count_if(is_dirty_counter_strict(F.col(S.STREAMS))).alias("dirty_rows"))
+    """How many distinct chart lines carry a dirty streams counter.
+
+    The dirty test is row-wise, so it runs before the deduplication and only dirty
+    lines are shuffled.
+    """
+    dirty = C.dirty_counter_rows(raw_tracks(spark, tables_dir))
+    return C.dedup_rows(dirty).agg(F.count(F.lit(1)).alias("dirty_rows"))
 
 
 COUNT_DIRTY_STREAMS_SQL = (

@@ -115,9 +115,15 @@ def load_csv_table(
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write `df` partitioned by the given columns, replacing only the partitions its
-    rows fall into; other partitions stay. Rerunning a load gives the same content."""
+    rows fall into; other partitions stay. Rerunning a load gives the same content.
+
+    Rows are first rebalanced on the partition columns, so each partition is written by
+    a few tasks of the advisory size instead of a small file from every task, and a
+    large partition is split rather than left to one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
