@@ -4,10 +4,8 @@ exports, quarantine what cannot be parsed, and load the result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartprep.context import read_table, state_path
-from chartprep.jobs.sql_fragments import STRICT_SELECT
 from chartprep.jobs.warehouse import WAREHOUSE_DB, load_strict
 from chartprep.sources import landed_csv as L
 from chartprep.sources import manifest as M
@@ -121,4 +119,3 @@ SELECT file_id,
 FROM export_lines GROUP BY file_id
 """
 
-CSV_CLEAN_STRICT_LOAD_COLUMNS = STRICT_SELECT

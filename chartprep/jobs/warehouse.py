@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from chartprep.context import read_table, shared_dir, state_path
+from chartprep.context import read_table, state_path
 from chartprep.jobs.sql_fragments import LENIENT_CTE, LENIENT_SELECT, STRICT_CTE, STRICT_SELECT
 from chartprep.plans.cleanings import clean_lenient, clean_strict
 from chartprep.sources import sinks
@@ -150,35 +149,38 @@ def overwrite_weeks_partitioned(
 OVERWRITE_WEEKS_PARTITIONED_SQL = CLEAN_STRICT_LOAD_SQL
 
 
-def latest_deliveries(files: DataFrame, file_format: str = "parquet") -> DataFrame:
-    """Per source file, its latest delivery: greatest landed_at, ties to the greater
-    file_id. One aggregate over the manifest, partial on the map side."""
-    latest = (
-        files.where(F.col("file_format") == file_format)
-        .groupBy("source_file")
-        .agg(F.max(F.struct("landed_at", "file_id")).alias("latest"))
-    )
-    return latest.select("source_file", F.col("latest.file_id").alias("file_id"))
-
-
-def upsert_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strict table built from each source file's latest delivery only, so a
+def upsert_redelivered_files(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, merges: int = 2
+) -> DataFrame:
+    """Merge the typed deliveries into the cleaned table by source file, so a
     re-delivered file replaces its earlier delivery instead of adding to it.
 
-    Deliveries are chosen on the manifest, then joined to the lines by file_id; Spark
-    broadcasts the chosen-file list only when its measured size allows, and
-    otherwise shuffles both sides on file_id.
+    Deliveries are merged in `merges` batches by landing order, as they would arrive;
+    the default table is kept per input folder, so a rerun merges the same deliveries
+    again and leaves the table unchanged.
     """
+    import hashlib
+
+    from chartprep.plans import deliveries
+
+    path = table_path or state_path(
+        spark, "warehouse", "cleaned_tracks_by_source", hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    )
     raw = read_table(spark, tables_dir, "raw_tracks")
-    files = read_table(spark, tables_dir, "export_files")
-    chosen = latest_deliveries(files)
-    lines = raw.join(chosen, "file_id", "inner").select(*raw.columns, "source_file")
-    from chartprep.plans.cleanings import STRICT_COLUMNS, strict_distinct_rows, strict_from_distinct
-
-    # source_file is a function of file_id, so carrying it through the distinct does not
-    # change which rows merge.
-    cleaned = strict_from_distinct(strict_distinct_rows(lines))
-    return cleaned.select("source_file", *STRICT_COLUMNS)
+    files = read_table(spark, tables_dir, "export_files").where(F.col("file_format") == "parquet")
+    landed = F.unix_micros(F.col("landed_at").cast("timestamp"))
+    cuts = files.select(
+        F.percentile_approx(landed, [i / merges for i in range(1, merges)] or [0.5], 10_000)
+    ).scalar()
+    batch = F.lit(0)
+    for i in range(merges - 1):
+        batch = batch + F.when(cuts.getItem(i) < landed, 1).otherwise(0)
+    ranked = files.withColumn("batch", batch)
+    for batch in range(merges):
+        chosen = ranked.where(F.col("batch") == batch).drop("batch")
+        lines = raw.join(chosen.select("file_id"), "file_id", "left_semi")
+        deliveries.merge(spark, path, lines, chosen)
+    return deliveries.read_merged(spark, path)
 
 
 UPSERT_REDELIVERED_FILES_SQL = f"""

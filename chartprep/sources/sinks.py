@@ -12,8 +12,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartprep.operators.cleaning import q
-
 
 def _quote_ident(name: str) -> str:
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
@@ -128,7 +126,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[q(c) for c in columns])
