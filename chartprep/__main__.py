@@ -52,6 +52,7 @@ REPORTS = {
     "manifest-reconciliation": landing.manifest_reconciliation,
     "late-files": landing.late_file_report,
     "artist-weekly-streams": reports.artist_weekly_streams,
+    "redelivery-overlap": reports.redelivery_overlap,
 }
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartprep.context import read_table
-from chartprep.jobs.sql_fragments import STRICT_CTE
+from chartprep.jobs.sql_fragments import RAW_COLS, STRICT_CTE
 from chartprep.plans.cleanings import clean_strict
 
 
@@ -41,3 +41,85 @@ SELECT main_artist, chart_week, count(*)::BIGINT AS lines, count(DISTINCT track_
        max(streams_in_millions) AS max_streams_in_millions
 FROM strict GROUP BY main_artist, chart_week
 """
+
+
+def redelivery_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each typed delivery that re-delivers a source file, how its lines compare
+    with the delivery before it: lines in each, lines in common (as multisets, all
+    columns but file_id compared with NULLs equal), and lines only in one of them.
+
+    Lines are first counted per (delivery, content), so repeated lines are one row per
+    task before any shuffle; the two deliveries are then joined on (source file,
+    content) between these counted rows, one row per side, so no line is ever paired
+    with more than one other.
+    """
+    raw = read_table(spark, tables_dir, "raw_tracks")
+    files = read_table(spark, tables_dir, "export_files").where(F.col("file_format") == "parquet")
+    order = Window.partitionBy("source_file").orderBy("landed_at", "file_id")
+    ranked = files.select("file_id", "source_file", F.row_number().over(order).alias("delivery"))
+    redelivered = ranked.where(F.col("delivery") > 1).select("source_file")
+    ranked = ranked.join(redelivered, "source_file", "left_semi")
+    content = [c for c in raw.columns if c != "file_id"]
+    counted = (
+        raw.join(ranked, "file_id")
+        .groupBy("source_file", "delivery", *content)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("source_file", "delivery", F.struct(*content).alias("line"), "n")
+    )
+    later = counted.where(F.col("delivery") > 1)
+    earlier = counted.select(
+        "source_file", (F.col("delivery") + 1).alias("delivery"), "line", F.col("n").alias("n_prev")
+    )
+    paired = later.join(earlier, ["source_file", "delivery", "line"], "full_outer").where(
+        F.col("delivery") > 1
+    )
+    per_pair = paired.groupBy("source_file", "delivery").agg(
+        F.sum(F.coalesce("n", F.lit(0))).alias("lines"),
+        F.sum(F.coalesce("n_prev", F.lit(0))).alias("previous_lines"),
+        F.sum(F.least(F.coalesce("n", F.lit(0)), F.coalesce("n_prev", F.lit(0)))).alias("common_lines"),
+    )
+    ids = ranked.select("source_file", "delivery", "file_id")
+    prev_ids = ranked.select(
+        "source_file", (F.col("delivery") + 1).alias("delivery"), F.col("file_id").alias("previous_file_id")
+    )
+    return (
+        ids.join(prev_ids, ["source_file", "delivery"])
+        .join(per_pair, ["source_file", "delivery"], "left")
+        .select(
+            "source_file", "file_id", "previous_file_id",
+            F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+            F.coalesce("previous_lines", F.lit(0)).cast("long").alias("previous_lines"),
+            F.coalesce("common_lines", F.lit(0)).cast("long").alias("common_lines"),
+        )
+        .withColumn("only_new_lines", F.col("lines") - F.col("common_lines"))
+        .withColumn("only_previous_lines", F.col("previous_lines") - F.col("common_lines"))
+    )
+
+
+REDELIVERY_OVERLAP_SQL = f"""
+WITH d AS (
+  SELECT file_id, source_file, row_number() OVER (PARTITION BY source_file ORDER BY landed_at, file_id) AS delivery
+  FROM export_files WHERE file_format = 'parquet'
+), c AS (
+  SELECT d.source_file, d.delivery, {", ".join("r." + x.strip() for x in RAW_COLS.split(",") if x.strip() != "file_id")}, count(*) AS n
+  FROM raw_tracks r JOIN d USING (file_id) GROUP BY ALL
+), p AS (
+  SELECT d.source_file, d.file_id, e.file_id AS previous_file_id, d.delivery
+  FROM d JOIN d e ON e.source_file = d.source_file AND e.delivery = d.delivery - 1
+), sums AS (
+  SELECT p.source_file, p.delivery,
+    (SELECT coalesce(sum(n), 0) FROM c WHERE c.source_file = p.source_file AND c.delivery = p.delivery) AS lines,
+    (SELECT coalesce(sum(n), 0) FROM c WHERE c.source_file = p.source_file AND c.delivery = p.delivery - 1) AS previous_lines
+  FROM p
+), common AS (
+  SELECT a.source_file, a.delivery, sum(least(a.n, b.n)) AS common_lines
+  FROM c a JOIN c b ON a.source_file = b.source_file AND b.delivery = a.delivery - 1
+   AND {" AND ".join(f"a.{x.strip()} IS NOT DISTINCT FROM b.{x.strip()}" for x in RAW_COLS.split(",") if x.strip() != "file_id")}
+  GROUP BY ALL
+)
+SELECT p.source_file, p.file_id, p.previous_file_id, s.lines::BIGINT AS lines, s.previous_lines::BIGINT AS previous_lines,
+       coalesce(m.common_lines, 0)::BIGINT AS common_lines,
+       (s.lines - coalesce(m.common_lines, 0))::BIGINT AS only_new_lines,
+       (s.previous_lines - coalesce(m.common_lines, 0))::BIGINT AS only_previous_lines
+FROM p JOIN sums s USING (source_file, delivery) LEFT JOIN common m USING (source_file, delivery)
+"""
