@@ -152,38 +152,35 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: count, mean, sample std, min, interpolated quartiles, max."""
-    aggs = []
-    for i, name in enumerate(columns):
-        v = _c(name).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, name in enumerate(columns)
-        ]
-    )
-    base = df.agg(*aggs).select(F.inline(rows))
+    """Per numeric column: count, mean, sample std, min, interpolated quartiles, max.
+
+    Every statistic comes from one table of distinct values with their multiplicities,
+    built in one pass over `df` and checkpointed: counts and extremes from it directly,
+    mean and deviation in two passes around the mean, quartiles by rank. A column with
+    no values reports a count of 0 and NULL statistics.
+    """
+    spark = df.sparkSession
     index = RankIndex(to_long(df, columns))
-    base = base.join(
-        F.broadcast(index.moments.select("column_name", "mean", F.col("sd").alias("std"))), "column_name", "left"
-    )
     q = index.interpolated([0.25, 0.5, 0.75])
     quart = q.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q25"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("q50"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q75"),
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return (
-        base.join(F.broadcast(quart), "column_name", "left")
-        .orderBy(order)
-        .select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    names = spark.range(1).select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"))
+                           for i, c in enumerate(columns)]))
+    )
+    small = [F.broadcast(t) for t in (index.moments, index.extremes, quart)]
+    joined = names
+    for t in small:
+        joined = joined.join(t, "column_name", "left")
+    return joined.orderBy("ordinal").select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
+        "mean",
+        F.col("sd").alias("std"),
+        "min", "q25", "q50", "q75", "max",
     )
 
 

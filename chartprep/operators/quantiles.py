@@ -9,8 +9,9 @@ distinct value's cumulative rank. A quantile is then the value whose rank interv
 holds the target rank: an equi-join on the column name against a table of targets
 that has a handful of rows per column.
 
-The range-partitioned table is materialised in the shared checkpoint folder, so the
-partition ids used for the offsets and for the running counts come from one run.
+The distinct values are materialised in the shared checkpoint folder before they are
+range-partitioned, so the partition ids used for the offsets and for the running counts
+come from the same fixed input and the same seeded sample.
 """
 
 from __future__ import annotations
@@ -74,11 +75,12 @@ class RankIndex:
     def __init__(self, long_df: DataFrame, partitions: int | None = None):
         spark = long_df.sparkSession
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        counts = value_counts(long_df)
-        ranged = cut_lineage(
-            counts.repartitionByRange(parts, "column_name", "value").withColumn(
-                "pid", F.spark_partition_id()
-            )
+        # The distinct values are materialised once in the shared checkpoint folder; the
+        # range partitioning below then samples and reads that fixed input, so both of
+        # its uses see the same boundaries and the input pipeline runs only once.
+        counts = cut_lineage(value_counts(long_df))
+        ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn(
+            "pid", F.spark_partition_id()
         )
         per_part = ranged.groupBy("column_name", "pid").agg(F.sum("cnt").alias("tot"))
         before = Window.partitionBy("column_name").orderBy("pid").rowsBetween(
@@ -94,6 +96,9 @@ class RankIndex:
             .select("column_name", "value", "cnt", (F.col("offset") + F.col("cum_in")).alias("cum"))
         )
         self.totals = per_part.groupBy("column_name").agg(F.sum("tot").alias("n"))
+        self.extremes = counts.groupBy("column_name").agg(
+            F.min("value").alias("min"), F.max("value").alias("max")
+        )
         self.moments = moments(ranged.select("column_name", "value", "cnt"))
 
     def at_ranks(self, targets: DataFrame) -> DataFrame:
