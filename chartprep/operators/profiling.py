@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartprep.context import cut_lineage
 from chartprep.functions import text_to_double
 from chartprep.operators.quantiles import RankIndex, moments, to_long, value_counts
 
@@ -128,21 +129,67 @@ def summary(df: DataFrame, exclude: Sequence[str] = (), accuracy: int = 20_000)
 
 def summary_exact(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """`summary` with exact quartiles: the smallest value with at least p of the
-    column's values at or below it (1, 2, 3, 4 give 1, 2, 3)."""
+    column's values at or below it (1, 2, 3, 4 give 1, 2, 3).
+
+    One pass over `df`: every present value becomes a (column, number, text) row, and
+    these are counted per (column, number) with the text count and text extremes of
+    each group. That small table is checkpointed and answers everything else: counts,
+    text extremes, moments, and ranks for the quartiles.
+    """
     cols = summary_columns(df, exclude)
-    long_df = to_long(df, cols, {c: _numeric_value(df, c) for c in cols})
-    index = RankIndex(long_df)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    is_text = {c: isinstance(types[c], T.StringType) for c in cols}
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                _numeric_value(df, c).alias("value"),
+                (_c(c) if is_text[c] else F.lit(None).cast("string")).alias("text"),
+                _c(c).isNotNull().alias("present"),
+            )
+            for c in cols
+        ]
+    )
+    long_df = (
+        df.select(F.explode(pairs).alias("p"))
+        .select("p.*")
+        .where(F.col("present"))
+        .withColumn("value", F.when(~F.isnan("value") & (F.abs("value") != float("inf")), F.col("value")))
+    )
+    counts = cut_lineage(
+        long_df.groupBy("column_name", "value").agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.count("text").alias("texts"),
+            F.min("text").alias("tmin"),
+            F.max("text").alias("tmax"),
+        )
+    )
+    index = RankIndex(counts=counts)
+    per_column = counts.groupBy("column_name").agg(
+        F.sum("cnt").alias("count"),
+        F.min("tmin").alias("tmin"),
+        F.max("tmax").alias("tmax"),
+        F.min("value").alias("vmin"),
+        F.max("value").alias("vmax"),
+    )
+
+    def as_text(bound: str) -> Column:
+        expr = F.col(f"t{bound}")
+        for c in cols:
+            if not is_text[c]:
+                expr = F.when(F.col("column_name") == c, F.col(f"v{bound}").cast(types[c]).cast("string")).otherwise(expr)
+        return expr
+
     q = index.nearest_rank([0.25, 0.5, 0.75])
     quart = q.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
     )
-    base = (
-        _summary_base(df, cols, None)
-        .drop("q1", "median", "q3")
-        .join(F.broadcast(quart), "column_name", "left")
-    )
+    base = per_column.select(
+        "column_name", F.col("count").cast("long").alias("count"),
+        as_text("min").alias("min"), as_text("max").alias("max"),
+    ).join(F.broadcast(quart), "column_name", "left")
     return _finish(base, index.moments, cols)
 
 

@@ -72,13 +72,20 @@ class RankIndex:
     1-based); `totals` has column_name and n.
     """
 
-    def __init__(self, long_df: DataFrame, partitions: int | None = None):
-        spark = long_df.sparkSession
+    def __init__(
+        self, long_df: DataFrame | None = None, partitions: int | None = None, counts: DataFrame | None = None
+    ):
+        """Build from (column_name, value) rows, or from `counts` (column_name, value,
+        cnt) that are already materialised; NULL values in `counts` are ignored."""
+        if counts is None:
+            # The distinct values are materialised once in the shared checkpoint folder;
+            # the range partitioning below then samples and reads that fixed input, so
+            # both of its uses see the same boundaries and the input runs only once.
+            counts = cut_lineage(value_counts(long_df))
+        else:
+            counts = counts.where(F.col("value").isNotNull()).select("column_name", "value", "cnt")
+        spark = counts.sparkSession
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # The distinct values are materialised once in the shared checkpoint folder; the
-        # range partitioning below then samples and reads that fixed input, so both of
-        # its uses see the same boundaries and the input pipeline runs only once.
-        counts = cut_lineage(value_counts(long_df))
         ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn(
             "pid", F.spark_partition_id()
         )
