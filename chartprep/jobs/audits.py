@@ -364,4 +364,38 @@ SELECT file_id, sum(n)::BIGINT AS lines, count(*)::BIGINT AS distinct_lines,
 FROM d GROUP BY file_id
 """
 
-RULES_DRIVEN_FILTER_SQL = f"WITH {LENIENT_CTE}\nSELECT {LENIENT_SELECT} FROM lenient WHERE {KEY_OK} AND {MODE_OK} AND {RANGES_OK}"
+# The rule columns of the lenient table in long form: text values and numbers apart.
+_RULE_TEXT = ["track_name", "key", "mode", "main_artist", "featuring_artists"]
+_RULE_NUMBERS = ["artist_count", "bpm", *S.FEATURES, "file_id", "streams_in_millions"]
+
+_RULE_VALUES = f"""
+numbered AS (SELECT row_number() OVER () AS rid, * FROM lenient),
+rule_values AS (
+  {" UNION ALL ".join(
+      [f"SELECT rid, '{c}' AS column_name, \"{c}\" AS t, NULL::DOUBLE AS x FROM numbered" for c in _RULE_TEXT]
+      + [f"SELECT rid, '{c}', CAST({c} AS VARCHAR), CAST({c} AS DOUBLE) FROM numbered" for c in _RULE_NUMBERS]
+  )}
+), breaches AS (
+  SELECT r.rule_id, v.rid FROM rule_values v JOIN feature_rules r USING (column_name)
+  WHERE (r.rule_kind = 'not_null' AND v.t IS NULL)
+     OR (r.rule_kind = 'allowed' AND v.t IS NOT NULL AND NOT list_contains(r.allowed_values, v.t))
+     OR (r.rule_kind = 'range' AND v.x IS NOT NULL AND ((r.lower_bound IS NOT NULL AND v.x < r.lower_bound)
+                                                    OR (r.upper_bound IS NOT NULL AND v.x > r.upper_bound)))
+), fails AS (
+  SELECT DISTINCT v.rid FROM rule_values v JOIN feature_rules r USING (column_name)
+  WHERE (r.rule_kind = 'not_null' AND v.t IS NULL)
+     OR (r.rule_kind = 'allowed' AND (v.t IS NULL OR NOT list_contains(r.allowed_values, v.t)))
+     OR (r.rule_kind = 'range' AND (v.x IS NULL OR (r.lower_bound IS NOT NULL AND v.x < r.lower_bound)
+                                              OR (r.upper_bound IS NOT NULL AND v.x > r.upper_bound)))
+)"""
+
+RULES_DRIVEN_FILTER_SQL = (
+    f"WITH {LENIENT_CTE}, {_RULE_VALUES}\n"
+    f"SELECT {', '.join(c.strip() for c in LENIENT_SELECT.split(','))} FROM numbered WHERE rid NOT IN (SELECT rid FROM fails)"
+)
+
+RULES_DRIVEN_AUDIT_SQL = (
+    f"WITH {LENIENT_CTE}, {_RULE_VALUES}\n"
+    "SELECT r.rule_id, r.column_name, r.rule_kind, count(b.rid)::BIGINT AS violations "
+    "FROM feature_rules r LEFT JOIN breaches b USING (rule_id) GROUP BY ALL"
+)
