@@ -11,6 +11,9 @@ import io
 from collections import defaultdict
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chartprep import schema as S
 from chartprep.context import read_table
@@ -133,3 +136,25 @@ def test_hand_written_lines(spark):
     report = L.format_report(lines).collect()[0]
     assert (report.has_bom, report.crlf, report.header_ok, report.data_lines, report.blank_lines) == (
         True, True, True, 6, 1)
+
+
+# Made-up field values: commas, quotes, spaces and non-ASCII text in any mix.
+field = st.text(alphabet=st.sampled_from(["a", "b", " ", ",", '"', "'", "\t", "é", "€", "사"]), max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(field, min_size=1, max_size=5), min_size=1, max_size=8))
+def test_fields_round_trip_through_csv_writer(spark, records):
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(rec)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, text string")
+    fields, count, open_quote = L.split_fields(F.col("text"))
+    got = {r.i: (list(r.f), r.n, r.o) for r in df.select("i", fields.alias("f"), count.alias("n"), open_quote.alias("o")).collect()}
+    for i, rec in enumerate(records):
+        want = [v if v != "" else None for v in rec]
+        if rec == [""]:
+            want = [None]
+        assert got[i] == (want, len(rec), False), (lines[i], got[i], want)
