@@ -110,9 +110,13 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.describe(lenient, S.DESCRIBED_COLUMNS)
 
 
-def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """A few rows of the lenient cleaned table, for a look."""
-    return clean_lenient(read_table(spark, tables_dir, "raw_tracks")).limit(n)
+def preview_rows(
+    spark: SparkSession, tables_dir: str, n: int = 5, order_by: list[str] | None = None
+) -> DataFrame:
+    """A few rows of the lenient cleaned table, for a look: any n rows, or the first n
+    by `order_by` for a repeatable preview (a top-n sort, not a full one)."""
+    rows = clean_lenient(read_table(spark, tables_dir, "raw_tracks"))
+    return (rows.orderBy(*order_by) if order_by else rows).limit(n)
 
 
 _DESCRIBED = ["artist_count", "bpm", "danceability", "valence", "energy", "acousticness",
