@@ -76,7 +76,7 @@ def null_profile_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_is = {c: col[c] for c in cols}
     trimmed = {c: (trim_spaces(col[c]) if c in S.NAME_COLUMNS else col[c]) for c in cols if c != S.STREAMS}
     trimmed[S.STREAMS_MILLIONS] = millions
-    spotify = {c: e for c, e in trimmed.items() if c not in S.PLATFORM_COLUMNS}
+    chart_only = {c: e for c, e in trimmed.items() if c not in S.PLATFORM_COLUMNS}
     final = {
         "track_name": trimmed["track_name"],
         "artist_count": col["artist_count"],
@@ -97,7 +97,7 @@ def null_profile_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("deduplicated", one, F.lit(True), as_is),
         ("clean_counter", one, clean, as_is),
         ("nonzero_streams", one, nonzero, trimmed),
-        ("key_present", one, key_present, spotify),
+        ("key_present", one, key_present, chart_only),
         ("final", one, key_present, final),
     ]
     return P.staged_null_counts(grouped, stages)

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the input tables, and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the input tables, and DuckDB statements to compare with."""
 
 from __future__ import annotations
 
