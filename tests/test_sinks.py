@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartprep.context import read_table
 from chartprep.jobs import warehouse
 from chartprep.plans.cleanings import clean_lenient, clean_strict
-from chartprep.sources import sinks
+from chartprep.sources import csv_files, sinks
 from tests.conftest import assert_same_rows, duck_query
 
 
@@ -35,7 +35,7 @@ def test_csv_export_round_trip_keeps_spaces_and_quotes(spark, scratch_dir):
     path = os.path.join(scratch_dir, "export")
     sinks.export_csv(df, path)
     sinks.export_csv(df, path)
-    back = sinks.read_csv(spark, path)
+    back = csv_files.read_csv(spark, path)
     assert back.schema.simpleString() == "struct<a:string,b:string,c:string,n:int>"
     assert sorted(back.collect()) == sorted([(" p ", 'x "y", z', None, 1), ("a", "b", None, 2)])
 
