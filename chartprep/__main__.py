@@ -53,6 +53,7 @@ REPORTS = {
     "late-files": landing.late_file_report,
     "artist-weekly-streams": reports.artist_weekly_streams,
     "redelivery-overlap": reports.redelivery_overlap,
+    "top-tracks-per-week": reports.top_tracks_per_week,
 }
 
 

@@ -123,3 +123,44 @@ SELECT p.source_file, p.file_id, p.previous_file_id, s.lines::BIGINT AS lines, s
        (s.previous_lines - coalesce(m.common_lines, 0))::BIGINT AS only_previous_lines
 FROM p JOIN sums s USING (source_file, delivery) LEFT JOIN common m USING (source_file, delivery)
 """
+
+
+def top_tracks_per_week(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per chart week, the k tracks (title and main artist) with the most streams in
+    millions summed over the week's strict chart lines, with their rank and the number
+    of chart lines behind each sum.
+
+    The sums are a partial-aggregated grouping on (week, title, artist). The ranking is
+    `row_number() <= k` over the week, which Spark plans with a per-partition group
+    limit before the shuffle on the week: a week holding a third of all tracks sends
+    at most k rows from each task, never all of its tracks to one task. Ranks follow
+    the rounded sum, then title and artist (NULLs first), so they are fully determined.
+    """
+    strict = clean_strict(read_table(spark, tables_dir, "raw_tracks"))
+    sums = strict.groupBy("chart_week", "track_name", "main_artist").agg(
+        F.round(F.sum("streams_in_millions"), 2).alias("streams_in_millions"),
+        F.count(F.lit(1)).alias("chart_lines"),
+    )
+    order = Window.partitionBy("chart_week").orderBy(
+        F.desc("streams_in_millions"), F.asc_nulls_first("track_name"), F.asc_nulls_first("main_artist")
+    )
+    return (
+        sums.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("chart_week", "rank", "track_name", "main_artist", "streams_in_millions", "chart_lines")
+    )
+
+
+TOP_TRACKS_PER_WEEK_SQL = f"""
+WITH {STRICT_CTE}, sums AS (
+  SELECT chart_week, track_name, main_artist, round(sum(streams_in_millions), 2) AS streams_in_millions,
+         count(*)::BIGINT AS chart_lines
+  FROM strict GROUP BY chart_week, track_name, main_artist
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY chart_week ORDER BY streams_in_millions DESC,
+         track_name ASC NULLS FIRST, main_artist ASC NULLS FIRST)::INTEGER AS "rank"
+  FROM sums
+)
+SELECT chart_week, "rank", track_name, main_artist, streams_in_millions, chart_lines
+FROM ranked WHERE "rank" <= 10
+"""
