@@ -7,6 +7,13 @@ the buckets it touches (three columns, pruned by partition) and rewrites just th
 buckets with dynamic partition overwrite. Merging deliveries in any order, or the same
 deliveries again, leaves the same table.
 
+Which deliveries arrive is taken from the manifest rows, not from the cleaned lines: a
+re-delivery whose lines all fail the rules, or that has no lines, still replaces the
+earlier one. Each bucket holds, beside its lines, one marker row per source file naming
+the winning delivery (`is_delivery` true, line columns NULL), so a later merge of an
+older delivery knows it lost even when the winner left no lines. Markers are rewritten
+with their bucket and never read as lines.
+
 The rows a merge writes are computed from the files it overwrites, so they are
 checkpointed to the shared folder first: the rewrite never reads a file it replaces,
 and a lost executor recomputes from the checkpoint rather than from deleted files.
@@ -50,20 +57,42 @@ def merge(
     spark: SparkSession, table_path: str, lines: DataFrame, files: DataFrame, buckets: int = BUCKETS
 ) -> None:
     """Merge deliveries (their raw lines and manifest rows) into the table at `table_path`."""
-    incoming = cut_lineage(clean_deliveries(lines, files).withColumn("bucket", _bucket(buckets)))
-    arriving = incoming.select(*DELIVERY_COLUMNS).distinct()
-    if path_exists(spark, table_path):
-        touched = incoming.select("bucket").distinct()
+    arriving = files.select(*DELIVERY_COLUMNS).distinct().withColumn("bucket", _bucket(buckets))
+    incoming = cut_lineage(
+        clean_deliveries(lines, files).withColumn("bucket", _bucket(buckets)).withColumn("is_delivery", F.lit(False))
+    )
+    touched = arriving.select("bucket").distinct()
+    stored_columns = ["bucket", "is_delivery", "source_file", "landed_at", *STRICT_COLUMNS]
+    if not path_exists(spark, table_path):
+        current = incoming.select(*stored_columns).limit(0)
+        seen = current.select(*DELIVERY_COLUMNS)
+    elif "is_delivery" in spark.read.parquet(table_path).columns:
         current = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
+        seen = current.where(F.col("is_delivery")).select(*DELIVERY_COLUMNS)
     else:
-        current = incoming.limit(0)
-    winners = _latest(current.select(*DELIVERY_COLUMNS).distinct().unionByName(arriving))
+        # A table written before delivery markers: every row is a line and its deliveries
+        # are those with lines. All buckets are rewritten once, so no file keeps the old layout.
+        current = spark.read.parquet(table_path).withColumn("is_delivery", F.lit(False))
+        seen = current.select(*DELIVERY_COLUMNS).distinct()
+    winners = _latest(seen.unionByName(arriving.select(*DELIVERY_COLUMNS)))
     # A delivery merged again comes from the incoming side only.
-    stored = current.join(arriving.select("source_file", "file_id"), ["source_file", "file_id"], "left_anti")
-    kept = stored.unionByName(incoming).join(
+    stored = current.where(~F.col("is_delivery")).join(
+        arriving.select("source_file", "file_id"), ["source_file", "file_id"], "left_anti"
+    )
+    kept = stored.select(*stored_columns).unionByName(incoming.select(*stored_columns)).join(
         winners.select("source_file", "file_id"), ["source_file", "file_id"], "left_semi"
     )
-    rewritten = cut_lineage(kept.select("bucket", "source_file", "landed_at", *STRICT_COLUMNS))
+    markers = winners.select(
+        _bucket(buckets).alias("bucket"),
+        F.lit(True).alias("is_delivery"),
+        "source_file",
+        "landed_at",
+        *[
+            (F.col("file_id") if c == "file_id" else F.lit(None).cast(incoming.schema[c].dataType)).alias(c)
+            for c in STRICT_COLUMNS
+        ],
+    )
+    rewritten = cut_lineage(kept.select(*stored_columns).unionByName(markers))
     (
         rewritten.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -74,4 +103,7 @@ def merge(
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table: source_file followed by the strict columns."""
-    return spark.read.parquet(table_path).select("source_file", *STRICT_COLUMNS)
+    table = spark.read.parquet(table_path)
+    if "is_delivery" in table.columns:
+        table = table.where(~F.col("is_delivery"))
+    return table.select("source_file", *STRICT_COLUMNS)

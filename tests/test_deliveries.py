@@ -3,15 +3,27 @@ table built from each source file's latest delivery."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from chartprep import schema as S
+
 from chartprep.context import read_table
 from chartprep.jobs import warehouse
 from chartprep.plans import deliveries
 from tests.conftest import assert_same_rows, duck_query
 
+EDGE_LINE = {
+    "track_name": "Song", "artists_name": "Main", "artist_count": 1, "released_year": 2020,
+    "released_month": 1, "released_day": 1, "streams": "2000000", "in_apple_playlists": 1,
+    "in_apple_charts": 1, "in_deezer_playlists": "1", "in_deezer_charts": 1, "in_shazam_charts": "1",
+    "bpm": 100, "key": "A", "mode": "Minor", **{f: 10 for f in S.RAW_FEATURES},
+    "chart_week": dt.date(2023, 1, 2), "file_id": 0,
+}
+
 
 def test_upsert_job_matches_sql(spark, sf, scratch_dir):
     got = warehouse.upsert_redelivered_files(spark, sf, table_path=os.path.join(scratch_dir, "t"), merges=3)
@@ -29,3 +41,54 @@ def test_merge_order_and_reruns_do_not_matter(spark, sf, scratch_dir):
         deliveries.merge(spark, path, raw.where(F.col("file_id") == fid), one, buckets=4)
     deliveries.merge(spark, path, raw, files, buckets=4)
     assert_same_rows(deliveries.read_merged(spark, path), duck_query(sf, warehouse.UPSERT_REDELIVERED_FILES_SQL))
+
+
+def _manifest(spark, rows):
+    return spark.createDataFrame(
+        [(s, f, dt.datetime(2023, 1, d)) for s, f, d in rows], "source_file string, file_id long, landed_at timestamp"
+    )
+
+
+def _raw(spark, rows):
+    base = {**EDGE_LINE}
+    return spark.createDataFrame(
+        [tuple({**base, **r}[c] for c in S.RAW_COLUMNS) for r in rows], S.RAW_SCHEMA
+    )
+
+
+def _merged_files(spark, path):
+    return sorted((r.source_file, r.file_id) for r in deliveries.read_merged(spark, path).collect())
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1), (1, 2, 1)])
+def test_redelivery_without_clean_lines_still_replaces(spark, scratch_dir, order):
+    # a.csv: delivery 2 holds only a dirty counter; b.csv: delivery 4 holds no lines at all.
+    lines = _raw(spark, [
+        {"file_id": 1}, {"file_id": 2, "streams": "n/a"},
+        {"file_id": 3}, {"file_id": 5},
+    ])
+    manifest = _manifest(spark, [("a", 1, 1), ("a", 2, 3), ("b", 3, 1), ("b", 4, 3), ("c", 5, 2)])
+    groups = {1: [1, 3, 5], 2: [2, 4]}
+    path = os.path.join(scratch_dir, "merged")
+    for g in order:
+        ids = groups[g]
+        deliveries.merge(
+            spark, path, lines.where(F.col("file_id").isin(ids)),
+            manifest.where(F.col("file_id").isin(ids)), buckets=4,
+        )
+    assert _merged_files(spark, path) == [("c", 5)]
+
+
+def test_table_without_markers_is_migrated(spark, scratch_dir):
+    # A table in the layout written before delivery markers: lines only.
+    lines = _raw(spark, [{"file_id": 1}, {"file_id": 3}, {"file_id": 2, "streams": "n/a"}])
+    manifest = _manifest(spark, [("a", 1, 1), ("b", 3, 1), ("a", 2, 3)])
+    path = os.path.join(scratch_dir, "merged")
+    old = deliveries.clean_deliveries(lines.where(F.col("file_id") != 2), manifest.where(F.col("file_id") != 2))
+    old.withColumn("bucket", F.pmod(F.xxhash64("source_file"), F.lit(4)).cast("int")).write.partitionBy(
+        "bucket"
+    ).parquet(path)
+    deliveries.merge(spark, path, lines.where(F.col("file_id") == 2), manifest.where(F.col("file_id") == 2), buckets=4)
+    assert _merged_files(spark, path) == [("b", 3)]
+    assert "is_delivery" in spark.read.parquet(path).columns
+    assert spark.read.parquet(path).where(F.col("is_delivery").isNull()).count() == 0
