@@ -121,27 +121,62 @@ def reporting_view(
 REPORTING_VIEW_SQL = CLEAN_STRICT_LOAD_SQL
 
 
+def weeks_without_lines(raw: DataFrame, partition_column: str = "chart_week") -> DataFrame:
+    """Weeks of `raw` in which no line survives the strict cleaning.
+
+    Every strict step after the distinct is row-wise and a distinct never empties a
+    week, so this is the row filters and a partial-aggregated flag per week, without
+    the deduplication's shuffle of whole rows.
+    """
+    from chartprep.functions import is_dirty_counter_strict
+    from chartprep.operators import cleaning as C
+    from chartprep.plans.cleanings import strict_from_distinct
+
+    survivors = strict_from_distinct(C.trim_names(raw).where(~is_dirty_counter_strict(F.col("streams"))))
+    loaded = raw.groupBy(partition_column).agg(F.lit(1).alias("_loaded"))
+    kept = survivors.groupBy(partition_column).agg(F.lit(1).alias("_kept"))
+    return loaded.join(kept, partition_column, "left_anti").select(partition_column)
+
+
 def overwrite_weeks(
     spark: SparkSession, raw: DataFrame, path: str, partition_column: str = "chart_week"
 ) -> None:
     """Strictly clean `raw` and store it partitioned by chart week, replacing only the
     weeks present in this load. Loading the whole table, week by week in any order,
-    or twice, leaves the same content."""
-    sinks.overwrite_partitions(clean_strict(raw), path, [partition_column])
+    or twice, leaves the same content.
+
+    A week of the load whose lines all fail the rules is still replaced: it is written
+    as one marker row whose line columns are all NULL (a stored line always has its
+    streams), so the overwrite empties it; `read_weeks` skips markers.
+    """
+    cleaned = clean_strict(raw)
+    markers = weeks_without_lines(raw, partition_column).select(
+        *[
+            F.col(c) if c == partition_column else F.lit(None).cast(cleaned.schema[c].dataType).alias(c)
+            for c in cleaned.columns
+        ]
+    )
+    sinks.overwrite_partitions(cleaned.unionByName(markers), path, [partition_column])
 
 
 def read_weeks(spark: SparkSession, path: str) -> DataFrame:
-    """The week-partitioned table with the strict column order restored."""
+    """The week-partitioned table with the strict column order restored, markers of
+    emptied weeks left out."""
     from chartprep.plans.cleanings import STRICT_COLUMNS
 
-    return spark.read.parquet(path).select(*STRICT_COLUMNS)
+    return spark.read.parquet(path).where(F.col("streams_in_millions").isNotNull()).select(*STRICT_COLUMNS)
 
 
 def overwrite_weeks_partitioned(
     spark: SparkSession, tables_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Load the whole raw table into the week-partitioned strict table and read it back."""
-    target = path or state_path(spark, "warehouse", "cleaned_tracks_by_week")
+    """Load the whole raw table into the week-partitioned strict table and read it back.
+    The default table is kept per input folder, so a rerun replaces the same weeks."""
+    import hashlib
+
+    target = path or state_path(
+        spark, "warehouse", "cleaned_tracks_by_week", hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    )
     overwrite_weeks(spark, read_table(spark, tables_dir, "raw_tracks"), target)
     return read_weeks(spark, target)
 

@@ -85,3 +85,20 @@ def test_strict_is_deterministic_across_partitionings(spark, sf):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     c = clean_lenient(raw.repartition(5, "file_id"))
     assert c.exceptAll(clean_lenient(raw)).count() == 0
+
+
+def test_week_load_whose_lines_all_fail_empties_the_week(spark, scratch_dir, sf):
+    raw = read_table(spark, sf, "raw_tracks")
+    weeks = [r.chart_week for r in raw.select("chart_week").distinct().orderBy("chart_week").collect()]
+    path = os.path.join(scratch_dir, "by_week")
+    warehouse.overwrite_weeks(spark, raw, path)
+    # A reload of the first week in which every counter is dirty: the week must end up empty.
+    dirty = raw.where(F.col("chart_week") == weeks[0]).withColumn("streams", F.lit("n/a"))
+    warehouse.overwrite_weeks(spark, dirty, path)
+    got = warehouse.read_weeks(spark, path)
+    assert got.where(F.col("chart_week") == weeks[0]).count() == 0
+    rest = clean_strict(raw.where(F.col("chart_week") != weeks[0]))
+    assert got.count() == rest.count() and got.exceptAll(rest).count() == 0
+    # Loading the week again restores it.
+    warehouse.overwrite_weeks(spark, raw.where(F.col("chart_week") == weeks[0]), path)
+    assert_same_rows(warehouse.read_weeks(spark, path), duck_query(sf, warehouse.CLEAN_STRICT_LOAD_SQL))
