@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartprep.context import read_table
-from chartprep.llm import fingerprints, language, line_quality, mixing, phrase_index, sharding, simhash, token_counts
+from chartprep.llm import (
+    fingerprints,
+    fuzzy_lines,
+    language,
+    line_quality,
+    mixing,
+    phrase_index,
+    sharding,
+    simhash,
+    token_counts,
+)
 from chartprep.llm.common import held_out
 
 
@@ -80,3 +90,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     langs, table = language.prototypes(docs.filter(~held_out()))
     found = language.identify(docs, langs, table)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that near-duplicate an earlier document's."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return fuzzy_lines.dedup_lines(docs).withColumn("n_removed", F.size("removed"))
