@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartprep.llm.common import join_counted, stored
 from chartprep.llm.components import components
 
-#: Characters in a shingle, in UTF-16 units.
+#: Characters in a shingle.
 SHINGLE = 9
 SIMILARITY = 0.8
 #: Bands of four of the 16 signature values: the rows, the columns and a set of diagonals
@@ -37,19 +37,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
 
 
-def _codes(line: str) -> Column:
-    return F.encode(line, "UTF-16BE")
-
-
-def _starts(codes: str) -> Column:
-    """Where shingles start; a short line is one shingle."""
-    return F.sequence(F.lit(0), F.greatest(F.length(codes) - 2 * SHINGLE, F.lit(0)), F.lit(2))
+def _shingles(line: str) -> Column:
+    """The shingles of a line; a short line is one shingle."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.char_length(line) > SHINGLE, found).otherwise(F.array(line))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
     """(line_id, band): a hash of the smallest shingle hashes in each band's four orders."""
-    coded = lines.select("line_id", _codes("line").alias("codes"))
-    each = coded.select("line_id", "codes", F.explode(_starts("codes")).alias("at"))
+    coded = lines.select("line_id", F.encode("line", "UTF-16BE").alias("codes"))
+    last = F.greatest(F.length("codes") - 2 * SHINGLE, F.lit(0))
+    each = coded.select("line_id", "codes", F.explode(F.sequence(F.lit(0), last, F.lit(2))).alias("at"))
     hashed = each.select("line_id", F.xxhash64(F.expr(f"substring(codes, at + 1, {2 * SHINGLE})")).alias("h"))
     least = [F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(_orders(16))]
     signed = hashed.groupBy("line_id").agg(*least)
@@ -75,11 +73,12 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     pairs = stored(_candidates(_bands(distinct)), "line_pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "paired_lines")
     texts = join_counted(_lines(docs), wanted, "line_id", "inner").select("line_id", "line").dropDuplicates(["line_id"])
-    each = F.transform(_starts("codes"), lambda at: F.xxhash64(F.substring("codes", at + 1, F.lit(2 * SHINGLE))))
-    sets = stored(texts.withColumn("codes", _codes("line")).select("line_id", F.array_distinct(each).alias("shingles")), "line_shingles")
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    texts = stored(texts, "paired_texts")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    sets = F.struct(_shingles("text_a").alias("of_a"), _shingles("text_b").alias("of_b"))
+    both = both.select("a", "b", F.explode(F.array(sets)).alias("sets"))  # built once, though read twice
+    shared, all_ = F.array_intersect("sets.of_a", "sets.of_b"), F.array_union("sets.of_a", "sets.of_b")
+    return both.filter(F.size(shared) >= similarity * F.size(all_)).select("a", "b")
 
 
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
