@@ -44,3 +44,16 @@ def join_counted(
 def byte_values(column: pa.Array) -> Iterable[bytes]:
     """The UTF-8 bytes of a text column; NULL counts as empty."""
     return (value or b"" for value in column.cast(pa.binary()).to_pylist())
+
+
+def pack(docs: DataFrame, *own: str) -> DataFrame:
+    """`docs` with only its `own` columns, the others together in `carried`, where their names clash with none."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    return docs.select(*own, (F.struct(*others) if others else F.lit(0)).alias("carried"))
+
+
+def unpack(columns: list[str], *own: str, added: tuple[str, ...] = ()) -> list[Column]:
+    """What brings a packed table's `columns` back, before the `added` ones, which replace any of their name."""
+    new = {c.lower() for c in added}
+    old = [F.col(c) if c in own else F.col("carried").getField(c).alias(c) for c in columns if c.lower() not in new]
+    return [*old, *map(F.col, added)]

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartprep.llm.common import join_counted, stored
+from chartprep.llm.common import join_counted, pack, stored, unpack
 from chartprep.llm.components import components
 
 #: Characters in a shingle.
@@ -87,7 +87,7 @@ def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Equal lines and lines linked by `similar_lines`, directly or through others, form a
     group. Its line in the smallest doc_id, then the earliest there, stays; all others go,
     within a document too. Blank lines stay. Adds n_lines and removed, the numbers from 0
-    of the lines taken out. A NULL text stays NULL; rows alike in doc_id and text are one
+    of the lines taken out, in place of columns so named. A NULL text stays NULL; rows alike in doc_id and text are one
     document. Lines are told apart by 64-bit hashes.
     """
     roots = components(similar_lines(docs, similarity)).withColumnRenamed("node", "line_id")
@@ -98,11 +98,14 @@ def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     gone = join_counted(places, groups, "group", "inner")
     gone = gone.filter((F.col("first.doc_key") != F.col("doc_key")) | (F.col("first.line_no") != F.col("line_no")))
     gone = gone.groupBy("doc_key").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
-    rows = join_counted(docs.withColumn("doc_key", F.xxhash64("doc_id", "text")), stored(gone, "removed_lines"), "doc_key")
+    rows = join_counted(pack(docs, "doc_id", "text").withColumn("doc_key", F.xxhash64("doc_id", "text")), stored(gone, "removed_lines"), "doc_key")
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, n: ~F.array_contains("removed", n)), "\n")
-    return rows.select(
-        *[F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else c for c in docs.columns],
+    found = rows.select(
+        "doc_id",
+        "carried",
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
     )
+    return found.select(*unpack(docs.columns, "doc_id", "text", added=("n_lines", "removed")))

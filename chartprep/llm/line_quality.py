@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartprep.llm.common import byte_values
+from chartprep.llm.common import byte_values, pack, unpack
 
 #: Labelled documents the model is fitted on, at most.
 TRAIN_DOCS = 3_000
@@ -149,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> LineFi
             lines = [_own(text.split(b"\n")).tobytes() for text in byte_values(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.binary())], ["quality", "lines"])
 
-    texts = docs.filter("text is not null").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+    texts = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id").select("quality", "text")
     found = texts.mapInArrow(features, f"quality {dict(labels.dtypes)['quality']}, lines binary").limit(limit).collect()
     width = _own([b""]).shape[1]
     return fit_field([np.frombuffer(r.lines, np.float32).reshape(-1, width) for r in found], np.array([r.quality for r in found]))
@@ -158,15 +158,14 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> LineFi
 def score(docs: DataFrame, field: LineField) -> DataFrame:
     """`docs` with `score`, the share of its text, by length of line, that the field marks good.
 
-    The columns of `docs` stay as they are; a NULL text counts as one empty line.
+    The columns of `docs` stay, but for one named score; a NULL text counts as one empty line.
     """
-    names = docs.columns
-    at = names.index("text")
+    packed = pack(docs, "text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done, sizes, evidence, lengths = [], [], [], []
-            for n, text in enumerate(byte_values(batch.column(at)), 1):
+            for n, text in enumerate(byte_values(batch.column(0)), 1):
                 lines = text.split(b"\n")
                 sizes.append(len(lines))
                 evidence.append(field.evidence(lines))
@@ -177,7 +176,7 @@ def score(docs: DataFrame, field: LineField) -> DataFrame:
                     done.append(np.add.reduceat(chance * lengths, starts) / np.add.reduceat(lengths, starts))
                     sizes, evidence, lengths = [], [], []
             values = np.clip(np.concatenate([np.empty(0), *done]), 0, 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], ["text", "carried", "score"])
 
-    schema = docs.select("*", F.lit(0.0).alias("score")).schema
-    return docs.mapInArrow(scored, schema)
+    schema = packed.withColumn("score", F.lit(0.0)).schema
+    return packed.mapInArrow(scored, schema).select(*unpack(docs.columns, "text", added=("score",)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartprep.llm.common import join_counted, stored
+from chartprep.llm.common import join_counted, pack, stored, unpack
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slices of a source, by a hash of its documents; only the one where a share ends is looked into.
@@ -64,10 +64,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...], budget: float, max_epochs:
     `ranked_weights`) under the cap of `water_fill`. Every document of a source repeats as
     many whole times as its target allows; what is left is filled with one more copy of
     documents in a seeded order, the last of which is taken in part. Adds size,
-    source_size, target (its source's) and taken. Documents without words take none; rows
+    source_size, target (its source's) and taken, in place of columns so named. Documents without words take none; rows
     that are alike in id and size may swap places. NULL is a source of its own.
     """
-    rows = docs.withColumn("size", n_words())
+    own = ("doc_id", "source", "text")
+    rows = pack(docs, *own).withColumn("size", n_words())
     place = F.xxhash64(F.lit(seed), "doc_id", "size")
     rows = rows.withColumn("place", place).withColumn("slice", F.pmod("place", F.lit(SLICES)))
     slices = stored(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "mix_slices")
@@ -89,7 +90,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...], budget: float, max_epochs:
     )
     left = F.col("rest") - F.coalesce(F.sum("size").over(within), F.lit(0))
     taken = F.col("whole") * F.col("size") + F.greatest(F.least(left, F.col("size")), F.lit(0))
-    return found.withColumn("taken", taken.cast("long")).select(*docs.columns, "size", "source_size", "target", "taken")
+    return found.withColumn("taken", taken.cast("long")).select(
+        *unpack(docs.columns, *own, added=("size", "source_size", "target", "taken"))
+    )
 
 
 def copies(mixed: DataFrame) -> DataFrame:

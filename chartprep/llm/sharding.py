@@ -7,7 +7,7 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartprep.llm.common import stored
+from chartprep.llm.common import pack, stored, unpack
 
 SLOTS = 4096
 MAP_SCHEMA = "version int, slot int, shard int, bytes long"
@@ -93,8 +93,10 @@ def placed(records: DataFrame, slot_map: DataFrame) -> DataFrame:
 def shard(docs: DataFrame, shards: int) -> DataFrame:
     """`docs` (doc_id, text and any others) with size, text_crc32, virtual_slot, shard and slot.
 
-    NULL texts count as empty. Every row gets a place, repeated rows too.
+    These replace columns so named. NULL texts count as empty. Every row gets a place,
+    repeated rows too.
     """
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    records = in_slots(docs.withColumn("text_crc32", crc), shards)
-    return placed(records, new_version(records, shards))
+    records = in_slots(pack(docs, "doc_id", "text").withColumn("text_crc32", crc), shards)
+    added = ("size", "text_crc32", "virtual_slot", "shard", "slot")
+    return placed(records, new_version(records, shards)).select(*unpack(docs.columns, "doc_id", "text", added=added))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartprep.context import read_table
 from chartprep.llm import line_quality, mixing, phrase_index, sharding, simhash
-from chartprep.llm.common import held_out, join_counted, stored
+from chartprep.llm.common import held_out, join_counted, pack, stored, unpack
 
 MIN_QUALITY = 0.7
 SHINGLE_WORDS, MAX_BITS = 3, 3
@@ -28,8 +28,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose lines are mostly good, as learnt from the `labels` table."""
+    own = ("doc_id", "text")
     field = line_quality.train(docs, read_table(spark, tables_dir, "labels").filter(~held_out()))
-    return line_quality.score(docs, field).filter(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    scored = line_quality.score(pack(docs, *own), field)
+    return scored.filter(F.col("score") >= MIN_QUALITY).select(*unpack(docs.columns, *own))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,13 +50,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as often as their source's share of the mix asks for, some in part."""
-    rows = mixing.copies(mixing.mix(docs, WEIGHTS, MIX_SIZE, MAX_EPOCHS))
-    return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    own = ("doc_id", "source", "text")
+    mixed = mixing.mix(pack(docs, *own), WEIGHTS, MIX_SIZE, MAX_EPOCHS)
+    rows = mixing.copies(mixed).select(*unpack(docs.columns, *own))
+    return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every row with its shard, of near-equal bytes, and its place there."""
-    return sharding.shard(docs, SHARDS).select(*docs.columns, "shard", "slot")
+    own = ("doc_id", "text")
+    return sharding.shard(pack(docs, *own), SHARDS).select(*unpack(docs.columns, *own, added=("shard", "slot")))
 
 
 STAGES = [
