@@ -61,8 +61,10 @@ def prototypes(docs: DataFrame, limit: int = TRAIN_DOCS) -> tuple[list[str], np.
     Rows with a NULL lang or text teach nothing.
     """
     known = docs.filter("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= limit)
+    chosen = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    for group in (["lang", F.pmod("place", F.lit(256))], ["lang"]):  # a frequent language is first cut down in parts
+        order = Window.partitionBy(*group).orderBy("place", "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= limit)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -75,7 +75,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     name = os.path.basename(tokenizer_path)
     first = _Lengths(_tokenizer(tokenizer_path), {})
     seen = Counter()
-    for row in docs.select("text").limit(SAMPLE_DOCS).toLocalIterator():
+    for row in docs.select("text").take(SAMPLE_DOCS):
         seen.update(_PRE_TOKENS.findall(row.text or ""))
     table = sc.broadcast({piece: first[piece] for piece, _ in seen.most_common(TABLE_SIZE) if not _OTHER.search(piece)})
 
