@@ -62,8 +62,12 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     p = sub.add_parser("strict-load", help="clean every chart line strictly and replace the table")
-    p.add_argument("--tables", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of landed tables")
+    source.add_argument("--csv", help="CSV files with the publishers' own headers")
     p.add_argument("--table", default=f"{warehouse.WAREHOUSE_DB}.{warehouse.CLEANED_TABLE}")
+    p.add_argument("--format", help="save to this kind of sink instead of a table")
+    p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of the sink")
 
     p = sub.add_parser("csv-strict-load", help="ingest landed CSV exports, clean strictly, replace the table")
     p.add_argument("--tables", required=True)
@@ -90,10 +94,17 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"chartprep {args.command}").getOrCreate()
+    from chartprep.context import read_table
+    from chartprep.plans.cleanings import clean_strict
     from chartprep.sources import sinks
+    from chartprep.sources.csv_files import read_publisher_csv
 
     if args.command == "strict-load":
-        warehouse.clean_strict_load(spark, args.tables, table=args.table)
+        raw = read_publisher_csv(spark, args.csv) if args.csv else read_table(spark, args.tables, "raw_tracks")
+        if args.format:
+            sinks.save(clean_strict(raw), args.format, dict(o.split("=", 1) for o in args.option))
+        else:
+            warehouse.load_strict(spark, raw, table=args.table)
     elif args.command == "csv-strict-load":
         landing.csv_clean_strict_load(spark, args.tables, table=args.table)
     elif args.command == "lenient-export":

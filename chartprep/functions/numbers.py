@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A number in text: an optional sign, ASCII digits with an optional point, an optional
+#: exponent, white space around. Spark's cast alone also reads `7d`, `0x1p3`, `NaN` and `Infinity`.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def counter_in_units(col: Column, divisor: int = 1_000_000, places: int = 2) -> Column:
     """Read a counter text as a 32-bit float, divide and round half up.
@@ -13,19 +17,16 @@ def counter_in_units(col: Column, divisor: int = 1_000_000, places: int = 2) ->
     a 32-bit float, so 100004999 becomes 100005000.0 and rounds to 100.01. Text that
     does not read as a number gives NULL in every ANSI mode.
     """
-    return F.round(col.try_cast("float") / F.lit(divisor), places)
+    return F.round(F.when(col.rlike(NUMBER), col.try_cast("float")) / F.lit(divisor), places)
 
 
 def text_to_double(col: Column) -> Column:
-    """The text read as a double by Spark's cast, surrounding spaces allowed; NULL when
-    it is not a number.
+    """The text read as a double; NULL when it is not a number, see `NUMBER`.
 
-    Text without a digit cannot be a number unless it spells infinity or NaN, so the
-    cast is skipped for it: a failed parse costs a thrown exception per value, which
-    dominates a profile of name columns.
+    Only text of that form is cast: a failed parse costs a thrown exception per value,
+    which dominates a profile of name columns.
     """
-    maybe = col.rlike("[0-9]") | col.rlike("(?i)^\\s*[+-]?(inf|nan)")
-    return F.when(maybe, F.trim(col).try_cast("double"))
+    return F.when(col.rlike(NUMBER), col.try_cast("double"))
 
 
 def is_number_text(col: Column) -> Column:

@@ -164,3 +164,39 @@ WITH {STRICT_CTE}, sums AS (
 SELECT chart_week, "rank", track_name, main_artist, streams_in_millions, chart_lines
 FROM ranked WHERE "rank" <= 10
 """
+
+
+def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of artists credited on a line of the strict table, with the distinct
+    tracks and chart weeks they share.
+
+    Names are compared trimmed and in lower case. A credit list is short, so its pairs are
+    built row by row; what many lines repeat is merged before pairs are counted.
+    """
+    tidy = lambda c: F.lower(F.regexp_replace(c, "^[ \t]+|[ \t]+$", ""))
+    strict = clean_strict(read_table(spark, tables_dir, "raw_tracks"))
+    credited = F.concat(F.array("main_artist"), F.coalesce(F.split("featuring_artists", ","), F.array()))
+    # a main artist is split too: some names hold a comma themselves
+    names = F.array_distinct(F.transform(F.flatten(F.transform(credited, lambda c: F.split(c, ","))), tidy))
+    lines = strict.select(
+        F.array_sort(F.filter(names, lambda n: n.isNotNull() & ~n.isin("", "-"))).alias("names"),
+        tidy(F.col("track_name")).alias("track"),
+        "chart_week",
+    ).distinct()
+    firsts = lines.select("*", F.posexplode("names").alias("at", "artist_a"))
+    pairs = firsts.select("artist_a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("artist_b"), "track", "chart_week")
+    count = lambda what: pairs.select("artist_a", "artist_b", what).distinct().groupBy("artist_a", "artist_b").agg(F.count(what).alias("n"))
+    tracks, weeks = count("track").withColumnRenamed("n", "tracks"), count("chart_week").withColumnRenamed("n", "weeks")
+    return tracks.join(weeks, ["artist_a", "artist_b"])
+
+
+ARTIST_COLLABORATIONS_SQL = f"""
+WITH {STRICT_CTE},
+lines AS (SELECT row_number() OVER () AS n, main_artist || ',' || coalesce(featuring_artists, '') AS credits,
+          lower(trim(track_name, ' ' || chr(9))) AS track, chart_week FROM strict WHERE main_artist IS NOT NULL),
+names AS (SELECT DISTINCT n, lower(trim(x, ' ' || chr(9))) AS artist, track, chart_week
+          FROM (SELECT *, unnest(string_split(credits, ',')) AS x FROM lines))
+SELECT a.artist AS artist_a, b.artist AS artist_b, count(DISTINCT a.track) AS tracks, count(DISTINCT a.chart_week) AS weeks
+FROM names a JOIN names b ON a.n = b.n AND a.artist < b.artist
+WHERE a.artist NOT IN ('', '-') AND b.artist NOT IN ('', '-') GROUP BY ALL
+"""

@@ -7,10 +7,12 @@ so every executor and later run can reach them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartprep.context import read_table, state_path
+from chartprep.context import new_run_path, read_table, state_path
 from chartprep.jobs.sql_fragments import LENIENT_CTE, LENIENT_SELECT, STRICT_CTE, STRICT_SELECT
 from chartprep.plans.cleanings import clean_lenient, clean_strict
 from chartprep.sources import sinks
@@ -36,11 +38,13 @@ def load_strict(
     raw: DataFrame,
     table: str = f"{WAREHOUSE_DB}.{CLEANED_TABLE}",
     path: str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Clean `raw` strictly and replace `table` with the result; returns the table."""
     if "." in table:
         ensure_warehouse(spark, table.split(".")[0])
-    sinks.replace_table(clean_strict(raw), table, path=path or _table_path(spark, table))
+    sinks.replace_table(clean_strict(raw), table, path=path or _table_path(spark, table), fmt=fmt, options=options)
     return spark.table(table)
 
 
@@ -171,12 +175,9 @@ def overwrite_weeks_partitioned(
     spark: SparkSession, tables_dir: str, path: str | None = None
 ) -> DataFrame:
     """Load the whole raw table into the week-partitioned strict table and read it back.
-    The default table is kept per input folder, so a rerun replaces the same weeks."""
-    import hashlib
-
-    target = path or state_path(
-        spark, "warehouse", "cleaned_tracks_by_week", hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-    )
+    Without a `path` the table starts empty, so it holds the current input only; name one
+    to keep the weeks of earlier loads."""
+    target = path or new_run_path(spark, "cleaned_tracks_by_week")
     overwrite_weeks(spark, read_table(spark, tables_dir, "raw_tracks"), target)
     return read_weeks(spark, target)
 
@@ -191,16 +192,11 @@ def upsert_redelivered_files(
     re-delivered file replaces its earlier delivery instead of adding to it.
 
     Deliveries are merged in `merges` batches by landing order, as they would arrive;
-    the default table is kept per input folder, so a rerun merges the same deliveries
-    again and leaves the table unchanged.
+    without a `table_path` the table starts empty, so it holds the current input only.
     """
-    import hashlib
-
     from chartprep.plans import deliveries
 
-    path = table_path or state_path(
-        spark, "warehouse", "cleaned_tracks_by_source", hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-    )
+    path = table_path or new_run_path(spark, "cleaned_tracks_by_source")
     raw = read_table(spark, tables_dir, "raw_tracks")
     files = read_table(spark, tables_dir, "export_files").where(F.col("file_format") == "parquet")
     landed = F.unix_micros(F.col("landed_at").cast("timestamp"))

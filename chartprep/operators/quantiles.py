@@ -78,16 +78,15 @@ class RankIndex:
         """Build from (column_name, value) rows, or from `counts` (column_name, value,
         cnt) that are already materialised; NULL values in `counts` are ignored."""
         if counts is None:
-            # The distinct values are materialised once in the shared checkpoint folder;
-            # the range partitioning below then samples and reads that fixed input, so
-            # both of its uses see the same boundaries and the input runs only once.
-            counts = cut_lineage(value_counts(long_df))
+            counts = value_counts(long_df)
         else:
             counts = counts.where(F.col("value").isNotNull()).select("column_name", "value", "cnt")
         spark = counts.sparkSession
         parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn(
-            "pid", F.spark_partition_id()
+        # Range boundaries are sampled anew each time the partitioning runs, so it is
+        # materialised with its partition numbers: every use below sees the same ones.
+        ranged = cut_lineage(
+            counts.repartitionByRange(parts, "column_name", "value").withColumn("pid", F.spark_partition_id())
         )
         per_part = ranged.groupBy("column_name", "pid").agg(F.sum("cnt").alias("tot"))
         before = Window.partitionBy("column_name").orderBy("pid").rowsBetween(
@@ -103,7 +102,7 @@ class RankIndex:
             .select("column_name", "value", "cnt", (F.col("offset") + F.col("cum_in")).alias("cum"))
         )
         self.totals = per_part.groupBy("column_name").agg(F.sum("tot").alias("n"))
-        self.extremes = counts.groupBy("column_name").agg(
+        self.extremes = ranged.groupBy("column_name").agg(
             F.min("value").alias("min"), F.max("value").alias("max")
         )
         self.moments = moments(ranged.select("column_name", "value", "cnt"))

@@ -37,6 +37,12 @@ def replace_table(
     w.saveAsTable(table)
 
 
+def save(df: DataFrame, fmt: str, options: Mapping[str, str]) -> None:
+    """Replace what a sink holds with `df`'s rows: any format Spark knows or a connector
+    adds, addressed by its options (such as `path`, or a connector's `table`)."""
+    df.write.format(fmt).mode("overwrite").options(**options).save()
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a dataset (database) if it does not exist."""
     loc = f" LOCATION '{location}'" if location else ""

@@ -22,10 +22,13 @@ from chartprep.functions import is_dirty_counter_strict
 from chartprep.operators import cleaning as C
 from chartprep.plans.cleanings import lenient_from_distinct, strict_from_distinct
 
+#: Spark passes over files this much older than the newest one it has seen; late files must not be.
+MAX_FILE_AGE = "36500d"
+
 
 def read_landed_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Typed chart-line files landing under `path`, as a stream with the declared schema."""
-    reader = spark.readStream.schema(S.RAW_SCHEMA)
+    reader = spark.readStream.schema(S.RAW_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

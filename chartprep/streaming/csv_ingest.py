@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartprep import schema as S
 from chartprep.sources import landed_csv as L
+from chartprep.streaming.cleaning import MAX_FILE_AGE
 from chartprep.streaming.sinks import batch_writer, read_batches
 
 # The fixed schema of Spark's binary file source.
@@ -25,6 +26,7 @@ def read_landed_files(
     spark: SparkSession, path: str, glob: str = "*.csv", files_per_batch: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
