@@ -7,10 +7,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Length of a hypervector; texts a language is learnt from, at most.
+from chartprep.llm.common import join_counted, stored
+
+#: Length of a hypervector; texts a language is learnt from, about.
 DIMENSIONS = 1024
 TRAIN_DOCS = 500
 _SPLIT = 1 << 20
@@ -57,14 +59,14 @@ def hypervector(text: str) -> np.ndarray | None:
 def prototypes(docs: DataFrame, limit: int = TRAIN_DOCS) -> tuple[list[str], np.ndarray]:
     """The languages of `docs` (doc_id, text, lang) and a vector of length 1 for each.
 
-    Each language is the sum of up to `limit` of its texts, chosen by a hash of their ids.
+    Each language is the sum of about `limit` of its texts, or all if it has fewer, chosen by
+    a hash of their ids.
     Rows with a NULL lang or text teach nothing.
     """
     known = docs.filter("lang is not null and text is not null")
-    chosen = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
-    for group in (["lang", F.pmod("place", F.lit(256))], ["lang"]):  # a frequent language is first cut down in parts
-        order = Window.partitionBy(*group).orderBy("place", "doc_id")
-        chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= limit)
+    counts = stored(known.groupBy("lang").agg(F.count("*").alias("n")), "language_counts")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(1 << 40)
+    texts = join_counted(known, counts, "lang", "inner").filter(place < F.lit(limit) / F.col("n")).select("lang", "text")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +74,6 @@ def prototypes(docs: DataFrame, limit: int = TRAIN_DOCS) -> tuple[list[str], np.
                 if (vector := hypervector(text)) is not None:
                     yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([vector.tobytes()])], ["lang", "vector"])
 
-    texts = known.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("lang", "text")
     sums: dict[str, np.ndarray] = {}
     for row in texts.mapInArrow(vectors, "lang string, vector binary").toLocalIterator():
         sums[row.lang] = sums.get(row.lang, 0) + np.frombuffer(row.vector, np.float32)
