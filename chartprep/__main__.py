@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from chartprep.jobs import audits, distributions, landing, profiles, reports, steps, warehouse
+from chartprep.jobs import audits, distributions, landing, profiles, reports, steps, tracks, warehouse
 
 REPORTS = {
     "dedup-rows": steps.dedup_rows,
@@ -54,6 +54,13 @@ REPORTS = {
     "artist-weekly-streams": reports.artist_weekly_streams,
     "redelivery-overlap": reports.redelivery_overlap,
     "top-tracks-per-week": reports.top_tracks_per_week,
+    "artist-collaborations": reports.artist_collaborations,
+    "track-catalogue": tracks.track_catalogue,
+    "chart-movements": tracks.chart_movements,
+    "implausible-streams": tracks.implausible_stream_counts,
+    "feature-correlations": tracks.feature_correlations,
+    "mood-clusters": tracks.mood_clusters,
+    "csv-vs-typed": landing.csv_vs_typed_consistency,
 }
 
 
@@ -69,6 +76,21 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--format", help="save to this kind of sink instead of a table")
     p.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of the sink")
 
+    p.add_argument("--quarantine", default="chart_quarantine_publisher_lines", help="table for malformed CSV lines")
+
+    p = sub.add_parser("landing-zone-load", help="clean the latest delivery of every landed file, replace the table")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--table", default=f"{warehouse.WAREHOUSE_DB}.cleaned_tracks_by_file")
+
+    p = sub.add_parser("incremental-load", help="load typed files that landed since the last run")
+    q = sub.add_parser("stream", help="clean typed lines that landed since the last run as a stream")
+    q.add_argument("cleaning", choices=["strict", "lenient"])
+    q.add_argument("--table", required=True)
+    for command in (p, q):
+        command.add_argument("--landing", required=True, help="folder where typed files land")
+        command.add_argument("--path", required=True, help="where the cleaned rows are kept")
+        command.add_argument("--checkpoint", required=True, help="folder that remembers what is loaded")
+
     p = sub.add_parser("csv-strict-load", help="ingest landed CSV exports, clean strictly, replace the table")
     p.add_argument("--tables", required=True)
     p.add_argument("--table", default=f"{warehouse.WAREHOUSE_DB}.cleaned_tracks_from_exports")
@@ -95,16 +117,28 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"chartprep {args.command}").getOrCreate()
     from chartprep.context import read_table
+    from chartprep.plans.incremental import load_new_files
+    from chartprep.streaming.cleaning import run_lenient, run_strict
     from chartprep.plans.cleanings import clean_strict
     from chartprep.sources import sinks
-    from chartprep.sources.csv_files import read_publisher_csv
+    from chartprep.sources.landed_csv import lines_from_text
 
     if args.command == "strict-load":
-        raw = read_publisher_csv(spark, args.csv) if args.csv else read_table(spark, args.tables, "raw_tracks")
+        if args.csv:
+            raw = landing.rows_of_publishers(spark, lines_from_text(spark, args.csv), args.quarantine)
+        else:
+            raw = read_table(spark, args.tables, "raw_tracks")
         if args.format:
             sinks.save(clean_strict(raw), args.format, dict(o.split("=", 1) for o in args.option))
         else:
             warehouse.load_strict(spark, raw, table=args.table)
+    elif args.command == "landing-zone-load":
+        landing.landing_zone_load(spark, args.tables, table=args.table)
+    elif args.command == "incremental-load":
+        load_new_files(spark, args.landing, args.path, args.checkpoint)
+    elif args.command == "stream":
+        run = {"strict": run_strict, "lenient": run_lenient}[args.cleaning]
+        run(spark, args.landing, args.table, args.path, args.checkpoint)
     elif args.command == "csv-strict-load":
         landing.csv_clean_strict_load(spark, args.tables, table=args.table)
     elif args.command == "lenient-export":

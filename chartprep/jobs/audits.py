@@ -29,7 +29,7 @@ from chartprep.jobs.sql_fragments import (
 )
 from chartprep.operators import cleaning as C
 from chartprep.operators import rules as R
-from chartprep.plans.cleanings import STRICT_COLUMNS, clean_lenient, clean_strict
+from chartprep.plans.cleanings import STRICT_COLUMNS, clean_lenient, lenient_from_distinct, strict_rules
 from chartprep.sources import sinks
 
 
@@ -276,10 +276,17 @@ SELECT * FROM r WHERE reason IS NOT NULL
 
 
 def strict_lenient_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lenient rows minus strict rows as multisets, in the strict column order."""
-    raw = _raw(spark, tables_dir)
-    lenient = clean_lenient(raw).select(*STRICT_COLUMNS)
-    return lenient.exceptAll(clean_strict(raw))
+    """Lenient rows minus strict rows as multisets, in the strict column order.
+
+    One grouping by the trimmed row serves both cleanings: the lenient one keeps a row for
+    each padding of the names, the strict one a single row if it passes the rules.
+    """
+    clean = _raw(spark, tables_dir).where(~is_dirty_counter_strict(F.col(S.STREAMS)))
+    trimmed = C.trim_names(clean.withColumn("padding", F.struct(*S.NAME_COLUMNS)))
+    rows = trimmed.groupBy(*S.RAW_COLUMNS).agg(F.size(F.collect_set("padding")).alias("copies"))
+    lenient = lenient_from_distinct(rows)
+    only = F.col("copies") - R.all_pass(strict_rules()).cast("int")
+    return lenient.select(*STRICT_COLUMNS, F.explode(F.array_repeat(F.lit(0), only)).alias("copy")).drop("copy")
 
 
 STRICT_LENIENT_DIFFERENCE_SQL = f"""

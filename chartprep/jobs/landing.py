@@ -3,10 +3,16 @@ exports, quarantine what cannot be parsed, and load the result."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from chartprep.context import read_table, state_path
+from chartprep import schema as S
+from chartprep.context import cut_lineage, read_table, state_path
 from chartprep.jobs.warehouse import WAREHOUSE_DB, load_strict
+from chartprep.plans.cleanings import STRICT_COLUMNS, clean_strict
 from chartprep.sources import landed_csv as L
 from chartprep.sources import manifest as M
 from chartprep.sources import sinks
@@ -64,6 +70,74 @@ def csv_clean_strict_load(
     return load_strict(spark, rows, table)
 
 
+def rows_of_publishers(spark: SparkSession, lines: DataFrame, quarantine_table: str) -> DataFrame:
+    """Typed chart lines of CSV files with the publishers' own headers; malformed lines go to the quarantine table."""
+    parsed = L.parse_named_lines(lines)
+    sinks.replace_table(L.malformed_lines(parsed), quarantine_table, path=state_path(spark, "quarantine", quarantine_table))
+    return L.typed_rows(parsed)
+
+
+def publisher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text halves of deliveries sent in two formats, with delivery_id as file_id."""
+    return L.lines_from_table(read_table(spark, tables_dir, "paired_lines").withColumnRenamed("delivery_id", "file_id"))
+
+
+def publisher_csv_strict_load(
+    spark: SparkSession,
+    tables_dir: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    quarantine_table: str = "chart_quarantine_publisher_lines",
+) -> DataFrame:
+    """The strict load of CSV files as publishers send them, saved to any sink and read back."""
+    options = dict(options or {"path": state_path(spark, "exports", "publisher_tracks")})
+    rows = rows_of_publishers(spark, publisher_lines(spark, tables_dir), quarantine_table)
+    sinks.save(clean_strict(rows), fmt, options)
+    return spark.read.format(fmt).options(**options).load().withColumnRenamed("file_id", "delivery_id")
+
+
+def csv_vs_typed_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery sent both as text and typed, the chart lines that one format holds more often.
+
+    Both halves are counted together, each line once for one side, so one grouping by the
+    whole line finds the differences. Empty text counts as NULL.
+    """
+    text = L.typed_rows(L.parse_named_lines(publisher_lines(spark, tables_dir))).withColumnRenamed("file_id", "delivery_id")
+    typed = read_table(spark, tables_dir, "paired_tracks")
+    in_text = read_table(spark, tables_dir, "paired_lines").select("delivery_id").distinct()
+    both = in_text.join(typed.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    columns = [F.expr(f"nullif({f.name}, '')").alias(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in S.RAW_SCHEMA if f.name != "file_id"]
+    side = lambda rows, sign: rows.select("delivery_id", *columns, F.lit(sign).alias("side"))
+    lines = side(text, 1).union(side(typed, -1)).join(both, "delivery_id", "left_semi")
+    more = lines.groupBy("delivery_id", *S.EXPORT_COLUMNS).agg(F.sum("side").alias("more")).filter("more <> 0")
+    only_in = F.when(F.col("more") > 0, "csv").otherwise("typed").alias("only_in")
+    return more.select("delivery_id", only_in, F.abs("more").alias("copies"), *S.EXPORT_COLUMNS)
+
+
+def landing_zone_load(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = f"{WAREHOUSE_DB}.cleaned_tracks_by_file",
+    held_back_table: str = "chart_held_back_files",
+    quarantine_table: str = "chart_quarantine_csv_lines",
+) -> DataFrame:
+    """Strictly clean the latest delivery of every landed file, typed or text, and replace `table`.
+
+    A delivery whose received lines differ from the declared count is held back and
+    listed in `held_back_table`; no earlier delivery takes its place.
+    """
+    files = read_table(spark, tables_dir, "export_files")
+    latest = files.groupBy("source_file").agg(F.max(F.struct("landed_at", "file_id"))["file_id"].alias("file_id"))
+    checked = cut_lineage(manifest_reconciliation(spark, tables_dir).join(latest, ["source_file", "file_id"], "left_semi"))
+    held = checked.filter("status = 'mismatch'").select("source_file", "file_id", "file_format", "declared_rows", "received_rows")
+    sinks.replace_table(held, held_back_table, path=state_path(spark, "quarantine", held_back_table))
+    loaded = checked.filter("status <> 'mismatch'").select("source_file", "file_id", "file_format")
+    typed = read_table(spark, tables_dir, "raw_tracks").select(*S.RAW_COLUMNS, F.lit("parquet").alias("file_format"))
+    text = csv_exports_ingest(spark, tables_dir, quarantine_table).withColumn("file_format", F.lit("csv"))
+    lines = typed.unionByName(text).join(loaded, ["file_id", "file_format"]).drop("file_format")
+    return load_strict(spark, lines, table).select("source_file", *STRICT_COLUMNS)
+
+
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each manifest entry with the data lines actually received and whether they match
     the sender's declared count, so mismatched files are flagged before loading."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartprep import schema as S
 
@@ -34,19 +33,3 @@ def read_csv(spark: SparkSession, path: str, schema=None, options: Mapping[str,
     df = reader.csv(path)
     names = [c[1:] if i == 0 and c.startswith("\ufeff") else c for i, c in enumerate(df.columns)]
     return df.toDF(*names) if names != df.columns else df
-
-
-def read_publisher_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Chart lines from CSV files with the publishers' header names, in any column order.
-
-    Columns get the names and types of the landed chart lines; a column the files lack,
-    such as file_id, is NULL, and values that do not fit their type are NULL.
-    """
-    text = read_csv(spark, path, options={"inferSchema": "false"})
-    text = text.toDF(*(PUBLISHER_NAMES.get(c.strip(), c.strip()) for c in text.columns))
-    return text.select(
-        *[
-            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in S.RAW_SCHEMA.fields
-        ]
-    )

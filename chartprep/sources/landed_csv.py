@@ -17,14 +17,17 @@ shuffle, and a file of any size is spread over as many tasks as its lines fill.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartprep import schema as S
+from chartprep.sources.csv_files import PUBLISHER_NAMES
 
 BOM = "﻿"
 FIELD_BREAK = "\u0000"
+#: Stand in for a field break or a mark that a line holds itself.
+MARK, MARKED_BREAK, MARKED_MARK = "\u0001", "\u0001b", "\u0001m"
 EXPECTED_HEADER = ",".join(S.EXPORT_COLUMNS)
 
 
@@ -75,8 +78,33 @@ def lines_from_files(files: DataFrame, file_id: Column) -> DataFrame:
     )
 
 
+def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files under `path` -> the same decoded lines as `lines_from_table`, and their `path`.
+
+    Files are read as text that Spark splits, so no task holds a whole file. Lines are
+    numbered from their place in a split and the lines of the splits before it. A file_id
+    is the number in a path segment `delivery=<id>`, else a hash of the path.
+    """
+    place = F.monotonically_increasing_id()
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8("value").alias("raw"), place.alias("place"),
+    )
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = lines.join(splits, ["path", "split"]).withColumn("line_no", F.expr("place - first + before + 1"))
+    text = F.regexp_replace("raw", r"\r$", "")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
+    named = F.regexp_extract("path", r"delivery=(\d+)", 1).try_cast("long")
+    return numbered.select(
+        F.coalesce(named, F.xxhash64("path")).alias("file_id"), "line_no", text.alias("text"), (text == "").alias("is_blank"), "path"
+    )
+
+
 def split_fields(text: Column) -> tuple[Column, Column, Column]:
     """(fields, field_count, open_quote) of one CSV line of text."""
+    text = F.replace(F.replace(text, F.lit(MARK), F.lit(MARKED_MARK)), F.lit(FIELD_BREAK), F.lit(MARKED_BREAK))
     segments = F.split(text, '"', -1)
     outside_commas = F.aggregate(
         F.transform(
@@ -103,6 +131,8 @@ def _unquote(f: Column) -> Column:
     enclosed = F.startswith(f, F.lit('"')) & F.endswith(f, F.lit('"')) & (F.length(f) >= 2)
     inner = F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     value = F.when(enclosed, inner).otherwise(f)
+    plain = F.replace(F.replace(value, F.lit(MARKED_BREAK), F.lit(FIELD_BREAK)), F.lit(MARKED_MARK), F.lit(MARK))
+    value = F.when(F.contains(value, F.lit(MARK)), plain).otherwise(value)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
@@ -111,13 +141,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data = lines.where((F.col("line_no") > 1) & ~F.col("is_blank"))
     fields, count, open_quote = split_fields(F.col("text"))
     return data.select(
-        "file_id", "line_no", "text",
-        fields.alias("fields"), count.alias("field_count"), open_quote.alias("open_quote"),
+        "file_id", "line_no", "text", fields.alias("fields"), count.alias("field_count"),
+        open_quote.alias("open_quote"), F.lit(len(S.EXPORT_FIELDS)).alias("expected_count"),
+    )
+
+
+def parse_named_lines(lines: DataFrame) -> DataFrame:
+    """`parse_lines` for files whose headers name their columns in an order of their own.
+
+    Fields are put in the export's order, by the publishers' names or the export's; a
+    column that a header lacks is NULL. A line should have as many fields as its header.
+    """
+    names, count, _ = split_fields(F.col("text"))
+    known = F.create_map(*[F.lit(x) for pair in PUBLISHER_NAMES.items() for x in pair])
+    names = F.transform(names, lambda n: F.coalesce(F.try_element_at(known, F.trim(n)), F.trim(n)))
+    places = F.array(*[(F.array_position("names", c) - 1).cast("int") for c in S.RAW_COLUMNS])
+    headers = lines.where(F.col("line_no") == 1).select("file_id", names.alias("names"), count.alias("in_header"))
+    headers = headers.select("file_id", places.alias("places"), "in_header")
+    parsed = parse_lines(lines).join(headers, "file_id", "left")
+    ordered = F.transform("places", lambda place: F.get(F.col("fields"), place))
+    return parsed.select(
+        "file_id", "line_no", "text", F.coalesce(ordered, "fields").alias("fields"), "field_count", "open_quote",
+        F.coalesce("in_header", "expected_count").alias("expected_count"),
     )
 
 
 def _well_formed(parsed: DataFrame) -> Column:
-    return ~F.col("open_quote") & (F.col("field_count") == len(S.EXPORT_FIELDS))
+    return ~F.col("open_quote") & (F.col("field_count") == F.col("expected_count"))
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
@@ -133,7 +183,8 @@ def typed_rows(parsed: DataFrame) -> DataFrame:
         _typed(F.get(F.col("fields"), i), dtype).alias(name)
         for i, (name, dtype) in enumerate(S.EXPORT_FIELDS)
     ]
-    return parsed.where(_well_formed(parsed)).select(*cols, F.col("file_id").cast("long").alias("file_id"))
+    named = F.get(F.col("fields"), len(S.EXPORT_FIELDS)).try_cast("long")  # where a header has a file_id
+    return parsed.where(_well_formed(parsed)).select(*cols, F.coalesce(named, F.col("file_id").cast("long")).alias("file_id"))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
