@@ -44,7 +44,11 @@ def _shingles(line: str) -> Column:
 
 
 def _bands(lines: DataFrame) -> DataFrame:
-    """(line_id, band): a hash of the smallest shingle hashes in each band's four orders."""
+    """(line_id, band): a hash of the smallest shingle hashes in each band's four orders.
+
+    Equal lines may repeat: they have the same shingles, so they merge before the shuffle,
+    which carries signatures and no text.
+    """
     coded = lines.select("line_id", F.encode("line", "UTF-16BE").alias("codes"))
     last = F.greatest(F.length("codes") - 2 * SHINGLE, F.lit(0))
     each = coded.select("line_id", "codes", F.explode(F.sequence(F.lit(0), last, F.lit(2))).alias("at"))
@@ -69,10 +73,9 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Lines that share a band are not all paired, which would grow with the square of a
     group: each is compared with the first and the one before it, in every band it is in.
     """
-    distinct = _lines(docs).groupBy("line_id").agg(F.first("line").alias("line"))
-    pairs = stored(_candidates(_bands(distinct)), "line_pairs")
+    pairs = stored(_candidates(_bands(_lines(docs))), "line_pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "paired_lines")
-    texts = join_counted(_lines(docs), wanted, "line_id", "inner").select("line_id", "line").dropDuplicates(["line_id"])
+    texts = join_counted(_lines(docs), wanted, "line_id", "inner").select("line_id", "line").distinct()
     texts = stored(texts, "paired_texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     sets = F.struct(_shingles("text_a").alias("of_a"), _shingles("text_b").alias("of_b"))
