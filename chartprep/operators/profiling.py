@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from chartprep.context import cut_lineage
 from chartprep.functions import text_to_double
-from chartprep.operators.quantiles import RankIndex, moments, to_long, value_counts
+from chartprep.operators.quantiles import RankIndex, to_long
 
 
 def _c(name: str) -> Column:
@@ -52,13 +52,6 @@ def _numeric_value(df: DataFrame, name: str) -> Column:
     return _c(name).cast("double")
 
 
-def _text(df: DataFrame, name: str, agg) -> Column:
-    dt = df.schema[name].dataType
-    if isinstance(dt, T.StringType):
-        return agg(_c(name))
-    return agg(_c(name)).cast("string")
-
-
 def summary_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [
         f.name for f in df.schema.fields
@@ -66,37 +59,6 @@ def summary_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
-def _summary_base(df: DataFrame, cols: Sequence[str], accuracy: int | None) -> DataFrame:
-    """count, text min and max, and (with an accuracy) sketch quartiles per column."""
-    aggs = []
-    for i, name in enumerate(cols):
-        v = _numeric_value(df, name)
-        aggs += [
-            F.count(_c(name)).alias(f"n{i}"),
-            _text(df, name, F.min).alias(f"lo{i}"),
-            _text(df, name, F.max).alias(f"hi{i}"),
-        ]
-        if accuracy:
-            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
-        else:
-            aggs.append(F.array(*[F.lit(None).cast("double")] * 3).alias(f"q{i}"))
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q1"),
-                F.col(f"q{i}")[1].alias("median"),
-                F.col(f"q{i}")[2].alias("q3"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, name in enumerate(cols)
-        ]
-    )
-    return df.agg(*aggs).select(F.inline(rows))
-
-
 SUMMARY_COLUMNS = ["column_name", "count", "mean", "stddev", "min", "q1", "median", "q3", "max"]
 
 
@@ -113,23 +75,12 @@ def _finish(base: DataFrame, moments_df: DataFrame, cols: Sequence[str]) -> Data
     )
 
 
-def summary(df: DataFrame, exclude: Sequence[str] = (), accuracy: int = 20_000) -> DataFrame:
-    """Per column: count, mean, sample stddev, min, approximate quartiles, max.
-
-    Strings: min and max by code-point order; the other statistics over values that
-    read as numbers. Spark's sketch bounds the rank error by about n / accuracy; the
-    default leaves a factor of two below 0.0001 n. Counts, extremes
-    and sketches come from one pass; mean and deviation from the distinct values and
-    their multiplicities, summed around the mean.
-    """
-    cols = summary_columns(df, exclude)
-    long_df = to_long(df, cols, {c: _numeric_value(df, c) for c in cols})
-    return _finish(_summary_base(df, cols, accuracy), moments(value_counts(long_df)), cols)
-
+def summary(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Per column: count, mean, sample stddev, min, quartiles and max.
 
-def summary_exact(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """`summary` with exact quartiles: the smallest value with at least p of the
-    column's values at or below it (1, 2, 3, 4 give 1, 2, 3).
+    Strings: min and max by code-point order; the other statistics over values that read
+    as numbers. Quartiles are exact: the smallest value with at least p of the column's
+    values at or below it (1, 2, 3, 4 give 1, 2, 3).
 
     One pass over `df`: every present value becomes a (column, number, text) row, and
     these are counted per (column, number) with the text count and text extremes of

@@ -57,35 +57,24 @@ def violations_per_week(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_per_file_and_lateness(
-    lines: DataFrame, files: DataFrame, allowed_days: float = 14.0
-) -> DataFrame:
-    """Per chart week and file: lines so far and whether the file landed within the
-    allowed lateness after its week ended.
+def lines_per_file(lines: DataFrame) -> DataFrame:
+    """Per chart week and file: lines so far."""
+    return lines.groupBy("chart_week", "file_id").agg(F.count(F.lit(1)).alias("lines"))
 
-    The manifest is a static table joined on file_id; Spark broadcasts it only when
-    its measured size allows, and otherwise shuffles it with each micro-batch.
-    """
-    manifest = files.select(
-        "file_id",
-        (days_after_week(F.col("landed_at"), F.col("chart_week")) > allowed_days).alias("late"),
-    )
-    return (
-        lines.select("chart_week", "file_id")
-        .join(manifest, "file_id", "left")
-        .groupBy("chart_week", "file_id", "late")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
 
-
-def weekly_lateness(per_file: DataFrame) -> DataFrame:
+def weekly_lateness(per_file: DataFrame, files: DataFrame, allowed_days: float = 14.0) -> DataFrame:
     """Fold per-file counts into per-week on-time lines, late lines and late files.
-    Lines of a file missing from the manifest count as neither."""
-    late = F.coalesce(F.col("late"), F.lit(None).cast("boolean"))
-    return per_file.groupBy("chart_week").agg(
-        F.sum(F.when(late == F.lit(False), F.col("lines")).otherwise(0)).cast("long").alias("on_time_lines"),
-        F.sum(F.when(late, F.col("lines")).otherwise(0)).cast("long").alias("late_lines"),
-        F.count_distinct(F.when(late, F.col("file_id"))).alias("late_files"),
+
+    A file is late if it landed more than `allowed_days` after its week ended, by the
+    manifest `files`. It joins the counts, not the lines, so a large file is one row here.
+    Lines of a file missing from the manifest count as neither.
+    """
+    late = days_after_week(F.col("landed_at"), F.col("chart_week")) > allowed_days
+    known = per_file.join(files.select("file_id", late.alias("late")), "file_id", "left")
+    return known.groupBy("chart_week").agg(
+        F.sum(F.when(~F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("on_time_lines"),
+        F.sum(F.when(F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("late_lines"),
+        F.count_distinct(F.when(F.col("late"), F.col("file_id"))).alias("late_files"),
     )
 
 
