@@ -9,7 +9,10 @@ from __future__ import annotations
 import csv
 import io
 from collections import defaultdict
+from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 
 from chartprep import schema as S
 from chartprep.context import read_table
-from chartprep.jobs import landing
+from chartprep.jobs import landing, warehouse
 from chartprep.sources import landed_csv as L
+from tests.conftest import assert_same_rows, duck_query
 
 
 def _expected(folder):
@@ -92,6 +96,32 @@ def test_typed_rows_match_csv_module(spark, sf, expected):
     assert text == want
 
 
+def _as(value, kind):
+    """A field as its column's type; None where it is none."""
+    try:
+        return None if value is None else {"string": str, "int": int, "date": date.fromisoformat}[kind](value)
+    except ValueError:
+        return None
+
+
+def test_strict_load_of_csv_lines_matches_sql(spark, sf, expected, scratch_dir):
+    good, _, _, _ = expected
+    kinds = [t.simpleString() for _, t in S.EXPORT_FIELDS]
+    rows = [[*map(_as, fields, kinds), file_id] for file_id, _, fields in good]
+    types = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "date": pa.date32()}
+    columns = [pa.array(column, types[kind]) for column, kind in zip(zip(*rows), [*kinds, "bigint"])]
+    pq.write_table(pa.table(columns, names=S.RAW_COLUMNS), f"{scratch_dir}/raw_tracks.parquet")
+    want = duck_query(scratch_dir, warehouse.CLEAN_STRICT_LOAD_SQL)
+    assert want.rows
+    assert_same_rows(landing.csv_clean_strict_load(spark, sf), want)
+
+
+def test_quarantine_table_holds_the_malformed_lines(spark, sf, expected):
+    _, bad, _, _ = expected
+    landing.csv_malformed_quarantine(spark, sf, table="quarantine_under_test")
+    assert sorted(tuple(r) for r in spark.table("quarantine_under_test").collect()) == sorted(bad)
+
+
 def test_format_report_matches_brute_force(spark, sf, expected):
     _, _, report, _ = expected
     got = {r.file_id: [r.has_bom, r.crlf, r.header_ok, r.data_lines, r.blank_lines]

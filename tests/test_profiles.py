@@ -3,11 +3,13 @@ in Python."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from chartprep import schema as S
-from chartprep.jobs import audits, profiles
+from chartprep.jobs import audits, profiles, warehouse
 from chartprep.operators.rules import rules_from_table
 from chartprep.jobs.sql_fragments import DIRTY, LENIENT_CTE, LENIENT_SELECT, MILLIONS, RAW_COLS
-from tests.conftest import duck_query
+from tests.conftest import duck_query, rows_of
 
 _NO_STREAMS = RAW_COLS.replace(" streams,", "")
 _PLATFORM = set(S.PLATFORM_COLUMNS)
@@ -72,3 +74,11 @@ def test_rules_driven_audit_matches_fixed_rules(spark, sf, odd):
                     for v in vals
                 )
             assert got[rid] == want, (rid, got[rid], want)
+
+
+def test_preview_shows_rows_of_the_lenient_table(spark, sf):
+    table = Counter(rows_of(duck_query(sf, warehouse.CLEAN_LENIENT_EXPORT_SQL).rows))
+    shown = Counter(rows_of(profiles.preview_rows(spark, sf, 7).collect()))
+    assert shown.total() == 7 and shown <= table
+    first = [r.track_name for r in profiles.preview_rows(spark, sf, 3, ["track_name"]).collect()]
+    assert first == [r.track_name for r in profiles.preview_rows(spark, sf, 7, ["track_name"]).collect()][:3]
