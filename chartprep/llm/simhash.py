@@ -73,7 +73,8 @@ def _spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             value = queue.pop()
-            near = np.bitwise_count(left ^ value) <= distance
+            # unsigned, because of a negative number the bits of its absolute value are counted
+            near = np.bitwise_count((left ^ value).view(np.uint64)) <= distance
             if near.any():
                 queue += list(left[near])
                 links += [(int(value), int(x)) for x in left[near]]

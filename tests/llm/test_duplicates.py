@@ -71,6 +71,17 @@ def test_chain_masks_meet_for_every_near_pair():
             assert any(differing & m == 0 for m in masks)
 
 
+def test_fingerprints_that_differ_in_the_top_bit_are_linked(spark):
+    draw = random.Random(5)
+    pairs = []
+    for low in [(k,) for k in range(63)] + [draw.sample(range(63), 2) for _ in range(60)]:
+        one = draw.getrandbits(63)
+        pairs.append((one, (one ^ sum(1 << b for b in low)) - (1 << 63)))
+    distinct = spark.createDataFrame([(x,) for pair in pairs for x in pair], "fingerprint long")
+    found = {tuple(sorted(r, reverse=True)) for r in simhash.near_links(distinct, 3).collect()}
+    assert found == set(pairs)
+
+
 def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     draw = random.Random(9)
     vocabulary = [f"w{k}É" for k in range(300)]
