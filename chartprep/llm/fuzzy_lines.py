@@ -13,6 +13,8 @@ from chartprep.llm.components import components
 #: Characters in a shingle.
 SHINGLE = 9
 SIMILARITY = 0.8
+#: Lines of a large band that one task compares with others at a time.
+BLOCK = 500
 #: Bands of four of the 16 signature values: the rows, the columns and a set of diagonals
 #: of a four by four square. Lines of similarity 0.8 agree on a whole band in 98 % of
 #: cases, lines of 0.9 in 99.9 %.
@@ -59,24 +61,47 @@ def _bands(lines: DataFrame) -> DataFrame:
     return signed.select("line_id", F.explode(F.array(*bands)).alias("band"))
 
 
-def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines that share a band: each with the first and with the one before it."""
+def _shared_bands(bands: DataFrame) -> DataFrame:
+    """The bands that several lines share, and for each line the first one there and the one before it."""
     order = Window.partitionBy("band").orderBy("line_id")
-    near = bands.select("line_id", F.lag("line_id").over(order).alias("before"), F.first("line_id").over(order).alias("first"))
-    pairs = near.filter("before is not null").select(F.explode(F.array("before", "first")).alias("a"), F.col("line_id").alias("b"))
-    return pairs.distinct()
+    places = [F.lag("line_id").over(order).alias("before"), F.lead("line_id").over(order).alias("after")]
+    near = bands.select("band", "line_id", F.first("line_id").over(order).alias("first"), *places)
+    return near.filter("before is not null or after is not null").drop("after")
 
 
-def similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links (a, b) between distinct lines whose shingle sets have this Jaccard similarity or more.
+def _late_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the roots of all similar lines that share a band but no root.
 
-    Lines that share a band are not all paired, which would grow with the square of a
-    group: each is compared with the first and the one before it, in every band it is in.
+    Lines outside a band's largest group meet all lines of the band. These are dealt into
+    blocks, so that no task gets a whole large band. The join compares the lines itself,
+    each pair in the first band they share, so pairs are never written. In a band of up to
+    three lines, each has met the others as the first or the one before.
     """
-    pairs = stored(_candidates(_bands(_lines(docs))), "line_pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "paired_lines")
-    texts = join_counted(_lines(docs), wanted, "line_id", "inner").select("line_id", "line").distinct()
-    texts = stored(texts, "paired_texts")
+    lines = join_counted(shared.select("band", "line_id"), roots.toDF("line_id", "root"), "line_id")
+    lines = stored(lines.withColumn("root", F.coalesce("root", "line_id")), "band_lines")
+    parts = lines.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+    parts = parts.agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("lines"), F.count("*").alias("parts"))
+    mixed = parts.filter("parts > 1 and lines > 3").select("band", "main", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
+    lines = stored(join_counted(lines, stored(mixed, "mixed_bands"), "band", "inner"), "mixed_lines")
+    bands = lines.groupBy("line_id").agg(F.sort_array(F.collect_list("band")).alias("bands"))
+    sets = F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s))).alias("shingles")
+    lines = lines.join(stored(bands.join(texts, "line_id").select("line_id", "bands", sets), "shingle_sets"), "line_id")
+    every = lines.withColumn("block", F.expr("pmod(xxhash64(line_id), blocks)")).alias("b")
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    others = lines.filter("root <> main").withColumn("block", blocks).alias("a")
+    n_a, n_b, shared_ = F.size("a.shingles"), F.size("b.shingles"), F.size(F.array_intersect("a.shingles", "b.shingles"))
+    least = lambda n: n - 1e-9  # what rounding may add
+    alike = (
+        F.expr("a.band = b.band and a.block = b.block and a.root <> b.root and (b.root = b.main or a.line_id < b.line_id)")
+        & (F.least(n_a, n_b) >= least(similarity * F.greatest(n_a, n_b)))
+        & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band"))
+        & (shared_ >= least(similarity / (1 + similarity) * (n_a + n_b)))
+    )
+    return others.join(every, alike).select(F.col("a.root").alias("a"), F.col("b.root").alias("b"))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The `pairs` (a, b) of lines whose shingle sets have this Jaccard similarity or more."""
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     sets = F.struct(_shingles("text_a").alias("of_a"), _shingles("text_b").alias("of_b"))
     both = both.select("a", "b", F.explode(F.array(sets)).alias("sets"))  # built once, though read twice
@@ -84,6 +109,22 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return both.filter(F.size(shared) >= similarity * F.size(all_)).select("a", "b")
 
 
+def similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """Groups of distinct lines that links of this Jaccard similarity connect, as two tables (node, root).
+
+    The first leads from lines to roots, the second from some of these, or lines without
+    one, to the final roots. Any two lines that share a band are compared unless others
+    connect them: first each with the first line of the band and the one before it, which
+    connects most, then those still apart.
+    """
+    shared = stored(_shared_bands(_bands(_lines(docs))), "shared_bands")
+    pairs = shared.filter("before is not null").select(F.explode(F.array("before", "first")).alias("a"), F.col("line_id").alias("b"))
+    texts = join_counted(_lines(docs), stored(shared.select("line_id").distinct(), "paired_lines"), "line_id", "inner")
+    texts = stored(texts.select("line_id", "line").distinct(), "paired_texts")
+    roots = components(_similar(pairs.distinct(), texts, similarity))
+    return roots, components(_late_links(shared, roots, texts, similarity))
+
+
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """`docs` (doc_id, text and any others) keeping one line of each group of near-duplicates.
 
@@ -93,9 +134,11 @@ def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     of the lines taken out, in place of columns so named. A NULL text stays NULL; rows alike in doc_id and text are one
     document. Lines are told apart by 64-bit hashes.
     """
-    roots = components(similar_lines(docs, similarity)).withColumnRenamed("node", "line_id")
-    places = join_counted(_lines(docs).drop("line"), roots, "line_id")
-    places = stored(places.select("doc_id", "doc_key", "line_no", F.coalesce("root", "line_id").alias("group")), "line_places")
+    places = _lines(docs).select("doc_id", "doc_key", "line_no", F.col("line_id").alias("group"))
+    for roots in similar_lines(docs, similarity):
+        places = join_counted(places, roots.withColumnRenamed("node", "group"), "group")
+        places = places.withColumn("group", F.coalesce("root", "group")).drop("root")
+    places = stored(places, "line_places")
     first = F.min(F.struct("doc_id", "doc_key", "line_no")).alias("first")
     groups = stored(places.groupBy("group").agg(F.count("*").alias("n"), first).filter("n > 1").drop("n"), "line_groups")
     gone = join_counted(places, groups, "group", "inner")

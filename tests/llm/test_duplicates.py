@@ -129,6 +129,26 @@ def test_similar_lines_recall_and_precision(spark):
     assert first <= kept and len(kept - first) <= 0.02 * len(lines)
 
 
+def test_similar_lines_that_share_a_band_are_linked_whatever_lies_between(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "BLOCK", 20)
+    draw = random.Random(6)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    template, lines = letters(225), []
+    for _ in range(150):  # made-up lines: a common phrase, an own end and a copy with another last part
+        own = letters(75)
+        lines += [template + own, template + own[:50] + letters(25)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    named = {r.line_id: r.line for r in fuzzy_lines._lines(docs).collect()}
+    bands = {}
+    for r in fuzzy_lines._bands(fuzzy_lines._lines(docs)).collect():
+        bands.setdefault(r.line_id, set()).add(r.band)
+    size = fuzzy_lines.SHINGLE
+    sets = {n: {x[k : k + size] for k in range(len(x) - size + 1)} for n, x in named.items()}
+    alike = lambda a, b: bands[a] & bands[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    want = len(set(groups(sorted(named), alike).values()))
+    assert sum(not r.removed for r in fuzzy_lines.dedup_lines(docs).collect()) == want < 0.6 * len(lines)
+
+
 def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     found = fuzzy_lines.dedup_lines(odd_docs)
     assert found.columns == [*(c for c in odd_docs.columns if c != "removed"), "n_lines", "removed"]
