@@ -11,7 +11,7 @@ from chartprep.llm.common import join_counted, pack, stored, unpack
 from chartprep.llm.components import components
 
 #: Characters in a shingle.
-SHINGLE = 9
+SHINGLE = 5
 SIMILARITY = 0.8
 #: Lines of a large band that one task compares with others at a time.
 BLOCK = 500
@@ -84,11 +84,12 @@ def _late_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, similarit
     mixed = parts.filter("parts > 1 and lines > 3").select("band", "main", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
     lines = stored(join_counted(lines, stored(mixed, "mixed_bands"), "band", "inner"), "mixed_lines")
     bands = lines.groupBy("line_id").agg(F.sort_array(F.collect_list("band")).alias("bands"))
-    sets = F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s))).alias("shingles")
-    lines = lines.join(stored(bands.join(texts, "line_id").select("line_id", "bands", sets), "shingle_sets"), "line_id")
-    every = lines.withColumn("block", F.expr("pmod(xxhash64(line_id), blocks)")).alias("b")
+    sets = F.coalesce(F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s))), F.array().cast("array<bigint>"))
+    dealt = lambda rows: rows.repartition("band", "block").withColumn("shingles", sets).drop("line")  # sets are larger than lines
+    lines = lines.join(bands.join(texts, "line_id"), "line_id")
+    every = dealt(lines.withColumn("block", F.expr("pmod(xxhash64(line_id), blocks)"))).alias("b")
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    others = lines.filter("root <> main").withColumn("block", blocks).alias("a")
+    others = dealt(lines.filter("root <> main").withColumn("block", blocks)).alias("a")
     n_a, n_b, shared_ = F.size("a.shingles"), F.size("b.shingles"), F.size(F.array_intersect("a.shingles", "b.shingles"))
     least = lambda n: n - 1e-9  # what rounding may add
     alike = (

@@ -120,7 +120,7 @@ def test_similar_lines_recall_and_precision(spark):
         for _ in range(4):
             at = draw.randrange(len(line))
             lines.append(line[:at] + draw.choice("xyz") * draw.randrange(1, 4) + line[at + 1 :])
-    sets = [{x[k : k + 9] for k in range(len(x) - 8)} for x in lines]
+    sets = [{x[k : k + 5] for k in range(len(x) - 4)} for x in lines]
     want = groups(range(len(lines)), lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = fuzzy_lines.dedup_lines(docs).collect()
@@ -149,6 +149,17 @@ def test_similar_lines_that_share_a_band_are_linked_whatever_lies_between(spark,
     assert sum(not r.removed for r in fuzzy_lines.dedup_lines(docs).collect()) == want < 0.6 * len(lines)
 
 
+def test_short_lines_with_one_changed_character_are_near_duplicates(spark):
+    draw = random.Random(7)
+    lines = []
+    for n in range(50, 90):
+        line = "".join(draw.choices("abcdefgh", k=n))
+        lines += [line, line[: n // 2] + "x" + line[n // 2 + 1 :]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = [r.doc_id for r in fuzzy_lines.dedup_lines(docs).collect() if r.removed]
+    assert all(d % 2 for d in removed) and len(removed) >= 38
+
+
 def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     found = fuzzy_lines.dedup_lines(odd_docs)
     assert found.columns == [*(c for c in odd_docs.columns if c != "removed"), "n_lines", "removed"]
