@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from chartprep.context import new_run_path
 
 #: A joined side of at most this many narrow rows is broadcast; a larger one is shuffled.
 BROADCAST_ROWS = 1_000_000
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def held_out() -> Column:
@@ -46,6 +48,17 @@ def byte_values(column: pa.Array) -> Iterable[bytes]:
     return (value or b"" for value in column.cast(pa.binary()).to_pylist())
 
 
+def text_parts(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text in parts of about `size` bytes, cut before ASCII white space, so that few of its words exist at a time."""
+    start = 0
+    while len(text) - start > size:
+        space = _SPACE.search(text, start + size)
+        stop = space.start() if space else len(text)
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
+
+
 def pack(docs: DataFrame, *own: str) -> DataFrame:
     """`docs` with only its `own` columns, the others together in `carried`, where their names clash with none."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in own]

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from chartprep.context import read_table
 from chartprep.llm import (
+    filter_audit,
     fingerprints,
     fuzzy_lines,
     language,
     line_quality,
     mixing,
+    packing,
+    periodic_runs,
     phrase_index,
     sharding,
     simhash,
@@ -96,3 +99,36 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that near-duplicate an earlier document's."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return fuzzy_lines.dedup_lines(docs).withColumn("n_removed", F.size("removed"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4,096 tokens.
+
+    The tokenizer file defaults to word_bpe_49k.json in the folder TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), path)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    judged = filter_audit.failures(read_table(spark, tables_dir, "documents"))
+    return filter_audit.filter_steps(judged, read_table(spark, tables_dir, "labels"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document, its runs of repeated words, the one repeated most, and digests of the runs and the text without them."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    line = lambda r: F.concat(F.concat_ws(",", *(r[f].cast("string") for f in ("start", "length", "period"))), F.lit("\n"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    top = found.withColumn("top", periodic_runs.most_repeated())
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        digest(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
