@@ -4,22 +4,31 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import insort
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartprep.llm.byte_level import LETTERS, as_written, load
 from chartprep.llm.common import byte_values, stored, text_parts
 
 #: Sequences a task fills at a time.
 OPEN = 32
 #: Partitions whose last sequences one task merges.
 MERGED = 512
-CACHE_SIZE = 500_000
+CACHE_SIZE = 1_000_000
+
+_PIECES_OF_WORD = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
+_OTHER = re.compile(rf"[^!-~{LETTERS}]|İ")  # the capital I with a dot becomes two characters
+_TRIAL = "It's Été,12 a--b'Re 'quoted' (x) NAÏVE's ... they'll"
+_IDS = [struct.Struct(f"<{n}I") for n in range(16)]
 
 _PIECES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())]
@@ -29,37 +38,49 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 
 
 class _Words(dict):
-    """The ids of words, as little-endian 32-bit numbers, kept while there is room."""
+    """The ids of words, as little-endian 32-bit numbers; the first `CACHE_SIZE` words are kept.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    A tokenizer that drops white space encodes a word alike wherever it stands. If it also
+    splits words as `_PIECES_OF_WORD` does, words of Latin letters go to its model piece by
+    piece. Both are tried out first; the tokenizer encodes whatever is not covered itself.
+    """
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+    def __init__(self, path: str):
+        self.tokenizer = tokenizer = load(path)
+        self.tokenize = tokenizer.model.tokenize
         added = tokenizer.get_added_tokens_decoder().values()
+        self.special = re.compile("|".join(re.escape(t.content) for t in added) or "(?!)")
         plain = not any(t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content) for t in added)
-        # only a tokenizer that drops white space encodes a word alike wherever it stands
-        self.apart = plain and self._ids(" a  b\n\tc ") == self._ids("a") + self._ids("b") + self._ids("c")
+        self.apart = plain and self._encoded(" a  b\n\tc ") == b"".join(map(self._encoded, "abc"))
+        self.by_piece = all(self._in_pieces(w) == self._encoded(w) for w in _TRIAL.split())
 
-    def _ids(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _in_pieces(self, word: str) -> bytes:
+        ids = [t.id for piece in _PIECES_OF_WORD.findall(word.lower()) for t in self.tokenize(as_written(piece))]
+        return _IDS[len(ids)].pack(*ids) if len(ids) < len(_IDS) else np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode())
-        if len(word) < 100:
-            if len(self) >= CACHE_SIZE:
-                self.clear()
+        text = word.decode()
+        known = self.by_piece and not _OTHER.search(text) and not self.special.search(text)
+        ids = self._in_pieces(text) if known else self._encoded(text)
+        if len(word) < 100 and len(self) < CACHE_SIZE:
             self[word] = ids
         return ids
 
     def ids(self, text: bytes) -> bytes:
         if not self.apart:
-            return self._ids(text.decode())
+            return self._encoded(text.decode())
         return b"".join(b"".join(map(self.__getitem__, part.split())) for part in text_parts(text))
 
 
+@lru_cache(maxsize=1)
+def _words(path: str) -> _Words:
+    """The words of a tokenizer file, kept between the tasks of a worker."""
+    return _Words(path)
+
+
 class Packer:
     """Open sequences of `size` ids; a sequence is handed out when it is full.
 
@@ -148,7 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_i
     end = end_id.to_bytes(4, "little")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer, ready = _Words(SparkFiles.get(name)), Packer(size), []
+        words, packer, ready = _words(SparkFiles.get(name)), Packer(size), []
         number = TaskContext.get().partitionId() << 32  # even ids: tasks; odd ids: what was merged
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), byte_values(batch.column(1))):
