@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A number in text: an optional sign, ASCII digits with an optional point, an optional
-#: exponent, white space around. Spark's cast alone also reads `7d`, `0x1p3`, `NaN` and `Infinity`.
-NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+#: exponent, characters up to U+0020 around. Spark's cast alone also reads `7d`, `0x1p3`, `NaN` and `Infinity`.
+NUMBER = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
 
 
 def counter_in_units(col: Column, divisor: int = 1_000_000, places: int = 2) -> Column:

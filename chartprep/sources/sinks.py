@@ -8,6 +8,7 @@ way. Writers never coalesce to one file: each task writes its own part.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from chartprep.sources.csv_files import read_csv
 
 
+#: Formats whose tables are folders of files.
+FILE_FORMATS = {"parquet", "orc", "csv", "json", "avro", "text"}
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _quote_ident(name: str) -> str:
-    return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
+    return ".".join(map(_quoted, name.split(".")))
+
+
+def _table_folder(spark: SparkSession, table: str) -> str:
+    database, _, name = table.rpartition(".")
+    return spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/") + f"/{name}"
+
+
+def _kind(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The columns with their types, and the format, of an existing table."""
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_ident(table)}").collect()}
+    return spark.table(table).schema.simpleString(), about.get("Provider", "").lower()
 
 
 def replace_table(
@@ -27,14 +47,38 @@ def replace_table(
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Replace a named table with `df`'s rows. A rerun gives the same table, never an
-    append. With `path` the table is external, stored at that location."""
-    w = df.write.format(fmt).mode("overwrite").options(**dict(options or {}))
+    """Replace a named table with `df`'s rows. A rerun gives the same table, never an append.
+
+    Every load writes a folder of its own below `path` (by default the table's place in its
+    database), and the table points there only once the load is complete. So a load that
+    fails leaves the table as it was, and whoever reads it meanwhile keeps reading the rows
+    they began with. If columns and format are as before, that is a single change in the
+    catalog; else the table is created anew. Folders of earlier loads stay until the storage
+    expires them. Formats without files are written by their own overwriting.
+    """
+    spark, options = df.sparkSession, dict(options or {})
+    writer = df.write.format(fmt).options(**options)
+    if fmt.lower() not in FILE_FORMATS:
+        writer.mode("overwrite").saveAsTable(table)
+        return
+    version = f"{(path or _table_folder(spark, table)).rstrip('/')}/load-{uuid.uuid4().hex}"
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(version)
+    name = _quote_ident(table)
+    columns = [c for c in df.columns if c not in partition_by] + list(partition_by)
+    kind = df.select(*map(_quoted, columns)).schema.simpleString(), fmt.lower()
+    if spark.catalog.tableExists(table) and not partition_by and _kind(spark, table) == kind:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    fields = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in df.select(*map(_quoted, columns)).schema)
+    given = ", ".join(f"'{k}' = '{v}'" for k, v in options.items() if k != "path")
+    spark.sql(
+        f"CREATE TABLE {name} ({fields}) USING {fmt}" + (f" OPTIONS ({given})" if given else "")
+        + (f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else "") + f" LOCATION '{version}'"
+    )
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    if path:
-        w = w.option("path", path)
-    w.saveAsTable(table)
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def save(df: DataFrame, fmt: str, options: Mapping[str, str]) -> None:

@@ -3,12 +3,17 @@ and week-partitioned loads that replace only their own weeks."""
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartprep.context import read_table
+from chartprep.functions.numbers import text_to_double
 from chartprep.jobs import warehouse
 from chartprep.plans.cleanings import clean_lenient, clean_strict
 from chartprep.sources import csv_files, sinks
@@ -102,3 +107,50 @@ def test_week_load_whose_lines_all_fail_empties_the_week(spark, scratch_dir, sf)
     # Loading the week again restores it.
     warehouse.overwrite_weeks(spark, raw.where(F.col("chart_week") == weeks[0]), path)
     assert_same_rows(warehouse.read_weeks(spark, path), duck_query(sf, warehouse.CLEAN_STRICT_LOAD_SQL))
+
+
+def test_a_load_that_fails_leaves_the_table_as_it_was(spark, scratch_dir):
+    name = _name("t")
+    path = os.path.join(scratch_dir, name)
+    sinks.replace_table(spark.range(100), name, path=path)
+    open_before = spark.table(name)
+    broken = spark.range(0, 1000, 1, 8).selectExpr("if(id = 999, cast(raise_error('made to fail') as bigint), id) as id")
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.replace_table(broken, name, path=path)
+    assert spark.table(name).count() == 100
+    sinks.replace_table(spark.range(7), name, path=path)
+    assert spark.table(name).count() == 7 and open_before.count() == 100
+    sinks.replace_table(spark.range(7).selectExpr("id % 2 as `odd one`", "id"), name, path=path, partition_by=["odd one"])
+    assert spark.table(name).columns == ["id", "odd one"] and spark.table(name).count() == 7
+    sinks.replace_table(spark.range(3).selectExpr("id", "'x' as b"), name)
+    assert spark.table(name).columns == ["id", "b"] and spark.table(name).count() == 3
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_in_parts(spark, scratch_dir, ending):
+    draw = random.Random(7)
+    parts = ["a", "b c", '"', ",", "\n", "\n\n", " ", '",', "é"]  # made up: fields with breaks, quotes and commas
+    rows = [["".join(draw.choices(parts, k=draw.randrange(1, 6))) for _ in range(3)] + [str(n)] for n in range(4_000)]
+    rows[50][1] = 'x"y'  # a quote that opens nothing, written plainly below
+    text = io.StringIO(newline="")
+    csv.writer(text, lineterminator=ending).writerows([["one", "two\nlines", "three", "n"], *rows])
+    text = "﻿" + text.getvalue().replace('"x""y"', 'x"y')
+    with open(f"{scratch_dir}/big.csv", "w", newline="") as f:
+        f.write(text)
+    settings = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert csv_files.read_records(spark, f"{scratch_dir}/big.csv").rdd.getNumPartitions() > 4
+        got = csv_files.read_csv(spark, f"{scratch_dir}/big.csv")
+        assert got.columns == ["one", "two\nlines", "three", "n"] and dict(got.dtypes)["n"] == "int"
+        want = [tuple(r) for r in csv.reader(io.StringIO(text, newline=""))][1:]
+        assert sorted(tuple(r)[:3] + (str(r.n),) for r in got.collect()) == sorted(want)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def test_padded_numbers_are_numbers(spark):
+    found = spark.createDataFrame([("\x1f7.5\x00",), (" 8 ",), ("\x7f9",)], "a string").select(text_to_double(F.col("a")))
+    assert [r[0] for r in found.collect()] == [7.5, 8.0, None]
