@@ -125,13 +125,14 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "strict-load":
         if args.csv:
-            raw = landing.rows_of_publishers(spark, lines_from_text(spark, args.csv), args.quarantine)
+            lines, headers = lines_from_text(spark, args.csv)
+            cleaned = landing.clean_publisher_lines(spark, lines, args.quarantine, headers)
         else:
-            raw = read_table(spark, args.tables, "raw_tracks")
+            cleaned = clean_strict(read_table(spark, args.tables, "raw_tracks"))
         if args.format:
-            sinks.save(clean_strict(raw), args.format, dict(o.split("=", 1) for o in args.option))
+            sinks.save(cleaned, args.format, dict(o.split("=", 1) for o in args.option))
         else:
-            warehouse.load_strict(spark, raw, table=args.table)
+            warehouse.load_cleaned(spark, cleaned, args.table)
     elif args.command == "landing-zone-load":
         landing.landing_zone_load(spark, args.tables, table=args.table)
     elif args.command == "incremental-load":
@@ -142,7 +143,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "csv-strict-load":
         landing.csv_clean_strict_load(spark, args.tables, table=args.table)
     elif args.command == "lenient-export":
-        warehouse.clean_lenient_export(spark, args.tables, csv_path=args.csv)
+        warehouse.export_lenient(read_table(spark, args.tables, "raw_tracks"), args.csv)
     elif args.command == "load-csv":
         sinks.load_csv_table(spark, args.csv, args.database, args.table)
     elif args.command == "view":

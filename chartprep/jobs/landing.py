@@ -42,10 +42,11 @@ def csv_malformed_quarantine(
     return spark.table(table)
 
 
-def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed CSV lines -> (typed chart lines, malformed lines), from one parse."""
-    parsed = L.parse_lines(L.lines_from_table(lines))
-    return L.typed_rows(parsed), L.malformed_lines(parsed)
+def parsed_once(spark: SparkSession, parsed: DataFrame, quarantine_table: str) -> DataFrame:
+    """Typed chart lines of parsed CSV lines; malformed ones replace the quarantine table. Lines are parsed once."""
+    parsed = cut_lineage(parsed)
+    sinks.replace_table(L.malformed_lines(parsed), quarantine_table, path=state_path(spark, "quarantine", quarantine_table))
+    return L.typed_rows(parsed)
 
 
 def csv_exports_ingest(
@@ -53,9 +54,7 @@ def csv_exports_ingest(
 ) -> DataFrame:
     """Typed chart lines from the landed CSV exports, each with its file_id; malformed
     lines go to the quarantine table instead."""
-    rows, bad = ingest_lines(_lines(spark, tables_dir))
-    sinks.replace_table(bad, quarantine_table, path=state_path(spark, "quarantine", quarantine_table))
-    return rows
+    return parsed_once(spark, L.parse_lines(L.lines_from_table(_lines(spark, tables_dir))), quarantine_table)
 
 
 def csv_clean_strict_load(
@@ -70,39 +69,51 @@ def csv_clean_strict_load(
     return load_strict(spark, rows, table)
 
 
-def rows_of_publishers(spark: SparkSession, lines: DataFrame, quarantine_table: str) -> DataFrame:
-    """Typed chart lines of CSV files with the publishers' own headers; malformed lines go to the quarantine table."""
-    parsed = L.parse_named_lines(lines)
-    sinks.replace_table(L.malformed_lines(parsed), quarantine_table, path=state_path(spark, "quarantine", quarantine_table))
-    return L.typed_rows(parsed)
+def clean_publisher_lines(
+    spark: SparkSession, lines: DataFrame, quarantine_table: str, headers: DataFrame | None = None
+) -> DataFrame:
+    """Strictly clean CSV lines of files with the publishers' own headers; malformed lines go to the quarantine table.
 
+    Every column the cleaning does not name comes through as text, at the end, and keeps
+    lines apart that differ only there.
+    """
+    parsed, further = L.parse_named_lines(lines, headers)
+    return L.with_further_columns(clean_strict(parsed_once(spark, parsed, quarantine_table)), further)
 
-def publisher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text halves of deliveries sent in two formats, with delivery_id as file_id."""
-    return L.lines_from_table(read_table(spark, tables_dir, "paired_lines").withColumnRenamed("delivery_id", "file_id"))
 
+def publisher_lines(lines: DataFrame) -> DataFrame:
+    """The lines (delivery_id, line_no, line) of deliveries sent as text, with delivery_id as file_id."""
+    return L.lines_from_table(lines.withColumnRenamed("delivery_id", "file_id"))
 
-def publisher_csv_strict_load(
-    spark: SparkSession,
-    tables_dir: str,
+
+def load_publisher_lines(
+    lines: DataFrame,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     quarantine_table: str = "chart_quarantine_publisher_lines",
 ) -> DataFrame:
-    """The strict load of CSV files as publishers send them, saved to any sink and read back."""
+    """The strict load of CSV files as publishers send them, from their lines, saved to any sink and read back."""
+    spark = lines.sparkSession
     options = dict(options or {"path": state_path(spark, "exports", "publisher_tracks")})
-    rows = rows_of_publishers(spark, publisher_lines(spark, tables_dir), quarantine_table)
-    sinks.save(clean_strict(rows), fmt, options)
+    sinks.save(clean_publisher_lines(spark, publisher_lines(lines), quarantine_table), fmt, options)
     return spark.read.format(fmt).options(**options).load().withColumnRenamed("file_id", "delivery_id")
 
 
+def publisher_csv_strict_load(
+    spark: SparkSession, tables_dir: str, fmt: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The strict load of the text halves of deliveries sent in two formats."""
+    return load_publisher_lines(read_table(spark, tables_dir, "paired_lines"), fmt, options)
+
+
 def csv_vs_typed_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery sent both as text and typed, the chart lines that one format holds more often.
 
     Both halves are counted together, each line once for one side, so one grouping by the
     whole line finds the differences. Empty text counts as NULL.
     """
-    text = L.typed_rows(L.parse_named_lines(publisher_lines(spark, tables_dir))).withColumnRenamed("file_id", "delivery_id")
+    parsed, _ = L.parse_named_lines(publisher_lines(read_table(spark, tables_dir, "paired_lines")))
+    text = L.typed_rows(parsed).withColumnRenamed("file_id", "delivery_id")
     typed = read_table(spark, tables_dir, "paired_tracks")
     in_text = read_table(spark, tables_dir, "paired_lines").select("delivery_id").distinct()
     both = in_text.join(typed.select("delivery_id").distinct(), "delivery_id", "left_semi")

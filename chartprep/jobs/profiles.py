@@ -114,9 +114,20 @@ def preview_rows(
     spark: SparkSession, tables_dir: str, n: int = 5, order_by: list[str] | None = None
 ) -> DataFrame:
     """A few rows of the lenient cleaned table, for a look: any n rows, or the first n
-    by `order_by` for a repeatable preview (a top-n sort, not a full one)."""
-    rows = clean_lenient(read_table(spark, tables_dir, "raw_tracks"))
-    return (rows.orderBy(*order_by) if order_by else rows).limit(n)
+    by `order_by` for a repeatable preview (a top-n sort, not a full one).
+
+    Any rows come from a small slice of the raw rows, by a hash of all columns: copies of
+    a row share its slice, so cleaning the slice alone gives true rows of the cleaned
+    table. Wider slices follow while fewer than n rows are found.
+    """
+    raw = read_table(spark, tables_dir, "raw_tracks")
+    if order_by:
+        return clean_lenient(raw).orderBy(*order_by).limit(n)
+    for slices in (4096, 64, 1):
+        cleaned = clean_lenient(raw.filter(F.pmod(F.xxhash64(*raw.columns), F.lit(slices)) == 0))
+        found = cleaned.take(n)
+        if len(found) == n or slices == 1:
+            return spark.createDataFrame(found, cleaned.schema)
 
 
 _DESCRIBED = ["artist_count", "bpm", "danceability", "valence", "energy", "acousticness",

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartprep.context import new_run_path, read_table, state_path
+from chartprep.context import cut_lineage, new_run_path, read_table, state_path
 from chartprep.jobs.sql_fragments import LENIENT_CTE, LENIENT_SELECT, STRICT_CTE, STRICT_SELECT
 from chartprep.plans.cleanings import clean_lenient, clean_strict
 from chartprep.sources import sinks
@@ -42,9 +42,21 @@ def load_strict(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Clean `raw` strictly and replace `table` with the result; returns the table."""
+    return load_cleaned(spark, clean_strict(raw), table, path, fmt, options)
+
+
+def load_cleaned(
+    spark: SparkSession,
+    cleaned: DataFrame,
+    table: str,
+    path: str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace `table`, in a database made if missing, with cleaned rows; returns the table."""
     if "." in table:
         ensure_warehouse(spark, table.split(".")[0])
-    sinks.replace_table(clean_strict(raw), table, path=path or _table_path(spark, table), fmt=fmt, options=options)
+    sinks.replace_table(cleaned, table, path=path or _table_path(spark, table), fmt=fmt, options=options)
     return spark.table(table)
 
 
@@ -62,21 +74,20 @@ def clean_strict_load(
 CLEAN_STRICT_LOAD_SQL = f"WITH {STRICT_CTE}\nSELECT {STRICT_SELECT} FROM strict"
 
 
-def export_lenient(raw: DataFrame, csv_path: str) -> DataFrame:
-    """Clean `raw` leniently and write the rows as CSV to `csv_path`, replacing what was
-    there. Returns the cleaned rows (lazily; the export is already written)."""
-    lenient = clean_lenient(raw)
-    sinks.export_csv(lenient, csv_path)
-    return lenient
+def export_lenient(raw: DataFrame, csv_path: str) -> None:
+    """Clean `raw` leniently and write the rows as CSV to `csv_path`, replacing what was there."""
+    sinks.export_csv(clean_lenient(raw), csv_path)
 
 
 def clean_lenient_export(
     spark: SparkSession, tables_dir: str, csv_path: str | None = None
 ) -> DataFrame:
     """The exploratory cleaning: leniently clean every chart line, keep rule breaches in
-    place, and export the rows as CSV. Returns the cleaned rows."""
-    path = csv_path or state_path(spark, "exports", "cleaned_tracks_csv")
-    return export_lenient(read_table(spark, tables_dir, "raw_tracks"), path)
+    place, and export the rows as CSV. Returns the cleaned rows, which are kept in a
+    checkpoint so that export and caller share one cleaning."""
+    cleaned = cut_lineage(clean_lenient(read_table(spark, tables_dir, "raw_tracks")))
+    sinks.export_csv(cleaned, csv_path or state_path(spark, "exports", "cleaned_tracks_csv"))
+    return cleaned
 
 
 CLEAN_LENIENT_EXPORT_SQL = f"WITH {LENIENT_CTE}\nSELECT {LENIENT_SELECT} FROM lenient"
@@ -92,7 +103,7 @@ def warehouse_load_from_csv(
     """Export the lenient cleaned rows as CSV, then load that file into a new table of a
     dataset (created if missing) with column types detected from the file."""
     path = csv_path or state_path(spark, "exports", "cleaned_tracks_csv")
-    clean_lenient_export(spark, tables_dir, path)
+    export_lenient(read_table(spark, tables_dir, "raw_tracks"), path)
     db_location = warehouse_location(spark) + f"/{database}.db"
     return sinks.load_csv_table(
         spark, path, database, table,

@@ -17,11 +17,14 @@ shuffle, and a file of any size is spread over as many tasks as its lines fill.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartprep import schema as S
+from chartprep.context import cut_lineage
 from chartprep.sources.csv_files import PUBLISHER_NAMES
 
 BOM = "﻿"
@@ -78,8 +81,8 @@ def lines_from_files(files: DataFrame, file_id: Column) -> DataFrame:
     )
 
 
-def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files under `path` -> the same decoded lines as `lines_from_table`, and their `path`.
+def lines_from_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files under `path` -> the same decoded lines as `lines_from_table`, with their `path`, and the first line of each.
 
     Files are read as text that Spark splits, so no task holds a whole file. Lines are
     numbered from their place in a split and the lines of the splits before it. A file_id
@@ -90,14 +93,21 @@ def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
         F.make_valid_utf8("value").alias("raw"), place.alias("place"),
     )
-    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    splits = lines.groupBy("path", "split").agg(
+        F.min("place").alias("first"), F.count("*").alias("n"),
+        F.min_by(F.when(F.col("split") == 0, F.col("raw")), "place").alias("header"),
+    )
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = lines.join(splits, ["path", "split"]).withColumn("line_no", F.expr("place - first + before + 1"))
+    splits = cut_lineage(splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    numbered = lines.join(splits.drop("header"), ["path", "split"]).withColumn("line_no", F.expr("place - first + before + 1"))
+    return _named_lines(numbered), _named_lines(splits.filter("split = 0").selectExpr("path", "header as raw", "1L as line_no"))
+
+
+def _named_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace("raw", r"\r$", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
     named = F.regexp_extract("path", r"delivery=(\d+)", 1).try_cast("long")
-    return numbered.select(
+    return lines.select(
         F.coalesce(named, F.xxhash64("path")).alias("file_id"), "line_no", text.alias("text"), (text == "").alias("is_blank"), "path"
     )
 
@@ -146,24 +156,60 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_named_lines(lines: DataFrame) -> DataFrame:
-    """`parse_lines` for files whose headers name their columns in an order of their own.
+def read_headers(headers: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The columns each file's header names, and all names among them that the export lacks.
 
-    Fields are put in the export's order, by the publishers' names or the export's; a
-    column that a header lacks is NULL. A line should have as many fields as its header.
+    `headers` are first lines of files (see `lines_from_table`). Publishers' names become
+    the export's. A name that a header repeats gets a number from its second place on, an
+    empty one that of its place. Unknown names come by their place, then alphabetically.
     """
     names, count, _ = split_fields(F.col("text"))
-    known = F.create_map(*[F.lit(x) for pair in PUBLISHER_NAMES.items() for x in pair])
-    names = F.transform(names, lambda n: F.coalesce(F.try_element_at(known, F.trim(n)), F.trim(n)))
-    places = F.array(*[(F.array_position("names", c) - 1).cast("int") for c in S.RAW_COLUMNS])
-    headers = lines.where(F.col("line_no") == 1).select("file_id", names.alias("names"), count.alias("in_header"))
-    headers = headers.select("file_id", places.alias("places"), "in_header")
+    known = {c: c for c in S.RAW_COLUMNS} | PUBLISHER_NAMES
+    known = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    named = F.transform(names, lambda n, i: F.coalesce(F.try_element_at(known, F.trim(n)), n, F.concat(F.lit("column_"), i + 1)))
+    headers = headers.select("file_id", named.alias("first_names"), count.alias("in_header"))
+    earlier = lambda n, i: F.size(F.filter(F.slice("first_names", F.lit(1), i), lambda m: m == n))
+    numbered = lambda n, i: F.when(earlier(n, i) > 0, F.concat(n, F.lit("_"), earlier(n, i) + 1)).otherwise(n)
+    headers = cut_lineage(headers.select("file_id", F.transform("first_names", numbered).alias("names"), "in_header"))
+    unknown = headers.select(F.posexplode("names").alias("place", "name")).filter(~F.col("name").isin(S.RAW_COLUMNS))
+    return headers, [r.name for r in unknown.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
+
+
+def parse_named_lines(lines: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """`parse_lines` for files whose headers name their columns in an order of their own, and their further columns.
+
+    Fields are put in the export's order, by the publishers' names or the export's; a
+    column that a header lacks is NULL. Columns the export does not know go to the array
+    `further`, in the order of the names returned. A line should have as many fields as its
+    header. `headers` are the files' first lines, found among `lines` if not given.
+    """
+    headers, unknown = read_headers(lines.where(F.col("line_no") == 1) if headers is None else headers)
+    places = lambda columns: F.array(*[(F.array_position("names", F.lit(c)) - 1).cast("int") for c in columns])
+    headers = headers.select("file_id", places(S.RAW_COLUMNS).alias("places"), places(unknown).alias("further_places"), "in_header")
     parsed = parse_lines(lines).join(headers, "file_id", "left")
-    ordered = F.transform("places", lambda place: F.get(F.col("fields"), place))
+    ordered = lambda places: F.transform(places, lambda place: F.get(F.col("fields"), place))
+    further = [ordered("further_places").alias("further")] if unknown else []
     return parsed.select(
-        "file_id", "line_no", "text", F.coalesce(ordered, "fields").alias("fields"), "field_count", "open_quote",
+        *further,  # before the new fields, which a select would otherwise read them from
+        "file_id", "line_no", "text", F.coalesce(ordered("places"), "fields").alias("fields"), "field_count", "open_quote",
         F.coalesce("in_header", "expected_count").alias("expected_count"),
-    )
+    ), unknown
+
+
+def with_further_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`rows` with a text column for each of the `names` in place of the array `further`.
+
+    A name that `rows` has already, in any letter case, gets `_as_sent` at its end.
+    """
+    if not names:
+        return rows
+    taken, columns = {c.lower() for c in rows.columns if c != "further"}, []
+    for n, name in enumerate(names):
+        while name.lower() in taken:
+            name += "_as_sent"
+        taken.add(name.lower())
+        columns.append(F.get("further", F.lit(n)).alias(name))
+    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != "further"], *columns)
 
 
 def _well_formed(parsed: DataFrame) -> Column:
@@ -178,13 +224,14 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
     """One typed chart line per well-formed data line, with its file_id; a value that
-    does not parse as its column's type is NULL."""
+    does not parse as its column's type is NULL. Further columns stay as they are."""
     cols = [
         _typed(F.get(F.col("fields"), i), dtype).alias(name)
         for i, (name, dtype) in enumerate(S.EXPORT_FIELDS)
     ]
     named = F.get(F.col("fields"), len(S.EXPORT_FIELDS)).try_cast("long")  # where a header has a file_id
-    return parsed.where(_well_formed(parsed)).select(*cols, F.coalesce(named, F.col("file_id").cast("long")).alias("file_id"))
+    further = ["further"] if "further" in parsed.columns else []
+    return parsed.where(_well_formed(parsed)).select(*cols, F.coalesce(named, F.col("file_id").cast("long")).alias("file_id"), *further)
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

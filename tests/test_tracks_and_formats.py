@@ -103,7 +103,8 @@ def test_text_files_in_parts_keep_line_numbers(spark, scratch_dir):
             f.write("\r\n".join([",".join(header), *body]) + "\r\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        parsed = L.parse_named_lines(L.lines_from_text(spark, scratch_dir))
+        parsed, further = L.parse_named_lines(*L.lines_from_text(spark, scratch_dir))
+        assert further == []
         assert sorted(r[:2] for r in L.malformed_lines(parsed).collect()) == [(7, 1502), (8, 1502)]
         names = Counter(r[0] for r in L.typed_rows(parsed).select("track_name").collect())
         assert names == {f"T{n}": 2 for n in range(2000) if n != 1500}
@@ -137,3 +138,20 @@ def test_incremental_load_from_the_command_line(spark, small, scratch_dir):
     for _ in range(2):
         assert main(["incremental-load", "--landing", f"{scratch_dir}/landing", "--path", f"{scratch_dir}/t", "--checkpoint", f"{scratch_dir}/c"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/t").count() == clean_strict(raw).count()
+
+
+def test_further_columns_reach_the_sink(spark, scratch_dir):
+    line = ["T", "A, B", "2", "2020", "1", "2", "5000000", *"11111", "100", "C", "Major", *["50"] * 7, "2023-01-02"]
+    odd = {"in_spotify_playlists": ["7", "8", "8"], "Main_Artist": ["x", "x", "x"], "a.b `c`, %": [" p ", "", ""], "": ["1", "1", "1"]}
+    files = {"delivery=1.csv": odd, "delivery=2.csv": {"in_spotify_charts": ["3", "4", "4"]}}  # made up for this test
+    for name, more in files.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as f:
+            rows = [S.EXPORT_COLUMNS + list(more), *(line + [v[n] for v in more.values()] for n in range(3)), line]
+            csv.writer(f).writerows(rows)
+    out = f"{scratch_dir}/out"
+    assert main(["strict-load", "--csv", f"{scratch_dir}/delivery=*", "--format", "parquet", "--option", f"path={out}"]) == 0
+    found = spark.read.parquet(out)
+    names = ["in_spotify_charts", "in_spotify_playlists", "Main_Artist_as_sent", "a.b `c`, %", "column_27"]
+    assert found.columns[-5:] == names and len(found.columns) == 23
+    rows = sorted((r[13], *r[-5:]) for r in found.fillna("-", names[:1] + names[1:3] + names[4:]).collect())
+    assert rows == [(1, "-", "7", "x", " p ", "1"), (1, "-", "8", "x", None, "1"), (2, "3", "-", "-", None, "-"), (2, "4", "-", "-", None, "-")]
