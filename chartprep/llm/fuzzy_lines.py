@@ -15,6 +15,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Lines of a large band that one task compares with others at a time.
 BLOCK = 500
+#: Numbers of 64 bits in a map of a line's shingles; a power of two.
+MAP_WORDS = 16
 #: Bands of four of the 16 signature values: the rows, the columns and a set of diagonals
 #: of a four by four square. Lines of similarity 0.8 agree on a whole band in 98 % of
 #: cases, lines of 0.9 in 99.9 %.
@@ -69,13 +71,34 @@ def _shared_bands(bands: DataFrame) -> DataFrame:
     return near.filter("before is not null or after is not null").drop("after")
 
 
-def _late_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _shingle_maps(texts: DataFrame) -> DataFrame:
+    """(line_id, n, m0, m1, ...): how many shingles a line has, and a bit set for each one's hash.
+
+    A shingle of a line whose bit another line lacks is none of the other's, so the maps
+    give an upper bound of the shingles two lines share.
+    """
+    coded = F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s)))
+    each = texts.select("line_id", F.explode(coded).alias("h"))
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("h", 32).bitwiseAND(63).cast("int"))
+    in_word = lambda n: F.when(F.col("h").bitwiseAND(MAP_WORDS - 1) == n, set_bit).otherwise(F.lit(0).cast("long"))
+    return each.groupBy("line_id").agg(F.count("*").alias("n"), *(F.bit_or(in_word(n)).alias(f"m{n}") for n in range(MAP_WORDS)))
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether the maps of lines `a` and `b` leave room for this Jaccard similarity."""
+    lacks = lambda x, y: sum(F.bit_count(F.col(f"{x}.m{n}").bitwiseAND(F.bitwise_not(f"{y}.m{n}"))) for n in range(MAP_WORDS))
+    least = F.lit(similarity / (1 + similarity)) * (F.col("a.n") + F.col("b.n")) - 1e-9  # what rounding may add
+    return (F.least("a.n", "b.n") >= least) & (F.col("a.n") - lacks("a", "b") >= least) & (F.col("b.n") - lacks("b", "a") >= least)
+
+
+def _late_links(shared: DataFrame, roots: DataFrame, maps: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the roots of all similar lines that share a band but no root.
 
     Lines outside a band's largest group meet all lines of the band. These are dealt into
-    blocks, so that no task gets a whole large band. The join compares the lines itself,
-    each pair in the first band they share, so pairs are never written. In a band of up to
-    three lines, each has met the others as the first or the one before.
+    blocks, so that no task gets a whole large band. Lines meet as maps of their shingles
+    (see `_shingle_maps`), which rule out most pairs and no similar one; the texts of the
+    rest are compared. In a band of up to three lines, each has met the others as the first
+    or the one before.
     """
     lines = join_counted(shared.select("band", "line_id"), roots.toDF("line_id", "root"), "line_id")
     lines = stored(lines.withColumn("root", F.coalesce("root", "line_id")), "band_lines")
@@ -83,22 +106,17 @@ def _late_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, similarit
     parts = parts.agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("lines"), F.count("*").alias("parts"))
     mixed = parts.filter("parts > 1 and lines > 3").select("band", "main", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
     lines = stored(join_counted(lines, stored(mixed, "mixed_bands"), "band", "inner"), "mixed_lines")
-    bands = lines.groupBy("line_id").agg(F.sort_array(F.collect_list("band")).alias("bands"))
-    sets = F.coalesce(F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s))), F.array().cast("array<bigint>"))
-    dealt = lambda rows: rows.repartition("band", "block").withColumn("shingles", sets).drop("line")  # sets are larger than lines
-    lines = lines.join(bands.join(texts, "line_id"), "line_id")
-    every = dealt(lines.withColumn("block", F.expr("pmod(xxhash64(line_id), blocks)"))).alias("b")
+    lines = stored(lines.join(maps, "line_id"), "mapped_lines")
+    every = lines.withColumn("block", F.expr("pmod(xxhash64(line_id), blocks)")).repartition("band", "block").alias("b")
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    others = dealt(lines.filter("root <> main").withColumn("block", blocks)).alias("a")
-    n_a, n_b, shared_ = F.size("a.shingles"), F.size("b.shingles"), F.size(F.array_intersect("a.shingles", "b.shingles"))
-    least = lambda n: n - 1e-9  # what rounding may add
-    alike = (
-        F.expr("a.band = b.band and a.block = b.block and a.root <> b.root and (b.root = b.main or a.line_id < b.line_id)")
-        & (F.least(n_a, n_b) >= least(similarity * F.greatest(n_a, n_b)))
-        & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band"))
-        & (shared_ >= least(similarity / (1 + similarity) * (n_a + n_b)))
-    )
-    return others.join(every, alike).select(F.col("a.root").alias("a"), F.col("b.root").alias("b"))
+    others = lines.filter("root <> main").withColumn("block", blocks).repartition("band", "block").alias("a")
+    apart = F.expr("a.band = b.band and a.block = b.block and a.root <> b.root and (b.root = b.main or a.line_id < b.line_id)")
+    alike = apart & _may_be_similar(similarity)
+    ends = [F.least("a.line_id", "b.line_id").alias("a"), F.greatest("a.line_id", "b.line_id").alias("b")]
+    pairs = _similar(others.join(every, alike).select(*ends).distinct(), texts, similarity)
+    for end in ("a", "b"):
+        pairs = join_counted(pairs, roots.toDF(end, "root"), end).withColumn(end, F.coalesce("root", end)).drop("root")
+    return pairs
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -119,11 +137,14 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[Data
     connects most, then those still apart.
     """
     shared = stored(_shared_bands(_bands(_lines(docs))), "shared_bands")
-    pairs = shared.filter("before is not null").select(F.explode(F.array("before", "first")).alias("a"), F.col("line_id").alias("b"))
     texts = join_counted(_lines(docs), stored(shared.select("line_id").distinct(), "paired_lines"), "line_id", "inner")
     texts = stored(texts.select("line_id", "line").distinct(), "paired_texts")
-    roots = components(_similar(pairs.distinct(), texts, similarity))
-    return roots, components(_late_links(shared, roots, texts, similarity))
+    maps = stored(_shingle_maps(texts), "shingle_maps")
+    pairs = shared.filter("before is not null").select(F.explode(F.array("before", "first")).alias("one"), F.col("line_id").alias("other")).distinct()
+    pairs = pairs.join(maps.alias("a"), F.col("one") == F.col("a.line_id")).join(maps.alias("b"), F.col("other") == F.col("b.line_id"))
+    pairs = pairs.filter(_may_be_similar(similarity)).select(F.col("one").alias("a"), F.col("other").alias("b"))
+    roots = components(_similar(pairs, texts, similarity))
+    return roots, components(_late_links(shared, roots, maps, texts, similarity))
 
 
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
