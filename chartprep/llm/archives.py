@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
+import re
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
@@ -20,6 +20,9 @@ from chartprep.llm.common import join_counted, stored
 ARC_FIELDS = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 4_000
+#: Bytes of a gzipped archive unpacked at a time.
+PART = 1 << 20
+_GZIP = b"\x1f\x8b\x08"
 
 _RECORD = pa.schema(
     [(name, pa.string()) for name in ("id", "type", "date", "uri", "ip", "content_type", "payload_digest", "refers_to", "error")]
@@ -31,9 +34,69 @@ RECORD_SCHEMA = ", ".join(
 )
 
 
-def _opened(content: bytes) -> io.BufferedReader:
-    raw = io.BytesIO(content)
-    return io.BufferedReader(gzip.GzipFile(fileobj=raw)) if content[:2] == b"\x1f\x8b" else io.BufferedReader(raw)
+class _Source:
+    """The bytes of an archive, gzipped or not, to be read once, but for what is put back.
+
+    A gzip member that breaks off is left there and the next one follows; `broken` counts
+    them. A part of the archive is unpacked at a time.
+    """
+
+    def __init__(self, content: bytes):
+        self.broken, self.ready = 0, b""
+        self.parts = self._members(content) if content[:2] == _GZIP[:2] else iter([content])
+
+    def _members(self, content: bytes) -> Iterator[bytes]:
+        start = 0
+        while start >= 0 and start < len(content):
+            member, at = zlib.decompressobj(31), start
+            try:
+                while not member.eof and at < len(content):
+                    yield member.decompress(content[at : at + PART])
+                    at += PART
+            except zlib.error:
+                pass
+            if member.eof:
+                start = min(at, len(content)) - len(member.unused_data)
+                if content[start : start + 3] == _GZIP or not content[start:].strip(b"\0"):
+                    continue
+            self.broken += 1
+            start = content.find(_GZIP, start + 1)
+
+    def _more(self) -> bool:
+        part = next(self.parts, None)
+        self.ready += part or b""
+        return part is not None
+
+    def read(self, size: int) -> bytes:
+        while len(self.ready) < size and self._more():
+            pass
+        found, self.ready = self.ready[:size], self.ready[size:]
+        return found
+
+    def readline(self) -> bytes:
+        end = self.ready.find(b"\n")
+        while end < 0 and self._more():
+            end = self.ready.find(b"\n")
+        return self.read(end + 1 if end >= 0 else len(self.ready))
+
+    def back(self, data: bytes) -> None:
+        self.ready = data + self.ready
+
+    def starts(self, is_start: Callable[[bytes], object]) -> bool:
+        """Whether an empty line and the start of a record follow, or nothing."""
+        passed = b""
+        while (line := self.readline()) and not line.strip():
+            passed += line
+        self.back(passed + line)
+        return not line or bool(passed and is_start(line))
+
+    def skip(self, is_start: Callable[[bytes], object]) -> int:
+        """Pass over lines until one starts a record; returns their bytes."""
+        size = 0
+        while (line := self.readline()) and not is_start(line):
+            size += len(line)
+        self.back(line)
+        return size
 
 
 def _digest(data: bytes) -> str:
@@ -64,92 +127,125 @@ def _number(head: bytes, field: str | None) -> int | None:
     return None
 
 
+def _arc_header(line: bytes, fields: list[str], strict: bool = False) -> dict[str, str] | None:
+    """The named fields of a header line; None if it is none. A `strict` look wants an address and a date too."""
+    text = line.decode("utf-8", "replace").rstrip("\r\n")
+    names = ["URL", "Archive-length"] if text.startswith("filedesc://") else fields
+    values = text.rsplit(" ", len(names) - 1) if len(names) > 2 else [text.split(" ")[0], text.split(" ")[-1]]
+    found = dict(zip(names, values))
+    if len(values) != len(names) or not found.get("Archive-length", "").isdigit():
+        return None
+    sure = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", text) and found.get("Archive-date", "0").isdigit()
+    return None if strict and not sure else found
+
+
+def _damage(archive: str, number: int, what: str) -> dict:
+    return {"type": "damaged", "id": f"{archive}#{number}", "uri": archive, "error": f"record {number}: {what}"}
+
+
 def arc_records(archive: str, content: bytes, number_field: str | None = None) -> Iterator[dict]:
     """The records of an ARC archive as WARC records.
 
     The version block names the fields of each header line, the last of which declares the
     record's length. HTTP answers become responses, the version block a warcinfo record,
-    anything else a resource. A header line that does not parse, or a length beyond the
-    end of the archive, ends it with a row whose `error` says so.
+    anything else a resource. Where a header line does not parse, or no header follows a
+    record of the declared length, a row whose `error` says so stands for the record, and
+    reading goes on at the next line that is surely a header, or at the next gzip member.
     """
-    stream, fields, count = _opened(content), ARC_FIELDS, 0
-    try:
-        while line := stream.readline():
-            if not line.strip():
-                continue
-            text = line.decode("utf-8", "replace").rstrip("\r\n")
-            names = ["URL", "Archive-length"] if text.startswith("filedesc://") else fields
-            values = text.rsplit(" ", len(names) - 1) if len(names) > 2 else [text.split(" ")[0], text.split(" ")[-1]]
-            found = dict(zip(names, values))
-            if len(values) != len(names) or not found.get("Archive-length", "").isdigit():
-                raise ValueError(f"record {count}: not a header line")
-            block = stream.read(size := int(found["Archive-length"]))
-            if len(block) < size:
-                raise ValueError(f"record {count}: shorter than declared")
-            if text.startswith("filedesc://"):
-                fields = (block.decode("utf-8", "replace").split("\n") + [""])[1].split() or ARC_FIELDS
-                found["Archive-date"] = text.split(" ")[2] if text.count(" ") > 2 else ""
-                kind, head, payload = "warcinfo", b"", block
-            elif block.startswith(b"HTTP/"):
-                kind, (head, payload) = "response", _split_http(block)
-            else:
-                kind, head, payload = "resource", b"", block
-            yield {
-                "id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{count} {text}')}",
-                "type": kind,
-                "date": _iso(found.get("Archive-date", "")),
-                "uri": found["URL"],
-                "ip": found.get("IP-address"),
-                "content_type": "application/http; msgtype=response" if kind == "response" else found.get("Content-type") or "text/plain",
-                "number": _number(head, number_field),
-                "payload_bytes": len(payload),
-                "payload_digest": _digest(payload),
-                "head": head,
-                "payload": payload,
-            }
+    source, fields, count = _Source(content), ARC_FIELDS, 0
+    surely = lambda line: _arc_header(line, fields, strict=True)
+    while line := source.readline():
+        if not line.strip():
+            continue
+        text, found = line.decode("utf-8", "replace").rstrip("\r\n"), _arc_header(line, fields)
+        if found is None:
+            yield _damage(archive, count, f"not a header line, {len(line) + source.skip(surely)} bytes passed over")
             count += 1
-    except (ValueError, EOFError, OSError) as error:
-        yield {"type": "damaged", "uri": archive, "error": str(error)}
+            continue
+        size = int(found["Archive-length"])
+        block = source.read(size)
+        if text.startswith("filedesc://"):
+            fields = (block.decode("utf-8", "replace").split("\n") + [""])[1].split() or ARC_FIELDS
+        if len(block) < size or not source.starts(lambda line: _arc_header(line, fields)):
+            source.back(block)
+            what = "shorter than declared" if len(block) < size else "not of the declared length"
+            yield _damage(archive, count, f"{what}, {source.skip(surely)} bytes passed over")
+            count += 1
+            continue
+        if text.startswith("filedesc://"):
+            found["Archive-date"] = text.split(" ")[2] if text.count(" ") > 2 else ""
+            kind, head, payload = "warcinfo", b"", block
+        elif block.startswith(b"HTTP/"):
+            kind, (head, payload) = "response", _split_http(block)
+        else:
+            kind, head, payload = "resource", b"", block
+        yield {
+            "id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{count} {text}')}",
+            "type": kind,
+            "date": _iso(found.get("Archive-date", "")),
+            "uri": found["URL"],
+            "ip": found.get("IP-address"),
+            "content_type": "application/http; msgtype=response" if kind == "response" else found.get("Content-type") or "text/plain",
+            "number": _number(head, number_field),
+            "payload_bytes": len(payload),
+            "payload_digest": _digest(payload),
+            "head": head,
+            "payload": payload,
+        }
+        count += 1
+    if source.broken:
+        yield _damage(archive, count, f"{source.broken} gzip members broken")
 
 
 def warc_records(archive: str, content: bytes, number_field: str | None = None) -> Iterator[dict]:
-    """The records of a WARC archive. A response whose payload does not match its digest has an `error`."""
-    stream = _opened(content)
-    try:
-        while line := stream.readline():
-            if not line.strip():
-                continue
-            if not line.startswith(b"WARC/"):
-                raise ValueError("not a WARC record")
-            fields = {}
-            while (line := stream.readline()).strip():
+    """The records of a WARC archive. A response whose payload does not match its digest has an `error`.
+
+    A record that breaks off or is not of the declared length becomes a row of type
+    `damaged`, and reading goes on at the next record.
+    """
+    source, count = _Source(content), 0
+    is_start = lambda line: line.startswith(b"WARC/")
+    while line := source.readline():
+        if not line.strip():
+            continue
+        fields, block = {}, b""
+        if is_start(line):
+            while (line := source.readline()).strip():
                 name, _, value = line.decode("utf-8", "replace").partition(":")
                 fields[name.lower()] = value.strip()
-            block = stream.read(size := int(fields["content-length"]))
-            if len(block) < size:
-                raise ValueError("a record shorter than declared")
-            kind = fields.get("warc-type")
-            head, payload = _split_http(block) if kind in ("response", "revisit") else (b"", block)
-            digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-            whole = kind == "revisit" or not digest or digest == _digest(payload)
-            yield {
-                "id": fields.get("warc-record-id", "").strip("<>"),
-                "type": kind,
-                "date": fields.get("warc-date"),
-                "uri": fields.get("warc-target-uri"),
-                "ip": fields.get("warc-ip-address"),
-                "content_type": fields.get("content-type"),
-                "payload_digest": digest or _digest(payload),
-                "payload_bytes": int(fields.get("payload-length", len(payload))),
-                "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
-                "refers_to_number": int(n) if (n := fields.get("refers-to-number")) else None,
-                "number": _number(head, number_field),
-                "head": head,
-                "payload": payload,
-                "error": None if whole else "payload does not match its digest",
-            }
-    except (ValueError, KeyError, EOFError, OSError) as error:
-        yield {"type": "damaged", "uri": archive, "error": str(error)}
+        declared = fields.get("content-length", "")
+        if declared.isdigit():
+            block = source.read(int(declared))
+        if not declared.isdigit() or len(block) < int(declared) or not source.starts(is_start):
+            source.back(block)
+            yield _damage(archive, count, f"not a whole record, {source.skip(is_start)} bytes passed over")
+            count += 1
+            continue
+        count += 1
+        kind = fields.get("warc-type")
+        head, payload = _split_http(block) if kind in ("response", "revisit") else (b"", block)
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+        whole = kind == "revisit" or not digest or digest == _digest(payload)
+        number = lambda name: int(n) if (n := fields.get(name, "")).isdigit() else None
+        size = number("payload-length")
+        yield {
+            "id": fields.get("warc-record-id", "").strip("<>"),
+            "type": kind,
+            "date": fields.get("warc-date"),
+            "uri": fields.get("warc-target-uri"),
+            "ip": fields.get("warc-ip-address"),
+            "content_type": fields.get("content-type"),
+            "payload_digest": digest or _digest(payload),
+            "payload_bytes": len(payload) if size is None else size,
+            "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
+            "refers_to_number": number("refers-to-number"),
+            "number": _number(head, number_field),
+            "head": head,
+            "payload": payload,
+            "error": None if whole else "payload does not match its digest",
+        }
+    if source.broken:
+        yield _damage(archive, count, f"{source.broken} gzip members broken")
 
 
 def read_archives(
@@ -208,14 +304,16 @@ def write_warc(records: DataFrame, path: str) -> None:
     writer.option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
-def convert(spark: SparkSession, arc_path: str, warc_path: str, number_field: str | None = None) -> None:
+def convert(spark: SparkSession, arc_path: str, warc_path: str, number_field: str | None = None) -> DataFrame:
     """Convert the ARC archives in `arc_path` to WARC archives in the new folder `warc_path`.
 
-    Of responses with equal payloads, empty ones too, that with the largest `number` (then
-    the latest date, then the largest id) keeps it; the others become revisits of it.
-    Archives that break off are converted up to there. An empty folder gives no records.
+    Of responses with equal payloads, empty ones too, that with the largest `number` (a
+    missing one is smallest; then the latest date, then the largest id) keeps it; the others become
+    revisits of it. An empty folder gives no records. Returns the damaged places, which
+    were passed over: archive and error.
     """
-    records = read_archives(spark, arc_path, arc_records, number_field, payloads=False)
+    about = ["id", "type", "date", "uri", "number", "payload_digest", "payload_bytes", "error"]
+    records = stored(read_archives(spark, arc_path, arc_records, number_field, payloads=False).select(*about), "archived_records")
     last = F.max(F.struct("number", "date", "id"))
     key = ["type", "payload_digest", "payload_bytes"]
     copies = records.filter("type = 'response'").groupBy(key).agg(F.count("*").alias("n"), last.alias("last"))
@@ -229,3 +327,4 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, number_field: st
         .withColumn("refers_to_number", F.when(again, F.col("last.number"))),
         warc_path,
     )
+    return records.filter("error is not null").select(F.col("uri").alias("archive"), "error")
