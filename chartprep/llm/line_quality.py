@@ -15,6 +15,8 @@ from chartprep.llm.common import byte_values, pack, unpack
 
 #: Labelled documents the model is fitted on, at most.
 TRAIN_DOCS = 3_000
+#: Lines of each of them that the model is fitted on, at most.
+TRAIN_LINES = 200
 PASSES = 150
 #: Lines looked at together, which bounds the memory of a very long text.
 LINES = 50_000
@@ -70,6 +72,7 @@ class LineField:
 
     weights: np.ndarray
     pairs: np.ndarray
+    documents: int = 0  # fitted on
 
     def evidence(self, lines: list[bytes]) -> np.ndarray:
         """How much each line looks good by itself and its neighbours, in log-odds."""
@@ -132,21 +135,27 @@ def fit_field(docs: list[np.ndarray], good: np.ndarray, passes: int = PASSES) ->
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         field.weights = field.weights + move[:-4]
         field.pairs = field.pairs + move[-4:].reshape(2, 2)
-    return LineField(field.weights * scale, field.pairs)
+    return LineField(field.weights * scale, field.pairs, len(docs))
+
+
+def _middle(lines: list[bytes]) -> list[bytes]:
+    first = max(0, (len(lines) - TRAIN_LINES) // 2)
+    return lines[first : first + TRAIN_LINES]
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> LineField:
     """A field for `docs` (doc_id, text) from `labels` (doc_id, quality: 1 good, 0 bad).
 
-    Fitted on at most `limit` labelled documents, chosen by a hash of their ids. Rows with
-    a NULL id, quality or text teach nothing.
+    Fitted on at most `limit` labelled documents, chosen by a hash of their ids, and of a
+    longer one on `TRAIN_LINES` in a row from its middle, which bounds what the driver holds.
+    Rows with a NULL id, quality or text teach nothing.
     """
     known = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(limit)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [_own(text.split(b"\n")).tobytes() for text in byte_values(batch.column(1))]
+            lines = [_own(_middle(text.split(b"\n"))).tobytes() for text in byte_values(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.binary())], ["quality", "lines"])
 
     texts = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id").select("quality", "text")

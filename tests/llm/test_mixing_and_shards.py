@@ -64,9 +64,31 @@ def test_rebalancing_moves_few_slots_and_counts_versions(spark):
     moved = [(a, b) for (_, a), (_, b) in zip(before, after) if a != b]
     assert len(moved) < sharding.SLOTS / 16 and {b for _, b in moved} == {16}
     docs = spark.range(500).selectExpr("id as doc_id", "cast(id as string) as text")
-    records = sharding.in_slots(docs, 4)
-    first = sharding.new_version(records, 4)
-    assert sharding.new_version(records, 5, first).first().version == 2
+    first = sharding.new_version(docs, 4, slots=64)
+    second = sharding.new_version(docs, 5, first)
+    assert (second.version, second.slots, second.shards.count()) == (2, 64, 64)
+
+
+def test_equal_texts_keep_together_and_slots_keep_their_rows(spark):
+    text = F.when(F.col("id") < 1_050, F.lit("copied " * 20)).when(F.col("id") < 1_350, F.lit("often " * 30))
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.coalesce(text, F.concat(F.lit("pair "), (F.col("id") % 3_700).cast("string"))).alias("text"))
+    first = sharding.new_version(docs, 4, slots=256)
+    place = lambda slot_map, rows: {r.doc_id: (r.text, r.virtual_slot, r.shard) for r in sharding.placed(
+        sharding.in_slots(rows.withColumn("text_crc32", F.lit(0)), slot_map.slots, slot_map.own), slot_map.shards).collect()}
+    before = place(first, docs)
+    of_text = {}
+    for text, _, shard in before.values():
+        of_text.setdefault(text, set()).add(shard)
+    assert len(of_text.pop("copied " * 20)) > 1 and {len(s) for s in of_text.values()} == {1}
+    more = docs.union(spark.range(20_000, 40_000).selectExpr("id", "if(id < 39000, repeat('copied ', 20), repeat('new ', 20))"))
+    second = sharding.new_version(more, 4, first)
+    after = place(second, more)
+    listed = {tuple(r) for r in second.own.collect()}
+    assert {tuple(r) for r in first.own.collect()} < listed
+    added = {slot for _, _, slot in listed} - {r.slot for r in first.own.collect()}
+    moved = {after[n][1] for n, (_, slot, _) in before.items() if after[n][1] != slot}
+    assert moved and moved <= added  # rows only move to new slots, those of other texts not at all
+    assert {after[n][0] for n, (_, slot, _) in before.items() if after[n][1] != slot} == {"copied " * 20}
 
 
 def test_shards_of_odd_rows(odd_docs, no_docs):
