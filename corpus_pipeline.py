@@ -27,9 +27,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose lines are mostly good, as learnt from the `labels` table."""
+    """Documents whose lines are mostly good, as learnt from the `labels` table.
+
+    Where no document has a label, nothing tells good from bad, so all stay. A NULL or
+    empty text is one empty line and scored like any other.
+    """
     own = ("doc_id", "text")
     field = line_quality.train(docs, read_table(spark, tables_dir, "labels").filter(~held_out()))
+    if not field.documents:
+        return docs
     scored = line_quality.score(pack(docs, *own), field)
     return scored.filter(F.col("score") >= MIN_QUALITY).select(*unpack(docs.columns, *own))
 
@@ -49,7 +55,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents as often as their source's share of the mix asks for, some in part."""
+    """The documents as often as their source's share of the mix asks for, some in part.
+
+    Documents without words, NULL and empty texts among them, add nothing and go.
+    """
     own = ("doc_id", "source", "text")
     mixed = mixing.mix(pack(docs, *own), WEIGHTS, MIX_SIZE, MAX_EPOCHS)
     rows = mixing.copies(mixed).select(*unpack(docs.columns, *own))
@@ -57,7 +66,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every row with its shard, of near-equal bytes, and its place there."""
+    """Every row with its shard, of near-equal bytes, and its place there; NULL texts count as empty."""
     own = ("doc_id", "text")
     return sharding.shard(pack(docs, *own), SHARDS).select(*unpack(docs.columns, *own, added=("shard", "slot")))
 
