@@ -14,7 +14,7 @@ def test_token_counts_equal_the_tokenizer(spark, sf, odd_docs, no_docs):
     from tokenizers import Tokenizer
 
     draw = random.Random(2)
-    signs = ["a", "É", "'s", " ", "  ", "\n", "\t", " ", "\x1c", "9", "²", "漢", "🙂", "<|endoftext|>", "!", "_", "ſ", "'", "ll"]
+    signs = ["a", "É", "“", "”", "–", "да", "\xa0", "\u2003", "\u0301", "'s", " ", "  ", "\n", "\t", " ", "\x1c", "9", "²", "漢", "🙂", "<|endoftext|>", "!", "_", "ſ", "'", "ll"]
     texts = ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(2000)]
     texts += [r.text for r in spark.read.parquet(f"{sf}/documents.parquet").limit(100).collect()]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -26,6 +26,18 @@ def test_token_counts_equal_the_tokenizer(spark, sf, odd_docs, no_docs):
     assert token_counts.token_counts(no_docs, TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file in TOKENIZER_DIR")
+def test_texts_of_any_script_are_looked_up(spark, monkeypatch):
+    text = "“Quoted” words – да, это слово — и 漢字 слово слово, " * 50
+    lengths = token_counts._Lengths(token_counts.load(TOKENIZER), {})
+    calls = []
+    monkeypatch.setattr(lengths, "encoded", lambda t, encode=lengths.encoded: calls.append(t) or encode(t))
+    assert lengths.count(text) == len(lengths.tokenizer.encode(text).ids)
+    assert len(calls) < 15 and max(map(len, calls)) < 12
+    docs = spark.createDataFrame([(text,), (None,), ("word " * 100,)], "text string").repartition(2)
+    assert {r.piece: r.n for r in token_counts.frequent_pieces(docs, 2).collect()} == {" слово": 100, " word": 99}
+
+
 def test_forward_backward_equals_a_sum_over_all_labels():
     import itertools
 
