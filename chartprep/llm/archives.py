@@ -42,7 +42,7 @@ class _Source:
     """
 
     def __init__(self, content: bytes):
-        self.broken, self.ready = 0, b""
+        self.broken, self.ready, self.at = 0, b"", 0
         self.parts = self._members(content) if content[:2] == _GZIP[:2] else iter([content])
 
     def _members(self, content: bytes) -> Iterator[bytes]:
@@ -64,23 +64,25 @@ class _Source:
 
     def _more(self) -> bool:
         part = next(self.parts, None)
-        self.ready += part or b""
+        if part is not None:
+            self.ready, self.at = self.ready[self.at :] + part, 0
         return part is not None
 
     def read(self, size: int) -> bytes:
-        while len(self.ready) < size and self._more():
+        while len(self.ready) - self.at < size and self._more():
             pass
-        found, self.ready = self.ready[:size], self.ready[size:]
+        found = self.ready[self.at : self.at + size]
+        self.at += len(found)
         return found
 
     def readline(self) -> bytes:
-        end = self.ready.find(b"\n")
-        while end < 0 and self._more():
-            end = self.ready.find(b"\n")
-        return self.read(end + 1 if end >= 0 else len(self.ready))
+        while (end := self.ready.find(b"\n", self.at)) < 0 and self._more():
+            pass
+        return self.read((end + 1 if end >= 0 else len(self.ready)) - self.at)
 
     def back(self, data: bytes) -> None:
-        self.ready = data + self.ready
+        """Put back what was just read."""
+        self.at -= len(data)
 
     def starts(self, is_start: Callable[[bytes], object]) -> bool:
         """Whether an empty line and the start of a record follow, or nothing."""

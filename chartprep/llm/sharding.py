@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from chartprep.llm.common import pack, stored, unpack
 
 SLOTS = 4096
+#: Parts of a slot that a frequent text has to itself.
+SLOT_PARTS = 64
 MAP_SCHEMA = "version int, slot int, shard int, bytes long"
 #: Texts with slots of their own; part k of a text's rows goes to the slot in its row.
 OWN_SCHEMA = "text_hash long, part int, slot int"
@@ -32,18 +34,22 @@ def n_bytes() -> F.Column:
 
 
 def in_slots(docs: DataFrame, slots: int = SLOTS, own: DataFrame | None = None) -> DataFrame:
-    """`docs` with size, text_hash and virtual_slot, a hash of the text, so that equal texts keep together.
+    """`docs` with size, text_hash, virtual_slot and slot_part.
 
-    Texts listed in `own` (see `OWN_SCHEMA`) go to slots of their own instead, by a hash of the doc_id if
-    they have several. Neither depends on how many records there are.
+    The slot is a hash of the text, so that equal texts keep together.
+    Texts listed in `own` (see `OWN_SCHEMA`) go to slots of their own instead, by a hash of
+    the doc_id if they have several. Neither depends on how many records there are. A slot
+    of its own is dealt into parts, so that no task numbers all copies of a text.
     """
     rows = docs.withColumn("size", n_bytes()).withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     usual = F.pmod("text_hash", F.lit(slots)).cast("int")
     if own is None or own.isEmpty():
-        return rows.withColumn("virtual_slot", usual)
+        return rows.withColumn("virtual_slot", usual).withColumn("slot_part", F.lit(0))
     parts = F.array_sort(F.collect_list(F.struct("part", "slot")))["slot"].alias("own_slots")
     rows = rows.join(F.broadcast(own.groupBy("text_hash").agg(parts)), "text_hash", "left")
     part = F.pmod(F.xxhash64("doc_id"), F.size("own_slots")).cast("int")
+    dealt = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(SLOT_PARTS)).cast("int")
+    rows = rows.withColumn("slot_part", F.when(F.col("own_slots").isNotNull(), dealt).otherwise(0))
     return rows.withColumn("virtual_slot", F.coalesce(F.get("own_slots", part), usual)).drop("own_slots")
 
 
@@ -116,15 +122,16 @@ def new_version(docs: DataFrame, shards: int, previous: SlotMap | None = None, s
 def placed(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """`records` (from `in_slots`) with shard and slot, the record's gapless place in its shard from 0.
 
-    Records stand in order of virtual slot, doc_id and text; a shard's places are counted
-    slot by slot, so no task sorts a whole shard.
+    Records stand in order of virtual slot, its parts, doc_id and text; a shard's places are
+    counted part by part, so no task sorts a whole shard.
     """
-    counts = records.groupBy("virtual_slot").agg(F.count("*").alias("records"))
+    part = ["virtual_slot", "slot_part"]
+    counts = records.groupBy(*part).agg(F.count("*").alias("records"))
     of_map = slot_map.select(F.col("slot").alias("virtual_slot"), "shard")
-    before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = of_map.join(counts, "virtual_slot").select("virtual_slot", "shard", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32"))
-    return records.join(F.broadcast(starts), "virtual_slot").withColumn("slot", (F.col("start") + place - 1).cast("long")).drop("start")
+    before = Window.partitionBy("shard").orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = of_map.join(counts, "virtual_slot").select(*part, "shard", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("doc_id", "text_crc32"))
+    return records.join(F.broadcast(starts), part).withColumn("slot", (F.col("start") + place - 1).cast("long")).drop("start")
 
 
 def shard(docs: DataFrame, shards: int, slots: int = SLOTS, previous: SlotMap | None = None) -> DataFrame:
