@@ -81,8 +81,11 @@ class _Source:
         return self.read((end + 1 if end >= 0 else len(self.ready)) - self.at)
 
     def back(self, data: bytes) -> None:
-        """Put back what was just read."""
-        self.at -= len(data)
+        """Put back what was just read, part of which may be gone from `ready`."""
+        if len(data) <= self.at:
+            self.at -= len(data)
+        else:
+            self.ready, self.at = data + self.ready[self.at :], 0
 
     def starts(self, is_start: Callable[[bytes], object]) -> bool:
         """Whether an empty line and the start of a record follow, or nothing."""

@@ -36,10 +36,10 @@ def n_bytes() -> F.Column:
 def in_slots(docs: DataFrame, slots: int = SLOTS, own: DataFrame | None = None) -> DataFrame:
     """`docs` with size, text_hash, virtual_slot and slot_part.
 
-    The slot is a hash of the text, so that equal texts keep together.
-    Texts listed in `own` (see `OWN_SCHEMA`) go to slots of their own instead, by a hash of
-    the doc_id if they have several. Neither depends on how many records there are. A slot
-    of its own is dealt into parts, so that no task numbers all copies of a text.
+    The slot is a hash of the text, so that equal texts keep together. Texts listed in
+    `own` (see `OWN_SCHEMA`) go to slots of their own instead, by a hash of the doc_id if
+    they have several. Neither depends on how many records there are. A slot of its own is
+    dealt into parts, so that no task numbers all copies of a text.
     """
     rows = docs.withColumn("size", n_bytes()).withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     usual = F.pmod("text_hash", F.lit(slots)).cast("int")
