@@ -1,22 +1,16 @@
 """Merge typed deliveries into a cleaned table keyed by source file.
 
 A source file may be delivered more than once; only its latest delivery (greatest
-landed_at, ties to the greater file_id) may appear in the table. The table is stored
-in `bucket` partitions, a hash of source_file, so a merge reads the deliveries of
-the buckets it touches (three columns, pruned by partition) and rewrites just those
-buckets with dynamic partition overwrite. Merging deliveries in any order, or the same
-deliveries again, leaves the same table.
+landed_at, ties to the greater file_id) may appear in the table. A merge writes the
+cleaned lines of what arrived as new files and then adds the deliveries to a small index;
+it rewrites nothing. Readers take the lines of each source file's winning delivery, so a
+small re-delivery to a huge table costs its own lines only, a merge that fails before its
+index rows are written has no effect, and merging deliveries in any order, or the same
+ones again, gives the same table.
 
 Which deliveries arrive is taken from the manifest rows, not from the cleaned lines: a
 re-delivery whose lines all fail the rules, or that has no lines, still replaces the
-earlier one. Each bucket holds, beside its lines, one marker row per source file naming
-the winning delivery (`is_delivery` true, line columns NULL), so a later merge of an
-older delivery knows it lost even when the winner left no lines. Markers are rewritten
-with their bucket and never read as lines.
-
-The rows a merge writes are computed from the files it overwrites, so they are
-checkpointed to the shared folder first: the rewrite never reads a file it replaces,
-and a lost executor recomputes from the checkpoint rather than from deleted files.
+earlier one.
 """
 
 from __future__ import annotations
@@ -24,15 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartprep.context import cut_lineage, path_exists
+from chartprep.context import path_exists
 from chartprep.plans.cleanings import STRICT_COLUMNS, strict_distinct_rows, strict_from_distinct
 
-BUCKETS = 64
 DELIVERY_COLUMNS = ["source_file", "file_id", "landed_at"]
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
+#: Names a delivery's lines: it may be merged more than once.
+_KEY = ["source_file", "file_id", "merge"]
 
 
 def _latest(deliveries: DataFrame) -> DataFrame:
@@ -53,57 +44,25 @@ def clean_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def merge(
-    spark: SparkSession, table_path: str, lines: DataFrame, files: DataFrame, buckets: int = BUCKETS
-) -> None:
-    """Merge deliveries (their raw lines and manifest rows) into the table at `table_path`."""
-    arriving = files.select(*DELIVERY_COLUMNS).distinct().withColumn("bucket", _bucket(buckets))
-    incoming = cut_lineage(
-        clean_deliveries(lines, files).withColumn("bucket", _bucket(buckets)).withColumn("is_delivery", F.lit(False))
-    )
-    touched = arriving.select("bucket").distinct()
-    stored_columns = ["bucket", "is_delivery", "source_file", "landed_at", *STRICT_COLUMNS]
-    if not path_exists(spark, table_path):
-        current = incoming.select(*stored_columns).limit(0)
-        seen = current.select(*DELIVERY_COLUMNS)
-    elif "is_delivery" in spark.read.parquet(table_path).columns:
-        current = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
-        seen = current.where(F.col("is_delivery")).select(*DELIVERY_COLUMNS)
-    else:
-        # A table written before delivery markers: every row is a line and its deliveries
-        # are those with lines. All buckets are rewritten once, so no file keeps the old layout.
-        current = spark.read.parquet(table_path).withColumn("is_delivery", F.lit(False))
-        seen = current.select(*DELIVERY_COLUMNS).distinct()
-    winners = _latest(seen.unionByName(arriving.select(*DELIVERY_COLUMNS)))
-    # A delivery merged again comes from the incoming side only.
-    stored = current.where(~F.col("is_delivery")).join(
-        arriving.select("source_file", "file_id"), ["source_file", "file_id"], "left_anti"
-    )
-    kept = stored.select(*stored_columns).unionByName(incoming.select(*stored_columns)).join(
-        winners.select("source_file", "file_id"), ["source_file", "file_id"], "left_semi"
-    )
-    markers = winners.select(
-        _bucket(buckets).alias("bucket"),
-        F.lit(True).alias("is_delivery"),
-        "source_file",
-        "landed_at",
-        *[
-            (F.col("file_id") if c == "file_id" else F.lit(None).cast(incoming.schema[c].dataType)).alias(c)
-            for c in STRICT_COLUMNS
-        ],
-    )
-    rewritten = cut_lineage(kept.select(*stored_columns).unionByName(markers))
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+def merge(spark: SparkSession, table_path: str, lines: DataFrame, files: DataFrame) -> None:
+    """Merge deliveries (their raw lines and manifest rows) into the table at `table_path`.
+
+    One merge may run at a time.
+    """
+    index = f"{table_path}/deliveries"
+    number = 1
+    if path_exists(spark, index):
+        number += spark.read.parquet(index).agg(F.max("merge")).first()[0] or 0
+    cleaned = clean_deliveries(lines, files).drop("landed_at")
+    cleaned.write.mode("overwrite").parquet(f"{table_path}/lines/merge={number}")
+    arrived = files.select(*DELIVERY_COLUMNS).distinct().withColumn("merge", F.lit(number).cast("long"))
+    arrived.coalesce(1).write.mode("append").parquet(index)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table: source_file followed by the strict columns."""
-    table = spark.read.parquet(table_path)
-    if "is_delivery" in table.columns:
-        table = table.where(~F.col("is_delivery"))
-    return table.select("source_file", *STRICT_COLUMNS)
+    index = spark.read.parquet(f"{table_path}/deliveries")
+    latest = index.groupBy("source_file").agg(F.max(F.struct("landed_at", "file_id", "merge")).alias("last"))
+    latest = latest.select("source_file", "last.file_id", "last.merge")
+    lines = spark.read.parquet(f"{table_path}/lines").withColumn("merge", F.col("merge").cast("long"))
+    return lines.join(latest, _KEY, "left_semi").select("source_file", *STRICT_COLUMNS)

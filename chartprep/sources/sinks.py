@@ -105,6 +105,12 @@ def create_view(
     return spark.table(view)
 
 
+def create_view_of_files(spark: SparkSession, view: str, path: str, columns: Sequence[str]) -> None:
+    """Create or replace a view over chosen columns of the Parquet files in a folder, later ones included."""
+    chosen = ", ".join(map(_quoted, columns))
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote_ident(view)} AS SELECT {chosen} FROM parquet.{_quoted(path)}")
+
+
 # Writer settings for CSV exports: a header, quotes doubled inside quoted fields, and
 # leading or trailing spaces kept (Spark's CSV writer trims them by default).
 CSV_EXPORT_OPTIONS = {

@@ -1,29 +1,33 @@
 """The two cleanings as streaming queries over landed typed chart lines.
 
-Lines may arrive in any order and batch size, weeks after their chart week, and
-none is dropped as late. Each cleaning deduplicates exactly where its batch form
-does, with `dropDuplicates` over every column: Spark keeps the rows seen so far in
-the checkpointed state store, so an exact copy arriving in a later batch is still
-dropped, and a restart resumes from the last committed batch. Everything after
-the deduplication is row-wise. The cleaned rows go to a file-backed table sink,
-whose commit log makes the output exactly-once.
-
-State grows with the number of distinct lines; on a cluster the RocksDB state
-store provider keeps it on local disks instead of the executors' heaps.
+Lines may arrive in any order and batch size, weeks after their chart week, and none is
+dropped as late. file_id is part of every line, so a copy can only follow within its file.
+Each batch is therefore deduplicated by itself, then compared with digests of the lines
+that its own files brought earlier. The digests lie in the checkpoint folder by file, so a
+batch reads those of the files it touches, and the stream keeps no state in memory. A
+batch replaces what an earlier attempt at it wrote, so each line counts once however often
+the stream is stopped and restarted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from chartprep import schema as S
+from chartprep.context import cut_lineage, path_exists
 from chartprep.functions import is_dirty_counter_strict
 from chartprep.operators import cleaning as C
 from chartprep.plans.cleanings import lenient_from_distinct, strict_from_distinct
+from chartprep.sources.sinks import create_view_of_files
+from chartprep.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
 #: Spark passes over files this much older than the newest one it has seen; late files must not be.
 MAX_FILE_AGE = "36500d"
+#: Folders that the digests of seen lines are dealt to, by file.
+PARTS = 256
 
 
 def read_landed_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,48 +38,61 @@ def read_landed_lines(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(path)
 
 
-def strict_stream(lines: DataFrame) -> DataFrame:
-    """Strict cleaning of a stream of raw chart lines."""
-    trimmed = C.trim_names(lines)
-    kept = trimmed.where(~is_dirty_counter_strict(C.q(S.STREAMS)))
-    return strict_from_distinct(kept.dropDuplicates())
+def _with_digest(lines: DataFrame) -> DataFrame:
+    """`lines` with two hashes of all columns, which also tell where a line has NULL, and their file's part."""
+    columns = [C.q(c) for c in lines.columns]
+    whole = [*columns, *(c.isNull() for c in columns)]
+    digest = F.struct(F.xxhash64(*whole).alias("a"), F.xxhash64(F.lit(1), *whole).alias("b"))
+    part = F.pmod(F.xxhash64("file_id"), F.lit(PARTS)).cast("int")
+    return lines.withColumns({"digest": digest, "part": part})
+
 
+def unseen_lines(lines: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The distinct `lines` of a batch that no earlier batch had, whose digests are now stored."""
+    fresh = cut_lineage(_with_digest(lines.distinct()))
+    if path_exists(lines.sparkSession, seen_path):
+        parts = [r.part for r in fresh.select("part").distinct().collect()]
+        seen = lines.sparkSession.read.parquet(seen_path).filter(F.col("part").isin(parts) & (F.col(BATCH_COLUMN) < batch_id))
+        same = fresh["file_id"].eqNullSafe(seen["file_id"]) & (fresh["digest"] == seen["digest"])
+        fresh = cut_lineage(fresh.join(seen, same, "left_anti"))
+    digests = fresh.select("file_id", "digest", "part", F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
+    writer = digests.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("part", BATCH_COLUMN).parquet(seen_path)
+    return fresh.drop("digest", "part")
 
-def lenient_stream(lines: DataFrame) -> DataFrame:
-    """Lenient cleaning of a stream of raw chart lines (names trimmed after the
-    deduplication, so copies differing only in padding both stay)."""
-    kept = lines.where(~is_dirty_counter_strict(C.q(S.STREAMS)))
-    return lenient_from_distinct(kept.dropDuplicates())
 
+def _run(
+    lines: DataFrame, prepare: Callable, finish: Callable, table: str, path: str, checkpoint: str
+) -> DataFrame:
+    """Clean every landed line not yet processed; `table` becomes a view of all cleaned lines, which are returned."""
+    spark = lines.sparkSession
+    schema = finish(prepare(spark.createDataFrame([], S.RAW_SCHEMA))).schema
 
-def start_to_table(
-    cleaned: DataFrame, table: str, path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Append the cleaned stream to a table stored at `path`, with progress in `checkpoint`."""
-    writer = (
-        cleaned.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", path)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.toTable(table)
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        kept = prepare(batch).where(~is_dirty_counter_strict(C.q(S.STREAMS)))
+        write_batch(finish(unseen_lines(kept, f"{checkpoint}/seen", batch_id)), path, batch_id)
+
+    if not path_exists(spark, path):  # so that a stream without lines leaves an empty table
+        spark.createDataFrame([], schema).write.parquet(f"{path}/{BATCH_COLUMN}=-1")
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(clean)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    create_view_of_files(spark, table, path, schema.names)
+    return read_batches(spark, path, schema).select(*map(C.q, schema.names))
 
 
 def run_strict(
     spark: SparkSession, source: str, table: str, path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Process every landed file not yet processed, then return the cleaned table."""
-    q = start_to_table(strict_stream(read_landed_lines(spark, source, files_per_batch)), table, path, checkpoint)
-    q.awaitTermination()
-    return spark.read.parquet(path)
+    """Strictly clean every landed file not yet processed, then return the cleaned table."""
+    lines = read_landed_lines(spark, source, files_per_batch)
+    return _run(lines, C.trim_names, strict_from_distinct, table, path, checkpoint)
 
 
 def run_lenient(
     spark: SparkSession, source: str, table: str, path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Process every landed file not yet processed, then return the cleaned table."""
-    q = start_to_table(lenient_stream(read_landed_lines(spark, source, files_per_batch)), table, path, checkpoint)
-    q.awaitTermination()
-    return spark.read.parquet(path)
+    """Leniently clean every landed file not yet processed, then return the cleaned table.
+
+    Names are trimmed after the deduplication, so copies differing only in padding both stay."""
+    lines = read_landed_lines(spark, source, files_per_batch)
+    return _run(lines, lambda rows: rows, lenient_from_distinct, table, path, checkpoint)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ def test_merge_order_and_reruns_do_not_matter(spark, sf, scratch_dir):
     # newest deliveries first, one at a time, then everything again
     for fid in ids:
         one = files.where(F.col("file_id") == fid)
-        deliveries.merge(spark, path, raw.where(F.col("file_id") == fid), one, buckets=4)
-    deliveries.merge(spark, path, raw, files, buckets=4)
+        deliveries.merge(spark, path, raw.where(F.col("file_id") == fid), one)
+    deliveries.merge(spark, path, raw, files)
     assert_same_rows(deliveries.read_merged(spark, path), duck_query(sf, warehouse.UPSERT_REDELIVERED_FILES_SQL))
 
 
@@ -74,21 +75,23 @@ def test_redelivery_without_clean_lines_still_replaces(spark, scratch_dir, order
         ids = groups[g]
         deliveries.merge(
             spark, path, lines.where(F.col("file_id").isin(ids)),
-            manifest.where(F.col("file_id").isin(ids)), buckets=4,
+            manifest.where(F.col("file_id").isin(ids)),
         )
     assert _merged_files(spark, path) == [("c", 5)]
 
 
-def test_table_without_markers_is_migrated(spark, scratch_dir):
-    # A table in the layout written before delivery markers: lines only.
-    lines = _raw(spark, [{"file_id": 1}, {"file_id": 3}, {"file_id": 2, "streams": "n/a"}])
-    manifest = _manifest(spark, [("a", 1, 1), ("b", 3, 1), ("a", 2, 3)])
-    path = os.path.join(scratch_dir, "merged")
-    old = deliveries.clean_deliveries(lines.where(F.col("file_id") != 2), manifest.where(F.col("file_id") != 2))
-    old.withColumn("bucket", F.pmod(F.xxhash64("source_file"), F.lit(4)).cast("int")).write.partitionBy(
-        "bucket"
-    ).parquet(path)
-    deliveries.merge(spark, path, lines.where(F.col("file_id") == 2), manifest.where(F.col("file_id") == 2), buckets=4)
-    assert _merged_files(spark, path) == [("b", 3)]
-    assert "is_delivery" in spark.read.parquet(path).columns
-    assert spark.read.parquet(path).where(F.col("is_delivery").isNull()).count() == 0
+def test_a_small_redelivery_touches_no_other_file(spark, sf, scratch_dir):
+    raw = read_table(spark, sf, "raw_tracks")
+    files = read_table(spark, sf, "export_files").where(F.col("file_format") == "parquet")
+    deliveries.merge(spark, scratch_dir, raw, files)
+    content = lambda: {p: (p.stat().st_mtime_ns, p.read_bytes()) for p in pathlib.Path(scratch_dir).rglob("*.parquet")}
+    before = content()
+    again = files.orderBy("file_id").limit(1).selectExpr("source_file", "9000L as file_id", "timestamp'2030-01-01' as landed_at")
+    deliveries.merge(spark, scratch_dir, _raw(spark, [{"file_id": 9000}]), again)
+    assert {p: c for p, c in content().items() if p in before} == before
+    replaced = again.first().source_file
+    rows = deliveries.read_merged(spark, scratch_dir)
+    assert [r.file_id for r in rows.where(F.col("source_file") == replaced).collect()] == [9000]
+    # lines whose merge broke off before its deliveries were listed do not count
+    rows.write.parquet(f"{scratch_dir}/lines/merge=3")
+    assert deliveries.read_merged(spark, scratch_dir).count() == rows.count()
