@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from chartprep.jobs import audits, distributions, landing, profiles, reports, steps, tracks, warehouse
+from chartprep.jobs import audits, dashboards, distributions, landing, profiles, reports, steps, tracks, warehouse
 
 REPORTS = {
     "dedup-rows": steps.dedup_rows,
@@ -60,6 +60,9 @@ REPORTS = {
     "implausible-streams": tracks.implausible_stream_counts,
     "feature-correlations": tracks.feature_correlations,
     "mood-clusters": tracks.mood_clusters,
+    "dashboard-cube": dashboards.dashboard_cube,
+    "weekly-drift": dashboards.weekly_drift,
+    "market-breakouts": dashboards.market_breakouts,
     "csv-vs-typed": landing.csv_vs_typed_consistency,
 }
 
@@ -78,6 +81,10 @@ def main(argv: list[str] | None = None) -> int:
 
     p.add_argument("--quarantine", default="chart_quarantine_publisher_lines", help="table for malformed CSV lines")
 
+    p = sub.add_parser("repaired-load", help="mend spellings, clean strictly, replace the table and list the repairs")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--table", default=f"{warehouse.WAREHOUSE_DB}.cleaned_tracks_repaired")
+
     p = sub.add_parser("landing-zone-load", help="clean the latest delivery of every landed file, replace the table")
     p.add_argument("--tables", required=True)
     p.add_argument("--table", default=f"{warehouse.WAREHOUSE_DB}.cleaned_tracks_by_file")
@@ -133,6 +140,8 @@ def main(argv: list[str] | None = None) -> int:
             sinks.save(cleaned, args.format, dict(o.split("=", 1) for o in args.option))
         else:
             warehouse.load_cleaned(spark, cleaned, args.table)
+    elif args.command == "repaired-load":
+        warehouse.repaired_strict_load(spark, args.tables, table=args.table)
     elif args.command == "landing-zone-load":
         landing.landing_zone_load(spark, args.tables, table=args.table)
     elif args.command == "incremental-load":

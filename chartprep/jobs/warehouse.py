@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chartprep.context import cut_lineage, new_run_path, read_table, state_path
 from chartprep.jobs.sql_fragments import LENIENT_CTE, LENIENT_SELECT, STRICT_CTE, STRICT_SELECT
+from chartprep.operators.repairs import repair, repairs
 from chartprep.plans.cleanings import clean_lenient, clean_strict
 from chartprep.sources import sinks
 
@@ -74,6 +75,35 @@ def clean_strict_load(
 CLEAN_STRICT_LOAD_SQL = f"WITH {STRICT_CTE}\nSELECT {STRICT_SELECT} FROM strict"
 
 
+def repaired_strict_load(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = f"{WAREHOUSE_DB}.cleaned_tracks_repaired",
+    repairs_table: str = "chart_repairs",
+) -> DataFrame:
+    """The strict load after mending values that only their spelling makes invalid.
+
+    Every repair is listed in `repairs_table` with its file, column, old and new value.
+    """
+    raw = read_table(spark, tables_dir, "raw_tracks")
+    sinks.replace_table(repairs(raw), repairs_table, path=state_path(spark, "quarantine", repairs_table))
+    return load_strict(spark, repair(raw), table)
+
+
+_ENDS = "' ' || chr(9) || chr(160)"
+_COUNTER = f"regexp_replace(trim(streams, {_ENDS}), '\\.0$', '')"
+_KEY = f"trim(\"key\", {_ENDS})"
+REPAIRED_STRICT_LOAD_SQL = f"""
+WITH named AS (SELECT *, replace(upper({_KEY}[1]) || {_KEY}[2:], '♭', 'b') AS k, lower(trim("mode", {_ENDS})) AS m FROM raw_tracks),
+repaired AS (SELECT * EXCLUDE (k, m) REPLACE (
+  CASE WHEN regexp_full_match({_COUNTER}, '[0-9]{{1,3}}(,[0-9]{{3}})+') THEN replace({_COUNTER}, ',', '') ELSE {_COUNTER} END AS streams,
+  CASE k WHEN 'Db' THEN 'C#' WHEN 'Eb' THEN 'D#' WHEN 'Gb' THEN 'F#' WHEN 'Ab' THEN 'G#' WHEN 'Bb' THEN 'A#' ELSE k END AS "key",
+  CASE WHEN m IN ('major', 'maj') THEN 'Major' WHEN m IN ('minor', 'min') THEN 'Minor' ELSE trim("mode", {_ENDS}) END AS "mode") FROM named),
+{STRICT_CTE.replace('FROM raw_tracks', 'FROM repaired')}
+SELECT {STRICT_SELECT} FROM strict
+"""
+
+
 def export_lenient(raw: DataFrame, csv_path: str) -> None:
     """Clean `raw` leniently and write the rows as CSV to `csv_path`, replacing what was there."""
     sinks.export_csv(clean_lenient(raw), csv_path)
