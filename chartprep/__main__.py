@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from chartprep.jobs import audits, dashboards, distributions, landing, profiles, reports, steps, tracks, warehouse
+from chartprep.jobs import audits, dashboards, distributions, forecasts, landing, profiles, reports, steps, tracks, warehouse
 
 REPORTS = {
     "dedup-rows": steps.dedup_rows,
@@ -62,6 +62,7 @@ REPORTS = {
     "mood-clusters": tracks.mood_clusters,
     "dashboard-cube": dashboards.dashboard_cube,
     "weekly-drift": dashboards.weekly_drift,
+    "streams-forecast": forecasts.streams_forecast,
     "market-breakouts": dashboards.market_breakouts,
     "csv-vs-typed": landing.csv_vs_typed_consistency,
 }

@@ -20,7 +20,7 @@ MODE_SPELLINGS = {"major": "Major", "maj": "Major", "minor": "Minor", "min": "Mi
 
 def _stripped(column: str) -> Column:
     """Text without spaces, tabs and no-break spaces at its ends."""
-    return F.regexp_replace(column, "^[ \t ]+|[ \t ]+\\z", "")
+    return F.regexp_replace(column, "^[ \t\u00a0]+|[ \t\u00a0]+\\z", "")
 
 
 def _looked_up(names: dict[str, str], text: Column, otherwise: Column) -> Column:
