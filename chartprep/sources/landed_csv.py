@@ -53,36 +53,8 @@ def lines_from_table(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", text.alias("text"), blank.alias("is_blank"))
 
 
-def lines_from_files(files: DataFrame, file_id: Column) -> DataFrame:
-    """Whole files (a binary `content` column, as the binaryFile source gives) -> the
-    same decoded lines as `lines_from_table`, numbered from 1.
-
-    The file_id column expression tells which delivery a file is, usually taken from
-    its path. A trailing line ending does not start another line.
-    """
-    text = _decode(F.col("content"))
-    parts = F.split(text, "\n", -1)
-    exploded = files.select(
-        file_id.cast("long").alias("file_id"),
-        F.posexplode(parts).alias("pos", "raw"),
-        F.size(parts).alias("n"),
-        F.endswith(text, F.lit("\n")).alias("ends_nl"),
-    )
-    kept = exploded.where(~((F.col("pos") == F.col("n") - 1) & F.col("ends_nl")))
-    has_ending = (F.col("pos") < F.col("n") - 1)
-    stripped = F.regexp_replace(F.col("raw"), r"\r$", "")
-    line_no = (F.col("pos") + 1).cast("long")
-    text_out = F.when(line_no == 1, F.regexp_replace(stripped, "^" + BOM, "")).otherwise(stripped)
-    return kept.select(
-        "file_id",
-        line_no.alias("line_no"),
-        text_out.alias("text"),
-        (has_ending & (stripped == "")).alias("is_blank"),
-    )
-
-
-def lines_from_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """CSV files under `path` -> the same decoded lines as `lines_from_table`, with their `path`, and the first line of each.
+def lines_from_text(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """CSV files under one or more paths -> the same decoded lines as `lines_from_table`, with their `path`, and the first line of each.
 
     Files are read as text that Spark splits, so no task holds a whole file. Lines are
     numbered from their place in a split and the lines of the splits before it. A file_id
@@ -269,17 +241,6 @@ def encoding_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Whole landed files under a folder, as (path, content) rows."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
-
-
 def delivery_id_from_path(path: Column, key: str = "delivery") -> Column:
     """The delivery id carried in a landing path segment `<key>=<id>`."""
     return F.regexp_extract(path, rf"{key}=(\d+)", 1).cast("long")
