@@ -65,36 +65,53 @@ def mix(docs: DataFrame, weights: tuple[float, ...], budget: float, max_epochs:
     many whole times as its target allows; what is left is filled with one more copy of
     documents in a seeded order, the last of which is taken in part. Adds size,
     source_size, target (its source's) and taken, in place of columns so named. Documents without words take none; rows
-    that are alike in id and size may swap places. NULL is a source of its own.
+    that are alike in id and size share what the last of them takes. NULL is a source of its own.
     """
     own = ("doc_id", "source", "text")
-    rows = pack(docs, *own).withColumn("size", n_words())
-    place = F.xxhash64(F.lit(seed), "doc_id", "size")
-    rows = rows.withColumn("place", place).withColumn("slice", F.pmod("place", F.lit(SLICES)))
-    slices = stored(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "mix_slices")
+    place = F.xxhash64(F.lit(seed), "doc_id")
+    rows = pack(docs, *own).withColumn("place", place).withColumn("slice", F.pmod("place", F.lit(SLICES)).cast("int"))
+    sized = rows.select("source", "place", "slice", n_words().alias("size"))
+    slices = stored(sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "mix_slices")
     sources = stored(ranked_weights(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights), "mix_sources")
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    targets = stored(water_fill(sources, budget * total, max_epochs), "mix_targets")
-    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.round(F.col("target")) - whole * F.col("source_size") - F.coalesce(F.sum("slice_size").over(before), F.lit(0))
-    same = targets.withColumnRenamed("source", "of_source")
-    plan = slices.join(same, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        F.col("source").alias("of_source"), F.col("slice").alias("of_slice"),
-        "source_size", "target", whole.cast("long").alias("whole"), rest.cast("long").alias("rest"),
-    )
-    within = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    found = join_counted(
-        rows, stored(plan, "mix_plan"),
-        F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")), "inner",
-    )
-    left = F.col("rest") - F.coalesce(F.sum("size").over(within), F.lit(0))
-    taken = F.col("whole") * F.col("size") + F.greatest(F.least(left, F.col("size")), F.lit(0))
-    return found.withColumn("taken", taken.cast("long")).select(
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    targets = water_fill(sources, budget * total, max_epochs).withColumn("whole", whole)
+    targets = targets.withColumn("part", (F.round("target") - F.col("whole") * F.col("source_size")).cast("long"))
+    targets = stored(targets.withColumnRenamed("source", "of_source").drop("weight"), "mix_targets")
+    plan = stored(_with_ends(sized, slices, targets), "mix_plan")
+    found = join_counted(rows.withColumn("size", n_words()), plan, F.col("source").eqNullSafe(F.col("of_source")), "inner")
+    at_end = F.col("slice") == F.col("end_slice")
+    before = F.struct("place", "size") < F.struct("end_place", "end_size")
+    same = (F.col("place") == F.col("end_place")) & (F.col("size") == F.col("end_size"))
+    more = F.when((F.col("slice") < F.col("end_slice")) | (at_end & before), F.col("size")).when(at_end & same, F.col("end_words")).otherwise(0)
+    return found.withColumn("taken", (F.col("whole") * F.col("size") + more).cast("long")).select(
         *unpack(docs.columns, *own, added=("size", "source_size", "target", "taken"))
     )
 
 
+def _with_ends(sized: DataFrame, slices: DataFrame, targets: DataFrame) -> DataFrame:
+    """`targets` with the document at which each source's last, partial copy ends.
+
+    Slices are taken in order, and documents by their place in them. So a source's sums of
+    slices name the slice where its `part` ends, and only that one is looked into; all
+    other documents are decided by their slice alone, and no text is shuffled.
+    """
+    of_source = F.col("source").eqNullSafe(F.col("of_source"))
+    before = lambda c, *order: F.coalesce(F.sum(c).over(Window.partitionBy("source").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = slices.withColumn("before", before("slice_size", "slice")).join(targets, of_source)
+    ends = sums.filter("before <= part and part < before + slice_size")
+    ends = stored(ends.select("of_source", F.col("slice").alias("end_slice"), (F.col("part") - F.col("before")).alias("left")), "mix_ends")
+    inside = join_counted(sized, ends, of_source & (F.col("slice") == F.col("end_slice")), "inner")
+    inside = inside.groupBy("source", "end_slice", "left", "place", "size").agg(F.count("*").alias("alike"))
+    inside = inside.withColumn("words", F.col("size") * F.col("alike")).withColumn("before", before("words", "place", "size"))
+    last = inside.filter("before <= left and left < before + words").select(
+        "source", "end_slice", F.col("place").alias("end_place"), F.col("size").alias("end_size"),
+        F.expr("(left - before) div alike").alias("end_words"),
+    )
+    found = targets.join(last, of_source, "left").drop("source")
+    return found.withColumn("end_slice", F.coalesce("end_slice", F.when(F.col("part") > 0, SLICES).otherwise(0)))
+
+
 def copies(mixed: DataFrame) -> DataFrame:
     """The rows of a mix written out: a document once for each whole time it is taken.
 
