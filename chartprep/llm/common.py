@@ -21,13 +21,13 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` written once to the shared folder and read back.
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
+    """`df` written once to the shared folder, with the writer's `options`, and read back.
 
     Later steps start from the files, so a lost executor costs only its own tasks.
     """
     path = new_run_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

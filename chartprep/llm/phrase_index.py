@@ -23,6 +23,9 @@ _WORD_BYTES = bytes(
 )
 BLOCK_WORDS = 1 << 18
 QUERY_BYTES = 16 << 20
+#: A row of the index has over a megabyte. Left to itself, Parquet puts a hundred rows or more
+#: in a page, and compresses and reads it whole in memory outside the executors' heap.
+INDEX_PAGES = {"parquet.page.size.row.check.min": "1", "parquet.block.row.count.limit": "8"}
 
 INDEX_SCHEMA = (
     "block string, doc_ids array<bigint>, doc_starts binary, terms binary, term_starts binary, positions binary"
@@ -92,7 +95,7 @@ def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_index(docs: DataFrame) -> DataFrame:
     """The stored index of all rows of `docs` (doc_id: long, text); a NULL text has no words."""
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return stored(rows.mapInArrow(_index_rows, INDEX_SCHEMA), "phrase_index")
+    return stored(rows.mapInArrow(_index_rows, INDEX_SCHEMA), "phrase_index", INDEX_PAGES)
 
 
 class _Block:
