@@ -10,8 +10,6 @@ from chartprep.context import new_run_path
 from chartprep.schema import RAW_FEATURES
 from chartprep.streaming import cleaning, monitors
 
-FILES_PER_BATCH = 8
-
 
 def _source(tables_dir: str) -> str:
     """The table's path as a pattern, which a stream accepts for a single file as well as for a folder."""
@@ -21,19 +19,19 @@ def _source(tables_dir: str) -> str:
 def clean_strict_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strict cleaning kept current by a stream."""
     run, table = new_run_path(spark, "clean_strict_stream"), f"chart_strict_stream_{uuid.uuid4().hex[:8]}"
-    return cleaning.run_strict(spark, _source(tables_dir), table, f"{run}/table", f"{run}/checkpoint", FILES_PER_BATCH)
+    return cleaning.run_strict(spark, _source(tables_dir), table, f"{run}/table", f"{run}/checkpoint")
 
 
 def clean_lenient_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lenient cleaning kept current by a stream."""
     run, table = new_run_path(spark, "clean_lenient_stream"), f"chart_lenient_stream_{uuid.uuid4().hex[:8]}"
-    return cleaning.run_lenient(spark, _source(tables_dir), table, f"{run}/table", f"{run}/checkpoint", FILES_PER_BATCH)
+    return cleaning.run_lenient(spark, _source(tables_dir), table, f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_dirty_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and dirty counters per delivered file, counted as lines arrive."""
     run = new_run_path(spark, "stream_dirty_monitor")
-    lines = cleaning.read_landed_lines(spark, _source(tables_dir), FILES_PER_BATCH)
+    lines = cleaning.read_landed_lines(spark, _source(tables_dir))
     return monitors.run(monitors.dirty_counts_per_file(lines), f"{run}/changelog", f"{run}/checkpoint", ["file_id"])
 
 
@@ -47,7 +45,7 @@ FROM raw_tracks GROUP BY file_id
 def stream_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breaches of the value rules per chart week, counted as lines arrive."""
     run = new_run_path(spark, "stream_violation_counts")
-    lines = cleaning.read_landed_lines(spark, _source(tables_dir), FILES_PER_BATCH)
+    lines = cleaning.read_landed_lines(spark, _source(tables_dir))
     return monitors.run(monitors.violations_per_week(lines), f"{run}/changelog", f"{run}/checkpoint", ["chart_week"])
 
 

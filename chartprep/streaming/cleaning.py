@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chartprep import schema as S
 from chartprep.context import cut_lineage, path_exists
@@ -26,16 +27,25 @@ from chartprep.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
 #: Spark passes over files this much older than the newest one it has seen; late files must not be.
 MAX_FILE_AGE = "36500d"
+#: Bytes of new files that a batch takes unless it is told a number of files.
+BYTES_PER_BATCH = 256 << 20
 #: Folders that the digests of seen lines are dealt to, by file.
 PARTS = 256
 
 
+def landed_files(reader: DataStreamReader, files_per_batch: int | None = None) -> DataStreamReader:
+    """`reader` set to take landed files of any age, oldest first.
+
+    A batch takes `files_per_batch` files, or as many as make up `BYTES_PER_BATCH`: every
+    batch has a fixed cost, so their number should follow the data, not its files.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFileAge", MAX_FILE_AGE).option(*limit)
+
+
 def read_landed_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Typed chart-line files landing under `path`, as a stream with the declared schema."""
-    reader = spark.readStream.schema(S.RAW_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return landed_files(spark.readStream.schema(S.RAW_SCHEMA), files_per_batch).parquet(path)
 
 
 def _with_digest(lines: DataFrame) -> DataFrame:

@@ -33,11 +33,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def batch_writer(outputs: Sequence[tuple[Callable[[DataFrame], DataFrame], str]]):
     """A foreachBatch function that writes each (transform, path) output of a batch.
 
-    The batch is persisted while its outputs are written, so the source files are
-    read once per batch, and released afterwards.
+    With several outputs the batch is persisted while they are written, so the source
+    files are read once per batch, and released afterwards.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if len(outputs) == 1:
+            transform, path = outputs[0]
+            write_batch(transform(batch), path, batch_id)
+            return
         batch.persist()
         try:
             for transform, path in outputs:

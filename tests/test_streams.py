@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from chartprep.jobs import streams, warehouse
+from chartprep.streaming import cleaning
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -25,3 +28,13 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf, scratch_dir):
     assert_same_rows(
         streams.stream_dirty_monitor(spark, f"{scratch_dir}/parts"), duck_query(sf, streams.STREAM_DIRTY_MONITOR_SQL)
     )
+
+
+def test_batches_are_cut_by_size(spark, sf, scratch_dir, monkeypatch):
+    spark.read.parquet(f"{sf}/raw_tracks.parquet").repartition(3).write.parquet(f"{scratch_dir}/parts/raw_tracks.parquet")
+    for size, batches in ((1, 3), (1 << 30, 1)):
+        monkeypatch.setattr(cleaning, "BYTES_PER_BATCH", size)
+        monkeypatch.setattr(streams, "new_run_path", lambda *_: f"{scratch_dir}/{size}")
+        # copies of a line lie in several of the parts here
+        assert_same_rows(streams.clean_strict_stream(spark, f"{scratch_dir}/parts"), duck_query(sf, warehouse.CLEAN_STRICT_LOAD_SQL))
+        assert len([f for f in os.listdir(f"{scratch_dir}/{size}/checkpoint/commits") if f.isdigit()]) == batches
