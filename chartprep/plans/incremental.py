@@ -1,7 +1,7 @@
 """Incremental load of landed typed export files into the strict table.
 
-Each run loads the files that landed since the last run, oldest first, in batches of
-`files_per_batch`: the file source's checkpoint records which files are loaded, and
+Each run loads the files that landed since the last run, oldest first, in batches cut by
+size or by `files_per_batch`: the file source's checkpoint records which files are loaded, and
 `availableNow` makes the run stop once it has caught up, like a scheduled batch job.
 A file is read whole within one batch, and file_id is part of every row, so no
 duplicate spans two files: each batch is cleaned with the ordinary batch cleaning,
@@ -21,9 +21,9 @@ from chartprep.streaming.sinks import batch_writer, read_batches
 
 
 def load_new_files(
-    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    """Load every landed file not loaded before, `files_per_batch` files at a time."""
+    """Load every landed file not loaded before, `files_per_batch` files or a fixed number of bytes at a time."""
     lines = read_landed_lines(spark, landing, files_per_batch)
     (
         lines.writeStream.option("checkpointLocation", checkpoint)
