@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chartprep import schema as S
 from chartprep.context import cut_lineage
 from chartprep.sources import landed_csv as L
-from chartprep.streaming.cleaning import MAX_FILE_AGE
+from chartprep.streaming.cleaning import landed_files
 from chartprep.streaming.sinks import read_batches, write_batch
 
 # The fixed schema of Spark's binary file source, which reads no content unless asked for it.
@@ -28,10 +28,7 @@ def landed_paths(
 ) -> DataFrame:
     """A stream of the paths of files landing under `path`."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
-    reader = reader.option("maxFileAge", MAX_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path).select("path")
+    return landed_files(reader, files_per_batch).load(path).select("path")
 
 
 def start_ingest(
