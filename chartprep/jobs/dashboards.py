@@ -24,9 +24,9 @@ def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     chart week, release year, key and mode, and for every subtotal; `all` stands for a
     dimension that is summed over.
 
-    Lines merge by track before they are repeated for the subtotals, and again by track
-    and by artist within each, so that counting distinct names needs no sets and the grand
-    total comes from partial sums.
+    Lines merge by track and are dealt to tasks by artist before they are repeated for the
+    subtotals. Tracks and artists are then counted where they lie, and only the sums of
+    each task's cells are shuffled, not the repeated lines.
     """
     year = F.coalesce(F.year("released_date").cast("string"), F.lit("unknown"))
     rows = catalogue_lines(spark, tables_dir).select(
@@ -39,7 +39,7 @@ def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(*[(F.col(d) if kept else F.lit(ALL)).alias(d) for d, kept in zip(DIMENSIONS, subset)])
         for subset in product((True, False), repeat=len(DIMENSIONS))
     ]
-    repeated = merged.select(*names, "lines", "cents", F.inline(F.array(*subsets)))
+    repeated = merged.repartition("artist").select(*names, "lines", "cents", F.inline(F.array(*subsets)))
     sums = [F.sum("lines").alias("lines"), F.sum("cents").alias("cents")]
     by_track = repeated.groupBy(*DIMENSIONS, *names).agg(*sums)
     by_artist = by_track.groupBy(*DIMENSIONS, "artist").agg(*sums, F.count("*").alias("tracks"))

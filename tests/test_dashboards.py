@@ -42,3 +42,9 @@ def test_no_rows_give_no_rows(spark, sf, scratch_dir):
         spark.read.parquet(f"{sf}/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
     for job, _ in CASES:
         assert job(spark, scratch_dir).count() == 0
+
+
+def test_cube_shuffles_no_repeated_lines(spark, sf):
+    plan = dashboards.dashboard_cube(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    after_repeating = plan[: plan.index("Generate")]  # the plan begins with its last step
+    assert after_repeating.count("Exchange hashpartitioning") == 1
