@@ -3,8 +3,9 @@
 Lines may arrive in any order and batch size, weeks after their chart week, and none is
 dropped as late. file_id is part of every line, so a copy can only follow within its file.
 Each batch is therefore deduplicated by itself, then compared with digests of the lines
-that its own files brought earlier. The digests lie in the checkpoint folder by file, so a
-batch reads those of the files it touches, and the stream keeps no state in memory. A
+that its own files brought earlier. Only digests are compared and stored twice, never whole
+lines. They lie in the checkpoint folder by file, so a batch reads those of the files it
+touches, and the stream keeps no state in memory. A
 batch replaces what an earlier attempt at it wrote, so each line counts once however often
 the stream is stopped and restarted.
 """
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from chartprep import schema as S
@@ -29,6 +31,10 @@ from chartprep.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 MAX_FILE_AGE = "36500d"
 #: Bytes of new files that a batch takes unless it is told a number of files.
 BYTES_PER_BATCH = 256 << 20
+#: Lines seen before that are sent to every task; more are shuffled.
+MOST_BROADCAST = 1_000_000
+#: The type of a line's digest, which the files of a streamed table hold besides its columns.
+DIGEST = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 #: Folders that the digests of seen lines are dealt to, by file.
 PARTS = 256
 
@@ -48,27 +54,45 @@ def read_landed_lines(spark: SparkSession, path: str, files_per_batch: int | Non
     return landed_files(spark.readStream.schema(S.RAW_SCHEMA), files_per_batch).parquet(path)
 
 
+def _part() -> Column:
+    """The part of a line's file."""
+    return F.pmod(F.xxhash64("file_id"), F.lit(PARTS)).cast("int").alias("part")
+
+
 def _with_digest(lines: DataFrame) -> DataFrame:
-    """`lines` with two hashes of all columns, which also tell where a line has NULL, and their file's part."""
+    """`lines` with two hashes of all columns, which also tell where a line has NULL."""
     columns = [C.q(c) for c in lines.columns]
     whole = [*columns, *(c.isNull() for c in columns)]
-    digest = F.struct(F.xxhash64(*whole).alias("a"), F.xxhash64(F.lit(1), *whole).alias("b"))
-    part = F.pmod(F.xxhash64("file_id"), F.lit(PARTS)).cast("int")
-    return lines.withColumns({"digest": digest, "part": part})
+    return lines.withColumn("digest", F.struct(F.xxhash64(*whole).alias("a"), F.xxhash64(F.lit(1), *whole).alias("b")))
 
 
 def unseen_lines(lines: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """The distinct `lines` of a batch that no earlier batch had, whose digests are now stored."""
-    fresh = cut_lineage(_with_digest(lines.distinct()))
-    if path_exists(lines.sparkSession, seen_path):
-        parts = [r.part for r in fresh.select("part").distinct().collect()]
-        seen = lines.sparkSession.read.parquet(seen_path).filter(F.col("part").isin(parts) & (F.col(BATCH_COLUMN) < batch_id))
-        same = fresh["file_id"].eqNullSafe(seen["file_id"]) & (fresh["digest"] == seen["digest"])
-        fresh = cut_lineage(fresh.join(seen, same, "left_anti"))
-    digests = fresh.select("file_id", "digest", "part", F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
+    """The distinct `lines` of a batch that no earlier batch had, with their `digest`."""
+    spark = lines.sparkSession
+    fresh = _with_digest(lines.distinct())
+    if not path_exists(spark, seen_path):
+        return fresh
+    files = lines.select("file_id").distinct()
+    parts = [r.part for r in files.select(_part()).distinct().collect()]
+    seen = spark.read.parquet(seen_path).filter(F.col("part").isin(parts) & (F.col(BATCH_COLUMN) < batch_id))
+    seen = seen.join(F.broadcast(files.toDF("of")), F.col("file_id").eqNullSafe(F.col("of")), "left_semi")
+    arrived = _with_digest(lines).select("file_id", "digest")
+    again = cut_lineage(seen.select("file_id", "digest").join(arrived, _same_line(seen, arrived), "left_semi"))
+    if again.isEmpty():
+        return fresh
+    few = again.count() <= MOST_BROADCAST
+    return fresh.join(F.broadcast(again) if few else again, _same_line(fresh, again), "left_anti")
+
+
+def _same_line(a: DataFrame, b: DataFrame) -> Column:
+    return a["file_id"].eqNullSafe(b["file_id"]) & (a["digest"] == b["digest"])
+
+
+def store_digests(cleaned: DataFrame, seen_path: str, batch_id: int) -> None:
+    """Remember a batch's cleaned lines. Those that a rule dropped need no digest: it drops their copies too."""
+    digests = cleaned.select("file_id", "digest", _part(), F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
     writer = digests.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("part", BATCH_COLUMN).parquet(seen_path)
-    return fresh.drop("digest", "part")
 
 
 def _run(
@@ -77,10 +101,13 @@ def _run(
     """Clean every landed line not yet processed; `table` becomes a view of all cleaned lines, which are returned."""
     spark = lines.sparkSession
     schema = finish(prepare(spark.createDataFrame([], S.RAW_SCHEMA))).schema
+    written = T.StructType([*schema, T.StructField("digest", DIGEST), T.StructField(BATCH_COLUMN, T.LongType())])
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         kept = prepare(batch).where(~is_dirty_counter_strict(C.q(S.STREAMS)))
-        write_batch(finish(unseen_lines(kept, f"{checkpoint}/seen", batch_id)), path, batch_id)
+        seen = f"{checkpoint}/seen"
+        write_batch(finish(unseen_lines(kept, seen, batch_id)).select(*map(C.q, schema.names), "digest"), path, batch_id)
+        store_digests(spark.read.schema(written).parquet(path).filter(F.col(BATCH_COLUMN) == batch_id), seen, batch_id)
 
     if not path_exists(spark, path):  # so that a stream without lines leaves an empty table
         spark.createDataFrame([], schema).write.parquet(f"{path}/{BATCH_COLUMN}=-1")

@@ -38,3 +38,15 @@ def test_batches_are_cut_by_size(spark, sf, scratch_dir, monkeypatch):
         # copies of a line lie in several of the parts here
         assert_same_rows(streams.clean_strict_stream(spark, f"{scratch_dir}/parts"), duck_query(sf, warehouse.CLEAN_STRICT_LOAD_SQL))
         assert len([f for f in os.listdir(f"{scratch_dir}/{size}/checkpoint/commits") if f.isdigit()]) == batches
+
+
+@pytest.mark.parametrize("job,sql", [CASES[1]], ids=lambda c: getattr(c, "__name__", ""))
+def test_only_digests_are_kept_to_find_copies(spark, small, scratch_dir, monkeypatch, job, sql):
+    """The table arrives twice, in two batches; what is stored on the way holds no whole lines."""
+    for _ in range(2):
+        spark.read.parquet(f"{small}/raw_tracks.parquet").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/raw_tracks.parquet")
+    stored, store = [], cleaning.cut_lineage
+    monkeypatch.setattr(cleaning, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(cleaning, "cut_lineage", lambda df: stored.append(df.columns) or store(df))
+    assert_same_rows(job(spark, scratch_dir), duck_query(small, sql))
+    assert stored == [["file_id", "digest"]]
