@@ -40,7 +40,7 @@ def test_batches_are_cut_by_size(spark, sf, scratch_dir, monkeypatch):
         assert len([f for f in os.listdir(f"{scratch_dir}/{size}/checkpoint/commits") if f.isdigit()]) == batches
 
 
-@pytest.mark.parametrize("job,sql", [CASES[1]], ids=lambda c: getattr(c, "__name__", ""))
+@pytest.mark.parametrize("job,sql", CASES[:2], ids=lambda c: getattr(c, "__name__", ""))
 def test_only_digests_are_kept_to_find_copies(spark, small, scratch_dir, monkeypatch, job, sql):
     """The table arrives twice, in two batches; what is stored on the way holds no whole lines."""
     for _ in range(2):
