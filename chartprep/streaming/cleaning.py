@@ -3,11 +3,11 @@
 Lines may arrive in any order and batch size, weeks after their chart week, and none is
 dropped as late. file_id is part of every line, so a copy can only follow within its file.
 Each batch is therefore deduplicated by itself, then compared with digests of the lines
-that its own files brought earlier. Only digests are compared and stored twice, never whole
-lines. They lie in the checkpoint folder by file, so a batch reads those of the files it
-touches, and the stream keeps no state in memory. A
-batch replaces what an earlier attempt at it wrote, so each line counts once however often
-the stream is stopped and restarted.
+that its own files brought earlier. Only digests are shuffled, compared and stored for this;
+of whole lines, only those that have a copy in their batch are. The digests lie in the
+checkpoint folder by file, so a batch reads those of the files it touches, and the stream
+keeps no state in memory. A batch replaces what an earlier attempt at it wrote, so each line
+counts once however often the stream is stopped and restarted.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from chartprep.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 MAX_FILE_AGE = "36500d"
 #: Bytes of new files that a batch takes unless it is told a number of files.
 BYTES_PER_BATCH = 256 << 20
-#: Lines seen before that are sent to every task; more are shuffled.
+#: Digests of lines seen before, or with copies in a batch, that are sent to every task; for more, lines are shuffled.
 MOST_BROADCAST = 1_000_000
 #: The type of a line's digest, which the files of a streamed table hold besides its columns.
 DIGEST = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
@@ -66,16 +66,35 @@ def _with_digest(lines: DataFrame) -> DataFrame:
     return lines.withColumn("digest", F.struct(F.xxhash64(*whole).alias("a"), F.xxhash64(F.lit(1), *whole).alias("b")))
 
 
-def unseen_lines(lines: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+def distinct_lines(lines: DataFrame, copied_path: str, batch_id: int) -> DataFrame:
+    """The distinct `lines` of a batch with their `digest`.
+
+    Most lines have no copy, which their digests tell, so they stay in the tasks that read
+    them. Digests that occur again are written to `copied_path`; their lines are compared whole.
+    """
+    marked = _with_digest(lines)
+    digests = marked.groupBy("digest.a", "digest.b").count()
+    write_batch(digests.filter("count > 1").select(F.struct("a", "b").alias("digest")), copied_path, batch_id)
+    written = T.StructType([T.StructField("digest", DIGEST), T.StructField(BATCH_COLUMN, T.LongType())])
+    copied = lines.sparkSession.read.schema(written).parquet(copied_path).filter(F.col(BATCH_COLUMN) == batch_id).select("digest")
+    if copied.count() > MOST_BROADCAST:
+        return _with_digest(lines.distinct())
+    with_copies = marked.join(F.broadcast(copied), "digest", "left_semi").select(*marked.columns)
+    return marked.join(F.broadcast(copied), "digest", "left_anti").select(*marked.columns).union(with_copies.distinct())
+
+
+def unseen_lines(lines: DataFrame, seen_path: str, copied_path: str, batch_id: int) -> DataFrame:
     """The distinct `lines` of a batch that no earlier batch had, with their `digest`."""
     spark = lines.sparkSession
-    fresh = _with_digest(lines.distinct())
+    fresh = distinct_lines(lines, copied_path, batch_id)
     if not path_exists(spark, seen_path):
         return fresh
     files = lines.select("file_id").distinct()
     parts = [r.part for r in files.select(_part()).distinct().collect()]
     seen = spark.read.parquet(seen_path).filter(F.col("part").isin(parts) & (F.col(BATCH_COLUMN) < batch_id))
     seen = seen.join(F.broadcast(files.toDF("of")), F.col("file_id").eqNullSafe(F.col("of")), "left_semi")
+    if seen.isEmpty():
+        return fresh
     arrived = _with_digest(lines).select("file_id", "digest")
     again = cut_lineage(seen.select("file_id", "digest").join(arrived, _same_line(seen, arrived), "left_semi"))
     if again.isEmpty():
@@ -105,8 +124,8 @@ def _run(
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         kept = prepare(batch).where(~is_dirty_counter_strict(C.q(S.STREAMS)))
-        seen = f"{checkpoint}/seen"
-        write_batch(finish(unseen_lines(kept, seen, batch_id)).select(*map(C.q, schema.names), "digest"), path, batch_id)
+        seen, copied = f"{checkpoint}/seen", f"{checkpoint}/copied"
+        write_batch(finish(unseen_lines(kept, seen, copied, batch_id)).select(*map(C.q, schema.names), "digest"), path, batch_id)
         store_digests(spark.read.schema(written).parquet(path).filter(F.col(BATCH_COLUMN) == batch_id), seen, batch_id)
 
     if not path_exists(spark, path):  # so that a stream without lines leaves an empty table

@@ -50,3 +50,16 @@ def test_only_digests_are_kept_to_find_copies(spark, small, scratch_dir, monkeyp
     monkeypatch.setattr(cleaning, "cut_lineage", lambda df: stored.append(df.columns) or store(df))
     assert_same_rows(job(spark, scratch_dir), duck_query(small, sql))
     assert stored == [["file_id", "digest"]]
+
+
+def test_lines_without_copies_are_not_shuffled(spark, small, scratch_dir):
+    """Lines are told apart by digests; only those that have a copy are moved to meet it."""
+    lines = spark.read.parquet(f"{small}/raw_tracks.parquet").distinct().coalesce(1)
+    lines.write.parquet(f"{scratch_dir}/lines")
+    spark.read.parquet(f"{scratch_dir}/lines").limit(5).write.parquet(f"{scratch_dir}/copies")
+    twice = spark.read.parquet(f"{scratch_dir}/lines", f"{scratch_dir}/copies")
+    found = cleaning.distinct_lines(twice, f"{scratch_dir}/copied", 0)
+    assert sorted(map(repr, found.drop("digest").collect())) == sorted(map(repr, lines.collect()))
+    assert spark.read.parquet(f"{scratch_dir}/copied").count() == 5
+    alone = found._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in alone and "Aggregate" not in alone
