@@ -95,7 +95,8 @@ def unseen_lines(lines: DataFrame, seen_path: str, copied_path: str, batch_id: i
     seen = seen.join(F.broadcast(files.toDF("of")), F.col("file_id").eqNullSafe(F.col("of")), "left_semi")
     if seen.isEmpty():
         return fresh
-    arrived = _with_digest(lines).select("file_id", "digest")
+    known = F.broadcast(seen.select(F.col("file_id").alias("of")).distinct())
+    arrived = _with_digest(lines).select("file_id", "digest").join(known, F.col("file_id").eqNullSafe(F.col("of")), "left_semi")
     again = cut_lineage(seen.select("file_id", "digest").join(arrived, _same_line(seen, arrived), "left_semi"))
     if again.isEmpty():
         return fresh
