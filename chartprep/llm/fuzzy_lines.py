@@ -15,6 +15,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Lines of a large band that one task compares with others at a time.
 BLOCK = 500
+#: At most so many line ids, of 8 bytes each, are broadcast to leave out lines that share no band.
+BROADCAST_IDS = 3_000_000
+#: Shingles of a line that are hashed in one row.
+STEP = 4
 #: Numbers of 64 bits in a map of a line's shingles; a power of two.
 MAP_WORDS = 16
 #: Bands of four of the 16 signature values: the rows, the columns and a set of diagonals
@@ -42,9 +46,28 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(line: str) -> Column:
-    """The shingles of a line; a short line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.char_length(line) > SHINGLE, found).otherwise(F.array(line))
+    """Hashes of the shingles of a line, some repeated; a short line is one shingle.
+
+    They are cut from pieces that hold 16 each, as a search for every single one takes far longer.
+    """
+    pieces = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE},{SHINGLE + 15}}})).{{1,16}}"), F.lit(1))
+    start = lambda piece, k: F.least(F.lit(k), F.char_length(piece) - (SHINGLE - 1))
+    cut = lambda piece: F.array(*(F.xxhash64(F.substring(piece, start(piece, k), F.lit(SHINGLE))) for k in range(1, 17)))
+    return F.when(F.char_length(line) > SHINGLE, F.flatten(F.transform(pieces, cut))).otherwise(F.array(F.xxhash64(line)))
+
+
+def _hashed(lines: DataFrame, charset: str, width: int) -> DataFrame:
+    """(line_id, last, h0, h1, ...): the hashes of `STEP` successive shingles of a line in each row.
+
+    Characters take `width` bytes in `charset`; `last` is where the last shingle starts,
+    which also fills up the last row. A short line is one shingle.
+    """
+    size = SHINGLE * width
+    coded = lines.select("line_id", F.encode("line", charset).alias("codes"))
+    coded = coded.withColumn("last", F.greatest(F.length("codes") - size, F.lit(0)))
+    each = coded.select("*", F.explode(F.sequence(F.lit(0), "last", F.lit(STEP * width))).alias("at"))
+    starts = [f"least(at + {k * width}, last) + 1" for k in range(STEP)]
+    return each.select("line_id", "last", *(F.expr(f"xxhash64(substring(codes, {at}, {size})) as h{k}") for k, at in enumerate(starts)))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
@@ -53,45 +76,45 @@ def _bands(lines: DataFrame) -> DataFrame:
     Equal lines may repeat: they have the same shingles, so they merge before the shuffle,
     which carries signatures and no text.
     """
-    coded = lines.select("line_id", F.encode("line", "UTF-16BE").alias("codes"))
-    last = F.greatest(F.length("codes") - 2 * SHINGLE, F.lit(0))
-    each = coded.select("line_id", "codes", F.explode(F.sequence(F.lit(0), last, F.lit(2))).alias("at"))
-    hashed = each.select("line_id", F.xxhash64(F.expr(f"substring(codes, at + 1, {2 * SHINGLE})")).alias("h"))
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(_orders(16))]
-    signed = hashed.groupBy("line_id").agg(*least)
+    least = [f"min(least({', '.join(f'h{k} ^ ({c})' for k in range(STEP))})) as m{n}" for n, c in enumerate(_orders(16))]
+    signed = _hashed(lines, "UTF-16BE", 2).groupBy("line_id").agg(*map(F.expr, least))
     bands = [F.xxhash64(F.lit(n), *(f"m{k}" for k in band)) for n, band in enumerate(BANDS)]
     return signed.select("line_id", F.explode(F.array(*bands)).alias("band"))
 
 
 def _shared_bands(bands: DataFrame) -> DataFrame:
-    """The bands that several lines share, and for each line the first one there and the one before it."""
+    """The bands that several lines share: each line but the first there, with the first one and the one before it."""
     order = Window.partitionBy("band").orderBy("line_id")
-    places = [F.lag("line_id").over(order).alias("before"), F.lead("line_id").over(order).alias("after")]
-    near = bands.select("band", "line_id", F.first("line_id").over(order).alias("first"), *places)
-    return near.filter("before is not null or after is not null").drop("after")
+    first = F.first("line_id").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    near = bands.select("band", "line_id", first.alias("first"), F.lag("line_id").over(order).alias("before"))
+    return near.filter("before is not null")
 
 
-def _shingle_maps(texts: DataFrame) -> DataFrame:
-    """(line_id, n, m0, m1, ...): how many shingles a line has, and a bit set for each one's hash.
+def _shingle_maps(lines: DataFrame) -> DataFrame:
+    """(line_id, n, m0, m1, ..., bits): how many shingles a line has, repeats included, a bit set for each one's hash, and their number.
 
     A shingle of a line whose bit another line lacks is none of the other's, so the maps
     give an upper bound of the shingles two lines share.
     """
-    coded = F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s)))
-    each = texts.select("line_id", F.explode(coded).alias("h"))
-    set_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("h", 32).bitwiseAND(63).cast("int"))
-    in_word = lambda n: F.when(F.col("h").bitwiseAND(MAP_WORDS - 1) == n, set_bit).otherwise(F.lit(0).cast("long"))
-    return each.groupBy("line_id").agg(F.count("*").alias("n"), *(F.bit_or(in_word(n)).alias(f"m{n}") for n in range(MAP_WORDS)))
+    bit = "if((h{k} & {last}) = {n}, shiftleft(1L, cast(h{k} >> 32 as int)), 0L)"
+    words = [" | ".join(bit.format(k=k, n=n, last=MAP_WORDS - 1) for k in range(STEP)) for n in range(MAP_WORDS)]
+    maps = [F.expr(f"bit_or({word}) as m{n}") for n, word in enumerate(words)]
+    mapped = _hashed(lines, "UTF-32", 4).groupBy("line_id").agg((F.max("last") / 4 + 1).cast("int").alias("n"), *maps)
+    return mapped.withColumn("bits", sum(F.bit_count(f"m{n}") for n in range(MAP_WORDS)))
 
 
 def _may_be_similar(similarity: float) -> Column:
-    """Whether the maps of lines `a` and `b` leave room for this Jaccard similarity."""
-    lacks = lambda x, y: sum(F.bit_count(F.col(f"{x}.m{n}").bitwiseAND(F.bitwise_not(f"{y}.m{n}"))) for n in range(MAP_WORDS))
-    least = F.lit(similarity / (1 + similarity)) * (F.col("a.n") + F.col("b.n")) - 1e-9  # what rounding may add
-    return (F.least("a.n", "b.n") >= least) & (F.col("a.n") - lacks("a", "b") >= least) & (F.col("b.n") - lacks("b", "a") >= least)
+    """Whether the maps of lines `a` and `b` leave room for this Jaccard similarity.
+
+    Each bit that only one line has stands for a shingle that only this line has. With x and
+    y such bits, at most n - x shingles of `a` are shared, out of x + y more than that.
+    """
+    both = " + ".join(f"bit_count(a.m{n} & b.m{n})" for n in range(MAP_WORDS))
+    least = [f"{x}.bits + {similarity}D * {y}.bits - {1 - similarity}D * {x}.n" for x, y in ("ab", "ba")]
+    return F.expr(f"{1 + similarity}D * ({both}) >= greatest({', '.join(least)}) - 1e-9D")  # what rounding may add
 
 
-def _late_links(shared: DataFrame, roots: DataFrame, maps: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _late_links(shared: DataFrame, roots: DataFrame, maps: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the roots of all similar lines that share a band but no root.
 
     Lines outside a band's largest group meet all lines of the band. These are dealt into
@@ -100,7 +123,8 @@ def _late_links(shared: DataFrame, roots: DataFrame, maps: DataFrame, texts: Dat
     rest are compared. In a band of up to three lines, each has met the others as the first
     or the one before.
     """
-    lines = join_counted(shared.select("band", "line_id"), roots.toDF("line_id", "root"), "line_id")
+    members = F.when(F.col("before") == F.col("first"), F.array("first", "line_id")).otherwise(F.array("line_id"))
+    lines = join_counted(shared.select("band", F.explode(members).alias("line_id")), roots.toDF("line_id", "root"), "line_id")
     lines = stored(lines.withColumn("root", F.coalesce("root", "line_id")), "band_lines")
     parts = lines.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
     parts = parts.agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("lines"), F.count("*").alias("parts"))
@@ -113,14 +137,17 @@ def _late_links(shared: DataFrame, roots: DataFrame, maps: DataFrame, texts: Dat
     apart = F.expr("a.band = b.band and a.block = b.block and a.root <> b.root and (b.root = b.main or a.line_id < b.line_id)")
     alike = apart & _may_be_similar(similarity)
     ends = [F.least("a.line_id", "b.line_id").alias("a"), F.greatest("a.line_id", "b.line_id").alias("b")]
-    pairs = _similar(others.join(every, alike).select(*ends).distinct(), texts, similarity)
+    pairs = _similar(others.join(every, alike).select(*ends).distinct(), docs, similarity)
     for end in ("a", "b"):
         pairs = join_counted(pairs, roots.toDF(end, "root"), end).withColumn(end, F.coalesce("root", end)).drop("root")
     return pairs
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The `pairs` (a, b) of lines whose shingle sets have this Jaccard similarity or more."""
+def _similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The `pairs` (a, b) of lines of `docs` whose shingle sets have this Jaccard similarity or more."""
+    pairs = stored(pairs, "line_pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "paired_lines")
+    texts = stored(join_counted(_lines(docs), ids, "line_id", "inner").select("line_id", "line").distinct(), "paired_texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     sets = F.struct(_shingles("text_a").alias("of_a"), _shingles("text_b").alias("of_b"))
     both = both.select("a", "b", F.explode(F.array(sets)).alias("sets"))  # built once, though read twice
@@ -137,14 +164,14 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[Data
     connects most, then those still apart.
     """
     shared = stored(_shared_bands(_bands(_lines(docs))), "shared_bands")
-    texts = join_counted(_lines(docs), stored(shared.select("line_id").distinct(), "paired_lines"), "line_id", "inner")
-    texts = stored(texts.select("line_id", "line").distinct(), "paired_texts")
-    maps = stored(_shingle_maps(texts), "shingle_maps")
-    pairs = shared.filter("before is not null").select(F.explode(F.array("before", "first")).alias("one"), F.col("line_id").alias("other")).distinct()
+    ids = stored(shared.select(F.explode(F.array("first", "line_id")).alias("line_id")).distinct(), "line_ids")
+    few = ids.count() <= BROADCAST_IDS  # else maps of all lines cost less than moving their texts
+    maps = stored(_shingle_maps(_lines(docs).join(F.broadcast(ids), "line_id", "left_semi") if few else _lines(docs)), "shingle_maps")
+    pairs = shared.select(F.explode(F.array("before", "first")).alias("one"), F.col("line_id").alias("other")).distinct()
     pairs = pairs.join(maps.alias("a"), F.col("one") == F.col("a.line_id")).join(maps.alias("b"), F.col("other") == F.col("b.line_id"))
     pairs = pairs.filter(_may_be_similar(similarity)).select(F.col("one").alias("a"), F.col("other").alias("b"))
-    roots = components(_similar(pairs, texts, similarity))
-    return roots, components(_late_links(shared, roots, maps, texts, similarity))
+    roots = components(_similar(pairs, docs, similarity))
+    return roots, components(_late_links(shared, roots, maps, docs, similarity))
 
 
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -154,7 +181,7 @@ def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     group. Its line in the smallest doc_id, then the earliest there, stays; all others go,
     within a document too. Blank lines stay. Adds n_lines and removed, the numbers from 0
     of the lines taken out, in place of columns so named. A NULL text stays NULL; rows alike in doc_id and text are one
-    document. Lines are told apart by 64-bit hashes.
+    document. Lines and their shingles are told apart by 64-bit hashes.
     """
     places = _lines(docs).select("doc_id", "doc_key", "line_no", F.col("line_id").alias("group"))
     for roots in similar_lines(docs, similarity):

@@ -2,7 +2,9 @@ import random
 
 import xxhash
 
-from chartprep.llm import components, fingerprints, fuzzy_lines, simhash
+from pyspark.sql import functions as F
+
+from chartprep.llm import common, components, fingerprints, fuzzy_lines, simhash
 
 
 def test_fingerprints_combine_from_any_parts():
@@ -149,6 +151,42 @@ def test_similar_lines_that_share_a_band_are_linked_whatever_lies_between(spark,
     assert sum(not r.removed for r in fuzzy_lines.dedup_lines(docs).collect()) == want < 0.6 * len(lines)
 
 
+def test_only_texts_of_lines_that_may_be_similar_are_fetched(spark, monkeypatch):
+    fetched = []
+
+    def stored(df, name, *options):
+        rows = common.stored(df, name, *options)
+        fetched.extend(r.line for r in rows.collect() if "line" in rows.columns)
+        return rows
+
+    monkeypatch.setattr(fuzzy_lines, "stored", stored)
+    draw = random.Random(9)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    phrase = letters(150)
+    lines = [phrase + letters(150) for _ in range(100)]  # made-up lines: many share a band, none is similar
+    lines.append(lines[0][:-1] + "x")
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.doc_id for r in fuzzy_lines.dedup_lines(docs).collect() if r.removed] == [100]
+    assert {lines[0], lines[100]} <= set(fetched) and len(set(fetched)) < 10
+
+
+def test_shingle_maps_rule_out_no_similar_lines(spark):
+    draw = random.Random(10)
+    lines = []
+    for n in (3, 5, 6, 40, 300, 3000):  # made-up lines, some with repeats and characters outside the basic plane
+        for letters in ("ab", "abcdefgh ", "abcdé漢😀😁"):
+            line = "".join(draw.choices(letters, k=n))
+            lines += [line, line + line[: n // 9], line[: n // 2] + "x" + line[n // 2 + 1 :], line * 2]
+    lines = sorted(set(lines))
+    sets = [{x[k : k + 5] for k in range(max(len(x) - 4, 1))} for x in lines]
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    want = {(a, b) for a in range(len(lines)) for b in range(a) if alike(a, b)}
+    maps = common.stored(fuzzy_lines._shingle_maps(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")), "maps")
+    left = maps.alias("a").join(maps.alias("b"), F.expr("a.line_id > b.line_id") & fuzzy_lines._may_be_similar(0.8))
+    found = {tuple(r) for r in left.select("a.line_id", "b.line_id").collect()}
+    assert want <= found and len(want) > 20 and len(found) < len(lines) * (len(lines) - 1) / 4
+
+
 def test_short_lines_with_one_changed_character_are_near_duplicates(spark):
     draw = random.Random(7)
     lines = []
