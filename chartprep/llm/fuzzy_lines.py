@@ -20,22 +20,22 @@ BROADCAST_IDS = 3_000_000
 #: Shingles of a line that are hashed in one row.
 STEP = 4
 #: Numbers of 64 bits in a map of a line's shingles; a power of two.
-MAP_WORDS = 16
-#: Bands of four of the 16 signature values: the rows, the columns and a set of diagonals
-#: of a four by four square. Lines of similarity 0.8 agree on a whole band in 98 % of
-#: cases, lines of 0.9 in 99.9 %.
+MAP_WORDS = 32
+#: Bands of six of the 36 signature values: the rows, the columns and a set of diagonals
+#: of a six by six square. Lines of similarity 0.8 agree on a whole band in 98 % of cases,
+#: lines of 0.9 in 99.9 %. Lines that merely share common shingles seldom do, so the lines
+#: that meet grow about as the corpus does.
+SIDE = 6
 BANDS = (
-    [[4 * row + k for k in range(4)] for row in range(4)]
-    + [[4 * k + column for k in range(4)] for column in range(4)]
-    + [[4 * k + (k ^ shift) for k in range(4)] for shift in range(4)]
+    [[SIDE * row + k for k in range(SIDE)] for row in range(SIDE)]
+    + [[SIDE * k + column for k in range(SIDE)] for column in range(SIDE)]
+    + [[SIDE * k + (k + shift) % SIDE for k in range(SIDE)] for shift in range(SIDE)]
 )
 
 
 def _orders(n: int, seed: int = 42) -> list[int]:
-    """Numbers that each put hashes in another order when combined by XOR; they differ from the top bits on."""
-    draw = random.Random(seed)
-    tops = draw.sample(range(64), n)
-    return [(top << 58 | draw.getrandbits(58)) - (1 << 63) for top in tops]
+    """Numbers, evenly spread, that each put hashes in another order when combined by XOR."""
+    return random.Random(seed).sample([(k << 64) // n - (1 << 63) for k in range(n)], n)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def _bands(lines: DataFrame) -> DataFrame:
     Equal lines may repeat: they have the same shingles, so they merge before the shuffle,
     which carries signatures and no text.
     """
-    least = [f"min(least({', '.join(f'h{k} ^ ({c})' for k in range(STEP))})) as m{n}" for n, c in enumerate(_orders(16))]
+    least = [f"min(least({', '.join(f'h{k} ^ ({c})' for k in range(STEP))})) as m{n}" for n, c in enumerate(_orders(SIDE * SIDE))]
     signed = _hashed(lines, "UTF-16BE", 2).groupBy("line_id").agg(*map(F.expr, least))
     bands = [F.xxhash64(F.lit(n), *(f"m{k}" for k in band)) for n, band in enumerate(BANDS)]
     return signed.select("line_id", F.explode(F.array(*bands)).alias("band"))

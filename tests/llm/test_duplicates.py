@@ -151,6 +151,21 @@ def test_similar_lines_that_share_a_band_are_linked_whatever_lies_between(spark,
     assert sum(not r.removed for r in fuzzy_lines.dedup_lines(docs).collect()) == want < 0.6 * len(lines)
 
 
+def test_lines_that_share_some_shingles_seldom_share_a_band(spark):
+    draw = random.Random(11)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    lines = []
+    for same in (172, 268):  # made-up pairs of lines, of similarity 0.4 and of 0.8
+        for _ in range(200):
+            phrase = letters(same)
+            lines += [phrase + letters(300 - same), phrase + letters(300 - same)]
+    bands = [set() for _ in lines]
+    for r in fuzzy_lines._bands(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")).collect():
+        bands[r.line_id].add(r.band)
+    meet = [bool(bands[k] & bands[k + 1]) for k in range(0, len(lines), 2)]
+    assert sum(meet[:200]) < 0.15 * 200 and sum(meet[200:]) >= 0.95 * 200
+
+
 def test_only_texts_of_lines_that_may_be_similar_are_fetched(spark, monkeypatch):
     fetched = []
 
