dashboard_cube: count tracks and artists on sorted lines, not on 16 copies of each

Symptom: dashboard_cube spilled to disk when tasks had little memory, because each task held every track's name once for each of the 16 subtotals.
Evidence: On 2.1 million lines (local[6], 1.5 GB heap, 12 shuffle partitions) the counting stage spilled 834 MB and took 161 CPU seconds.
Fix: Sorting now marks the first line of each track and artist in each subtotal, and only sums without names are repeated for the subtotals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1462 -> 1097 s, shuffle 4.46 -> 4.47 GB, spill 7.97 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 87 -> 43 s, peak JVM execution memory of a task 2783 -> 4471 MB; at 6 GB of input CPU 8273 -> 4291 s, shuffle 26.65 -> 26.68 GB, spill 58.07 -> 15.29 GB, read 4.17 -> 4.17 GB, longest task 621 -> 146 s, peak JVM execution memory of a task 7390 -> 8967 MB; with hot keys, at 1 GB of input CPU 1588 -> 991 s, shuffle 4.43 -> 4.43 GB, spill 7.88 -> 0.45 GB, read 0.68 -> 0.68 GB, longest task 236 -> 55 s, peak JVM execution memory of a task 7021 -> 6082 MB.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartprep import schema as S
@@ -17,6 +17,30 @@ from chartprep.plans.cleanings import clean_lenient
 
 DIMENSIONS = ["chart_week", "release_year", "key", "mode"]
 ALL = "all"
+#: Orders of the dimensions such that each of their 16 subsets begins at least one of them.
+ORDERS = [
+    ("chart_week", "release_year", "key", "mode"), ("release_year", "key", "mode", "chart_week"),
+    ("key", "chart_week", "mode", "release_year"), ("mode", "chart_week", "release_year", "key"),
+    ("key", "mode", "chart_week", "release_year"), ("release_year", "mode", "chart_week", "key"),
+]
+
+
+def _with_shared(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Adds `shared_0`, `shared_1`...: with the rows of the same `names` sorted by each of
+    `ORDERS`, how many leading dimensions a row shares with the row before it; -1 if none is before it."""
+    for n, order in enumerate(ORDERS):
+        rows = rows.withColumn("before", F.lag(F.struct(*order)).over(Window.partitionBy(*names).orderBy(*order)))
+        shared = F.when(F.col("before").isNull(), -1)
+        for k, d in enumerate(order):
+            shared = shared.when(~F.col(d).eqNullSafe(F.col(f"before.{d}")), k)
+        rows = rows.withColumn(f"shared_{n}", shared.otherwise(len(order))).drop("before")
+    return rows
+
+
+def _is_first(subset: set[str]) -> Column:
+    """Whether no row before this one, of the same names, has the same values in `subset`."""
+    n = next(n for n, order in enumerate(ORDERS) if set(order[: len(subset)]) == subset)
+    return F.col(f"shared_{n}") < len(subset)
 
 
 def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,9 +48,9 @@ def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     chart week, release year, key and mode, and for every subtotal; `all` stands for a
     dimension that is summed over.
 
-    Lines merge by track and are dealt to tasks by artist before they are repeated for the
-    subtotals. Tracks and artists are then counted where they lie, and only the sums of
-    each task's cells are shuffled, not the repeated lines.
+    Lines merge by track and are dealt to tasks by artist. Sorting shows which line is the
+    first of its track, and then of its artist, in each subtotal; only first lines count
+    there. So no task holds lines repeated for the subtotals, and only sums are shuffled.
     """
     year = F.coalesce(F.year("released_date").cast("string"), F.lit("unknown"))
     rows = catalogue_lines(spark, tables_dir).select(
@@ -35,15 +59,21 @@ def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     names = ["artist", "track"]
     merged = rows.groupBy(*DIMENSIONS, *names).agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"))
-    subsets = [
-        F.struct(*[(F.col(d) if kept else F.lit(ALL)).alias(d) for d, kept in zip(DIMENSIONS, subset)])
-        for subset in product((True, False), repeat=len(DIMENSIONS))
-    ]
-    repeated = merged.repartition("artist").select(*names, "lines", "cents", F.inline(F.array(*subsets)))
+    subsets = [set(s) for size in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, size)]
     sums = [F.sum("lines").alias("lines"), F.sum("cents").alias("cents")]
-    by_track = repeated.groupBy(*DIMENSIONS, *names).agg(*sums)
-    by_artist = by_track.groupBy(*DIMENSIONS, "artist").agg(*sums, F.count("*").alias("tracks"))
-    cube = by_artist.groupBy(*DIMENSIONS).agg(*sums, F.sum("tracks").alias("tracks"), F.count("*").alias("artists"))
+    by_artist = _with_shared(merged.repartition("artist"), names).groupBy(*DIMENSIONS, "artist").agg(
+        *sums, *[F.count_if(_is_first(s)).alias(f"tracks_{n}") for n, s in enumerate(subsets)]
+    )
+    subtotals = [
+        F.struct(
+            *[(F.col(d) if d in s else F.lit(ALL)).alias(d) for d in DIMENSIONS],
+            "lines", "cents", F.col(f"tracks_{n}").alias("tracks"), _is_first(s).cast("long").alias("artists"),
+        )
+        for n, s in enumerate(subsets)
+    ]
+    cube = _with_shared(by_artist, ["artist"]).select(F.inline(F.array(*subtotals))).groupBy(*DIMENSIONS).agg(
+        *sums, F.sum("tracks").alias("tracks"), F.sum("artists").alias("artists")
+    )
     return cube.select(*DIMENSIONS, "lines", "tracks", "artists", (F.col("cents") / 100 / F.col("lines")).alias("mean_streams"))
 
 

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from chartprep import schema as S
 from chartprep.jobs import dashboards, warehouse
+from chartprep.jobs.tracks import catalogue_lines
 from chartprep.operators.repairs import repair, repairs
 from chartprep.plans.cleanings import clean_strict
 from tests.conftest import assert_same_rows, duck_query
@@ -48,3 +55,31 @@ def test_cube_shuffles_no_repeated_lines(spark, sf):
     plan = dashboards.dashboard_cube(spark, sf)._jdf.queryExecution().executedPlan().toString()
     after_repeating = plan[: plan.index("Generate")]  # the plan begins with its last step
     assert after_repeating.count("Exchange hashpartitioning") == 1
+
+
+def test_cube_holds_no_names_for_every_subtotal(spark, sf):
+    plan = dashboards.dashboard_cube(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    after_repeating = plan[: plan.index("Generate")]
+    assert "artist#" not in after_repeating and "track#" not in after_repeating
+
+
+def test_cube_counts_tracks_that_change(spark, scratch_dir):
+    values = [["Again", "again ", "Still", None], ["Ada, Bo", "ADA", "Cy", None], [2019, 2020, None], ["C", "D#", None], ["Major", "Minor"], [1, 2, 3]]
+    picked = [row for n, row in enumerate(product(*values)) if n % 5 < 3]
+    rows = [
+        {name: 50 for name, kind in S.EXPORT_FIELDS if kind == T.IntegerType()}
+        | {"track_name": track, "artists_name": artists, "released_year": year, "released_month": 1, "released_day": 1, "key": key, "mode": mode}
+        | {"streams": str(1_000_000 + 10_000 * n), "chart_week": date(2023, 1, 7 * week), "file_id": week}
+        for n, (track, artists, year, key, mode, week) in enumerate(picked + picked[:40])
+    ]
+    spark.createDataFrame([[row.get(c) for c in S.RAW_COLUMNS] for row in rows], S.RAW_SCHEMA).write.parquet(f"{scratch_dir}/raw_tracks.parquet")
+    files = spark.range(1, 4).selectExpr("id file_id", "string(id) source_file", "'parquet' file_format", "timestamp'2023-02-01' landed_at")
+    files.write.parquet(f"{scratch_dir}/export_files.parquet")
+    found = {tuple(r)[:7] for r in dashboards.dashboard_cube(spark, scratch_dir).collect()}
+    assert {r[5:] for r in found if r[:4] == ("all",) * 4} == {(4, 2)}
+    lines = catalogue_lines(spark, scratch_dir).withColumn("release_year", F.coalesce(F.year("released_date").cast("string"), F.lit("unknown")))
+    for kept in product([True, False], repeat=4):
+        cells = [(F.col(d).cast("string") if keep else F.lit("all")).alias(d) for d, keep in zip(dashboards.DIMENSIONS, kept)]
+        counts = [F.count("*").alias("lines"), F.count_distinct("track", "artist").alias("tracks"), F.count_distinct("artist").alias("artists")]
+        expected = lines.groupBy(*cells).agg(*counts).collect()
+        assert expected and {tuple(r) for r in expected} <= found
