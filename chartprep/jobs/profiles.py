profile_summary_exact: shuffle hashes of rows to find copies, not whole rows

Symptom: profile_summary_exact shuffled six times the size of the table it reads, and sorted every value with its text to count them.
Evidence: On 62 MB (2.1 million lines) it shuffled 371 MB, 300 MB of it whole rows to drop copies, and took 1209 CPU seconds a GB with up to 407 MB in a task.
Fix: Only rows whose hash occurs again are shuffled whole (all rows, if over a million hashes do), and text extremes are observed in the counting pass, which needs no sort now.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 822 s, shuffle 3.77 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.95 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 956 -> 235 MB; at 6 GB of input CPU 8759 -> 4602 s, shuffle 22.74 -> 22.41 GB, spill 23.51 -> 15.64 GB, read 3.89 -> 7.78 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 1443 -> 973 MB; with hot keys, at 1 GB of input CPU 1578 -> 855 s, shuffle 3.73 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.89 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 956 -> 235 MB.

@@ -30,7 +30,7 @@ def profile_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, stddev, min, quartiles and max of every column of the
     deduplicated raw table except the chart week."""
-    return P.summary(C.dedup_rows(read_table(spark, tables_dir, "raw_tracks")), exclude=["chart_week"])
+    return P.summary(C.dedup_rows(read_table(spark, tables_dir, "raw_tracks"), few_copies=True), exclude=["chart_week"])
 
 
 def profile_summary_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

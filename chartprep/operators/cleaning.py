@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartprep import schema as S
+from chartprep.context import cut_lineage
 from chartprep.functions import (
     counter_in_units,
     credit_head,
@@ -24,6 +25,9 @@ from chartprep.functions import (
     trim_spaces,
 )
 
+#: Hashes of rows that may have copies which are sent to every task.
+MOST_BROADCAST = 1_000_000
+
 
 def q(name: str) -> Column:
     """A column reference that tolerates any characters in the name (dots, `%`, `(`)."""
@@ -35,13 +39,24 @@ def replace_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return df.select(*[exprs[c].alias(c) if c in exprs else q(c) for c in df.columns])
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
+def dedup_rows(df: DataFrame, few_copies: bool = False) -> DataFrame:
     """Distinct rows over all columns; NULLs compare equal.
 
     Spark plans this as a partial aggregate before the shuffle and a final one after,
     so a row repeated a third of the table collapses on the map side.
+
+    With `few_copies`, hashes of the rows are counted first, and only rows whose hash
+    occurs again are shuffled and compared. This reads `df` three times, so it suits stored
+    tables; with more than `MOST_BROADCAST` such hashes all rows are shuffled as usual.
     """
-    return df.distinct()
+    if not few_copies:
+        return df.distinct()
+    hashed = df.withColumn("_row_hash", F.xxhash64(*map(q, df.columns)))
+    again = cut_lineage(hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash"))
+    if again.count() > MOST_BROADCAST:
+        return df.distinct()
+    alone, copied = (hashed.join(F.broadcast(again), "_row_hash", how).select(*map(q, df.columns)) for how in ("left_anti", "left_semi"))
+    return alone.union(copied.distinct())
 
 
 def trim_names(df: DataFrame, columns: Sequence[str] = tuple(S.NAME_COLUMNS)) -> DataFrame:

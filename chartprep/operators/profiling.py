@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartprep.context import cut_lineage
 from chartprep.functions import text_to_double
-from chartprep.operators.quantiles import RankIndex, to_long
+from chartprep.operators.quantiles import RankIndex, to_long, value_counts
 
 
 def _c(name: str) -> Column:
@@ -82,10 +82,10 @@ def summary(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     as numbers. Quartiles are exact: the smallest value with at least p of the column's
     values at or below it (1, 2, 3, 4 give 1, 2, 3).
 
-    One pass over `df`: every present value becomes a (column, number, text) row, and
-    these are counted per (column, number) with the text count and text extremes of
-    each group. That small table is checkpointed and answers everything else: counts,
-    text extremes, moments, and ranks for the quartiles.
+    One pass over `df`: every present value becomes a (column, number) row, and these are
+    counted per column and number. That small table is checkpointed and answers everything
+    else: counts, moments, and ranks for the quartiles. Text extremes are observed in the
+    same pass, so that the counting needs no sort; as bytes, which sort by code point too.
     """
     cols = summary_columns(df, exclude)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -95,40 +95,34 @@ def summary(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
             F.struct(
                 F.lit(c).alias("column_name"),
                 _numeric_value(df, c).alias("value"),
-                (_c(c) if is_text[c] else F.lit(None).cast("string")).alias("text"),
                 _c(c).isNotNull().alias("present"),
             )
             for c in cols
         ]
     )
+    texts = Observation()
+    bounds = {"min": F.min, "max": F.max}
+    observed = [of(_c(c).cast("binary")).alias(f"{bound} {c}") for c in cols if is_text[c] for bound, of in bounds.items()]
     long_df = (
-        df.select(F.explode(pairs).alias("p"))
+        (df.observe(texts, *observed) if observed else df).select(F.explode(pairs).alias("p"))
         .select("p.*")
         .where(F.col("present"))
         .withColumn("value", F.when(~F.isnan("value") & (F.abs("value") != float("inf")), F.col("value")))
     )
-    counts = cut_lineage(
-        long_df.groupBy("column_name", "value").agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.count("text").alias("texts"),
-            F.min("text").alias("tmin"),
-            F.max("text").alias("tmax"),
-        )
-    )
+    counts = cut_lineage(value_counts(long_df))
+    found = {} if counts.isEmpty() or not observed else texts.get  # without rows nothing is observed
     index = RankIndex(counts=counts)
     per_column = counts.groupBy("column_name").agg(
         F.sum("cnt").alias("count"),
-        F.min("tmin").alias("tmin"),
-        F.max("tmax").alias("tmax"),
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
     )
 
     def as_text(bound: str) -> Column:
-        expr = F.col(f"t{bound}")
+        expr = F.lit(None).cast("string")
         for c in cols:
-            if not is_text[c]:
-                expr = F.when(F.col("column_name") == c, F.col(f"v{bound}").cast(types[c]).cast("string")).otherwise(expr)
+            value = F.lit(found.get(f"{bound} {c}")) if is_text[c] else F.col(f"v{bound}").cast(types[c])
+            expr = F.when(F.col("column_name") == c, value.cast("string")).otherwise(expr)
         return expr
 
     q = index.nearest_rank([0.25, 0.5, 0.75])

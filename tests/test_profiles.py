@@ -7,6 +7,8 @@ from collections import Counter
 
 from chartprep import schema as S
 from chartprep.jobs import audits, profiles, warehouse
+from chartprep.operators import cleaning as C
+from chartprep.operators import profiling as P
 from chartprep.operators.rules import rules_from_table
 from chartprep.jobs.sql_fragments import DIRTY, LENIENT_CTE, LENIENT_SELECT, MILLIONS, RAW_COLS
 from tests.conftest import duck_query, rows_of
@@ -82,3 +84,31 @@ def test_preview_shows_rows_of_the_lenient_table(spark, sf):
     assert shown.total() == 7 and shown <= table
     first = [r.track_name for r in profiles.preview_rows(spark, sf, 3, ["track_name"]).collect()]
     assert first == [r.track_name for r in profiles.preview_rows(spark, sf, 7, ["track_name"]).collect()][:3]
+
+
+ODD_ROWS = [("a", 1, None), ("a", 1, None), ("b", None, 2.5), (None, None, None), (None, None, None), (" 7", 3, 0.0), (" 7", 3, -0.0), ("é", 3, float("nan"))]
+
+
+def test_few_copies_give_the_same_distinct_rows(spark, monkeypatch):
+    rows = spark.createDataFrame(ODD_ROWS, "t string, n int, x double")
+    expected = Counter(map(str, C.dedup_rows(rows).collect()))
+    for most in (100, 0):
+        monkeypatch.setattr(C, "MOST_BROADCAST", most)
+        assert Counter(map(str, C.dedup_rows(rows, few_copies=True).collect())) == expected
+    assert C.dedup_rows(rows.limit(0), few_copies=True).isEmpty()
+
+
+def test_summary_of_odd_rows(spark):
+    rows = spark.createDataFrame(ODD_ROWS, "t string, n int, x double")
+    got = {r.column_name: r for r in P.summary(C.dedup_rows(rows, few_copies=True)).collect()}
+    assert tuple(got["t"]) == ("t", 4, 7.0, None, " 7", 7.0, 7.0, 7.0, "é")
+    assert (got["n"]["count"], got["n"]["min"], got["n"]["max"]) == (3, "1", "3")
+    assert P.summary(rows.limit(0)).isEmpty()
+    assert P.summary(rows.filter("t is null")).isEmpty()
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    rows = spark.range(100).selectExpr("id", "string(id) name")
+    plan = C.dedup_rows(rows, few_copies=True)._jdf.queryExecution().executedPlan().toString()
+    alone = plan[: plan.index("HashAggregate")]  # only rows with copies are aggregated
+    assert "LeftAnti" in alone and "hashpartitioning" not in alone
