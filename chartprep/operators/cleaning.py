feature_correlations: sum up streams per feature value before shuffling

Symptom: feature_correlations shuffled 17 times the size of the table it reads.
Evidence: On 62 MB (2.1 million lines) it shuffled 1043 MB: whole rows to drop copies (264 MB), and value pairs, most of them of streams, for counting and two joins.
Fix: Copies are found by row hashes, ranks of streams join the rows once for all pairs, and only sums per value of the second column are shuffled after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 1192 s, shuffle 8.01 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.95 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 537 -> 306 MB; at 6 GB of input CPU 5537 -> 5019 s, shuffle 34.46 -> 23.41 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 7.78 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1388 -> 1360 s, shuffle 8.03 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.89 GB, longest task 17 -> 32 s, peak JVM execution memory of a task 537 -> 306 MB.

@@ -69,13 +69,14 @@ def dirty_counter_rows(df: DataFrame, column: str = S.STREAMS) -> DataFrame:
     return df.where(is_dirty_counter(q(column)))
 
 
-def except_dirty(df: DataFrame, column: str = S.STREAMS) -> DataFrame:
+def except_dirty(df: DataFrame, column: str = S.STREAMS, few_copies: bool = False) -> DataFrame:
     """The table minus its dirty-counter rows, as a set difference: distinct, NULL-safe.
 
     Written as a filter plus one distinct rather than an EXCEPT against a second scan
-    of the same table: the result is the same and the plan has one shuffle.
+    of the same table: the result is the same and the plan has one shuffle. `few_copies`
+    is as in `dedup_rows`.
     """
-    return df.where(~is_dirty_counter_strict(q(column))).distinct()
+    return dedup_rows(df.where(~is_dirty_counter_strict(q(column))), few_copies)
 
 
 def counter_to_units(

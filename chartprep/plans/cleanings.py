@@ -64,9 +64,9 @@ def clean_strict(raw: DataFrame) -> DataFrame:
     return strict_from_distinct(strict_distinct_rows(raw))
 
 
-def lenient_distinct_rows(raw: DataFrame) -> DataFrame:
+def lenient_distinct_rows(raw: DataFrame, few_copies: bool = False) -> DataFrame:
     """Raw rows without dirty counters, each distinct row once (names untrimmed)."""
-    return C.except_dirty(raw)
+    return C.except_dirty(raw, few_copies=few_copies)
 
 
 def lenient_from_distinct(rows: DataFrame) -> DataFrame:
@@ -80,6 +80,7 @@ def lenient_from_distinct(rows: DataFrame) -> DataFrame:
     return C.split_credits(df)
 
 
-def clean_lenient(raw: DataFrame) -> DataFrame:
-    """The exploratory cleaning: rule breaches stay; columns as in `LENIENT_COLUMNS`."""
-    return lenient_from_distinct(lenient_distinct_rows(raw))
+def clean_lenient(raw: DataFrame, few_copies: bool = False) -> DataFrame:
+    """The exploratory cleaning: rule breaches stay; columns as in `LENIENT_COLUMNS`.
+    `few_copies` is as in `dedup_rows`."""
+    return lenient_from_distinct(lenient_distinct_rows(raw, few_copies))

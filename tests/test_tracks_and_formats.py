@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import uuid
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from chartprep import schema as S
 from chartprep.__main__ import main
 from chartprep.jobs import landing, tracks
-from chartprep.plans.cleanings import clean_strict
+from chartprep.plans.cleanings import clean_lenient, clean_strict
 from chartprep.sources import landed_csv as L
 from chartprep.sources.csv_files import PUBLISHER_NAMES
 from tests.conftest import rows_of
@@ -155,3 +156,34 @@ def test_further_columns_reach_the_sink(spark, scratch_dir):
     assert found.columns[-5:] == names and len(found.columns) == 23
     rows = sorted((r[13], *r[-5:]) for r in found.fillna("-", names[:1] + names[1:3] + names[4:]).collect())
     assert rows == [(1, "-", "7", "x", " p ", "1"), (1, "-", "8", "x", None, "1"), (2, "3", "-", "-", None, "-"), (2, "4", "-", "-", None, "-")]
+
+
+def _mean_ranks(x):
+    return np.array([(x < v).sum() + ((x == v).sum() + 1) / 2 for v in x])
+
+
+def test_correlations_of_rows_with_gaps_and_ties(spark, scratch_dir):
+    rows = []
+    for n in range(60):
+        row = dict.fromkeys(S.RAW_COLUMNS) | {"streams": str((n % 23 + 1) * 10_000), "key": "C", "file_id": n, "chart_week": date(2023, 1, 2)}
+        row |= {"bpm": 100 + n % 7 if n % 4 else None, "energy_pct": n * n % 11 if n % 5 else None, "valence_pct": 50, "liveness_pct": -n if n == 8 else None}
+        rows += [[row[c] for c in S.RAW_COLUMNS]] * (n % 3 + 1)  # copies count once
+    spark.createDataFrame(rows, S.RAW_SCHEMA).write.parquet(f"{scratch_dir}/raw_tracks.parquet")
+    got = {(r.column_a, r.column_b): r for r in tracks.feature_correlations(spark, scratch_dir).collect()}
+    assert len(got) == 36
+    lines = clean_lenient(spark.read.parquet(f"{scratch_dir}/raw_tracks.parquet")).select(*tracks.CORRELATED).collect()
+    assert len(lines) == 60
+    for (a, b), r in got.items():
+        both = np.array([(x[a], x[b]) for x in lines if x[a] is not None and x[b] is not None], dtype=float).reshape(-1, 2).T
+        assert r.n == both.shape[1]
+        if len(set(both[0])) < 2 or len(set(both[1])) < 2:
+            assert r.pearson is None and r.spearman is None
+        else:
+            assert r.pearson == pytest.approx(np.corrcoef(both)[0, 1], abs=1e-12)
+            assert r.spearman == pytest.approx(np.corrcoef(*map(_mean_ranks, both))[0, 1], abs=1e-12)
+
+
+def test_correlations_shuffle_sums_of_rows_with_streams(spark, sf):
+    plan = tracks.feature_correlations(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("Generate inline(array(struct(a, streams_in_millions")]  # the plan begins with its last step
+    assert "partial_sum" in above[above.rindex("Exchange") :]
